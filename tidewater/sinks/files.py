@@ -59,21 +59,25 @@ def append_partition(df: DataFrame, path: str, partition_column: str = "partitio
 
 
 def write_sharded(df: DataFrame, path: str, mode: str, partition_column: str = "partition_date",
-                  fmt: str = "orc", files_per_shard: int = 1, key: str = "md5_id") -> None:
+                  fmt: str = "orc", key: str = "md5_id") -> None:
     """Write under ``partition/db_id/table_id``: a full run (``all``)
     overwrites the target, other modes append.
 
-    Rows are hash-partitioned on the shard columns (plus a key salt when
-    ``files_per_shard`` > 1), so each task writes into few shard directories
-    and each shard gets ``files_per_shard`` files instead of one file per
-    upstream task.
+    Rows are range-partitioned on the partition, the shard ids and the key.
+    Each task then covers a contiguous run of shards and writes into few
+    directories, while a shard larger than a task's share is split across
+    tasks by key, so no shard is written by a single oversized task.
     """
-    cols = [F.col(partition_column), F.col("db_id"), F.col("table_id")]
-    if files_per_shard > 1:
-        cols.append(F.pmod(F.xxhash64(F.col(key)), F.lit(files_per_shard)))
-    out = df.repartition(*cols)
+    out = df.repartitionByRange(F.col(partition_column), F.col("db_id"), F.col("table_id"), F.col(key))
     writer = out.write.format(fmt).partitionBy(partition_column, "db_id", "table_id")
     if mode == "all":
         writer.mode("overwrite").option("partitionOverwriteMode", "static").save(path)
     else:
         writer.mode("append").save(path)
+
+
+def cluster_by_partition(df: DataFrame, partition_column: str, *within: str) -> DataFrame:
+    """Range-partition rows on the partition column (then ``within``) before a
+    write that spans many partitions: each task writes to few partitions and
+    a large partition is still split across tasks."""
+    return df.repartitionByRange(F.col(partition_column), *[F.col(c) for c in within])

@@ -36,14 +36,21 @@ STATE_CODES = {name: code for code, name in STATES.items()}
 DAY_COLUMN = "created_day"
 
 
-def run_row(spark: SparkSession, *, run_id: int, task_id: int, partition_date: str | None, execute_way: str,
-            state: str, numrows: int, started_at: datetime, finished_at: datetime | None,
-            window_start: datetime | None = None, window_end: datetime | None = None,
-            remark: str | None = None) -> DataFrame:
+def run_tuple(*, run_id: int, task_id: int, partition_date: str | None, execute_way: str, state: str, numrows: int,
+              started_at: datetime, finished_at: datetime | None, window_start: datetime | None = None,
+              window_end: datetime | None = None, remark: str | None = None) -> tuple:
+    """One ledger row for one load attempt, as a tuple in ledger order."""
+    return (run_id, task_id, partition_date, execute_way, state, STATE_CODES[state], window_start, window_end,
+            started_at, finished_at, numrows, None, None, None, remark, started_at, finished_at or started_at)
+
+
+def run_rows(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    return spark.createDataFrame(rows, LEDGER_SCHEMA)
+
+
+def run_row(spark: SparkSession, **fields) -> DataFrame:
     """One ledger row for one load attempt."""
-    row = (run_id, task_id, partition_date, execute_way, state, STATE_CODES[state], window_start, window_end,
-           started_at, finished_at, numrows, None, None, None, remark, started_at, finished_at or started_at)
-    return spark.createDataFrame([row], LEDGER_SCHEMA)
+    return run_rows(spark, [run_tuple(**fields)])
 
 
 def create_ledger(spark: SparkSession, table: str) -> None:
