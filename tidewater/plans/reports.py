@@ -524,3 +524,65 @@ SELECT l.run_id, r.task_id, l.log_id, l.rows_read, l.failed_rows, l.empty_input,
        CAST(CASE WHEN l.outcome = 'success' THEN 1 ELSE 0 END AS INTEGER) AS complit_state
 FROM last l JOIN sync_runs r USING (run_id)
 """
+
+
+# -- operator digests -------------------------------------------------------------
+
+def log_statistics(runs: DataFrame, tasks: DataFrame, projects: DataFrame, project: str | None = None,
+                   start_date: str | None = None, end_date: str | None = None) -> DataFrame:
+    """Run statistics for a project and date range in one long table:
+    ``section`` is ``state`` (runs per state), ``project`` (counts by state
+    and mean duration per project) or ``day`` (runs and mean duration per
+    day of last update)."""
+    chosen = filter_runs(runs, tasks, projects, project, start_date, end_date)
+    states = status_counts(chosen).select(
+        F.lit("state").alias("section"), F.col("state").alias("name"), F.lit(None).cast("date").alias("day"),
+        F.col("runs"), F.lit(None).cast("bigint").alias("success"), F.lit(None).cast("bigint").alias("fail"),
+        F.lit(None).cast("double").alias("avg_duration_seconds"))
+    per_project = project_stats(chosen, tasks, projects).select(
+        F.lit("project").alias("section"), F.col("project").alias("name"), F.lit(None).cast("date").alias("day"),
+        F.col("total").alias("runs"), "success", "fail", "avg_duration_seconds")
+    per_day = daily_stats(chosen).select(
+        F.lit("day").alias("section"), F.lit(None).cast("string").alias("name"), "day", "runs",
+        F.lit(None).cast("bigint").alias("success"), F.lit(None).cast("bigint").alias("fail"),
+        "avg_duration_seconds")
+    return states.unionByName(per_project).unionByName(per_day)
+
+
+def run_log_statistics(spark: SparkSession, tables: str, project: str | None = None,
+                       start_date: str | None = "2024-03-01", end_date: str | None = "2024-03-31") -> DataFrame:
+    runs, tasks, projects = _tables(spark, tables, "sync_runs", "sync_tasks", "sync_projects")
+    return log_statistics(runs, tasks, projects, project, start_date, end_date)
+
+
+def daily_alert_digest(projects: DataFrame, tasks: DataFrame, runs: DataFrame, inventory: DataFrame,
+                       today: date) -> DataFrame:
+    """Message lines for operators: ``project`` lines from the day report,
+    ``failed`` lines for today's failed runs, ``drift`` lines per task with
+    its source-only and target-only columns."""
+    from ..operators.inventory import drift_report
+
+    report = project_day_report(projects, tasks, runs, today).select(
+        F.lit("project").alias("section"), F.col("project").alias("subject"),
+        F.format_string("%s: %d/%d succeeded, %d failed, %d running, %d stopped", "status", "success",
+                        "total_tasks", "fail", "process", "stopped").alias("detail"))
+    names = tasks.select("task_id", F.col("name").alias("task_name"))
+    failed = (failed_runs(runs, datetime(today.year, today.month, today.day)).join(names, "task_id", "left")
+              .select(F.lit("failed").alias("section"), F.coalesce("task_name", F.col("task_id").cast("string"))
+                      .alias("subject"),
+                      F.format_string("run %d, partition %s, mode %s", "run_id",
+                                      F.coalesce("partition_date", F.lit("-")), "execute_way").alias("detail")))
+    drift = (drift_report(inventory, tasks).groupBy("task_id").agg(
+        F.sort_array(F.collect_list(F.when(F.col("side") == "source_only", F.col("column_name")))).alias("src"),
+        F.sort_array(F.collect_list(F.when(F.col("side") == "target_only", F.col("column_name")))).alias("tgt"))
+        .join(names, "task_id", "left")
+        .select(F.lit("drift").alias("section"), F.coalesce("task_name", F.col("task_id").cast("string")).alias("subject"),
+                F.format_string("source only [%s]; target only [%s]", F.array_join("src", ", "),
+                                F.array_join("tgt", ", ")).alias("detail")))
+    return report.unionByName(failed).unionByName(drift)
+
+
+def run_daily_alert_digest(spark: SparkSession, tables: str, today: date = date(2024, 3, 20)) -> DataFrame:
+    projects, tasks, runs, inventory = _tables(spark, tables, "sync_projects", "sync_tasks", "sync_runs",
+                                               "column_inventory")
+    return daily_alert_digest(projects, tasks, runs, inventory, today)
