@@ -40,6 +40,7 @@ class LoadResult:
     rows: int
     rejected: int = 0
     skipped: bool = False
+    schema: object = None
 
 
 def _count(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
@@ -93,7 +94,7 @@ def ingest_database(spark: SparkSession, batch: DataFrame, ctx: RunContext, targ
                                  ctx.partition_date)
     counted, obs = _count(stamped, "ingest")
     files.overwrite_partition(counted, target_path, partition_column, fmt)
-    result = LoadResult("success", _observed(obs))
+    result = LoadResult("success", _observed(obs), schema=stamped.schema)
     record(spark, ledger_table, task_id, ctx, result, started)
     return result
 
@@ -119,12 +120,10 @@ def backfill(spark: SparkSession, source: DataFrame, update_column: str, first:
         partition_column, F.date_format(day, "yyyyMMdd"))
     files.overwrite_partition(files.cluster_by_partition(stamped, partition_column, update_column), target_path,
                               partition_column, fmt)
-    written = spark.read.format(fmt).load(target_path) if days else None
     counts = {format_partition(d): 0 for d in days}
-    if written is not None:
-        for r in (written.where(F.col(partition_column).cast("string").isin(list(counts)))
-                  .groupBy(F.col(partition_column).cast("string").alias("p")).count().collect()):
-            counts[r["p"]] = int(r["count"])
+    # Per-day counts read only the update column of the source.
+    for r in rows.groupBy(F.date_format(day, "yyyyMMdd").alias("p")).count().collect():
+        counts[r["p"]] = int(r["count"])
     if ledger_table is not None:
         finished = datetime.now()
         rows = [run_tuple(run_id=next(_run_ids), task_id=task_id, partition_date=p, execute_way="update",
@@ -156,7 +155,7 @@ def ingest_index(spark: SparkSession, docs: DataFrame, ctx: RunContext, target_p
     batch = add_partition_date(index_window(docs, ctx, update_field), partition_column, ctx.partition_date)
     counted, obs = _count(batch, "ingest-index")
     files.append_partition(counted, target_path, partition_column, fmt)
-    result = LoadResult("success", _observed(obs))
+    result = LoadResult("success", _observed(obs), schema=batch.schema)
     record(spark, ledger_table, task_id, ctx, result, started)
     return result
 

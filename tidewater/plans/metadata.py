@@ -56,3 +56,54 @@ WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.task_id = t.task_id AND s.name = t.nam
 
 def run_create_target(spark: SparkSession, tables: str) -> DataFrame:
     return target_definitions(read_table(spark, tables, "column_inventory"), read_table(spark, tables, "sync_tasks"))
+
+
+_BASE = "trim(lower(split_part(type, '(', 1)))"
+_DECIMAL = ("CASE WHEN regexp_matches(lower(type), '^\\s*decimal\\s*\\(\\s*\\d+') THEN 'decimal(' || "
+            "regexp_extract(lower(type), '^\\s*decimal\\s*\\(\\s*(\\d+)', 1) || ',' || "
+            "coalesce(nullif(regexp_extract(lower(type), '^\\s*decimal\\s*\\(\\s*\\d+\\s*,\\s*(\\d+)', 1), ''), '0')"
+            " || ')' ELSE 'decimal(10,0)' END")
+CAST_FOR_TARGET_SQL = f"""
+SELECT task_id, position, name, type AS source_type,
+  CASE WHEN {_BASE} IN ('tinyint', 'smallint', 'mediumint', 'int', 'bigint', 'largeint') THEN 'long'
+       WHEN {_BASE} IN ('float', 'double', 'decimal') THEN 'double'
+       WHEN {_BASE} IN ('date', 'datetime', 'timestamp', 'time') THEN 'date'
+       WHEN {_BASE} IN ('bit', 'bool', 'boolean') THEN 'boolean'
+       WHEN {_BASE} IN ('tinyblob', 'blob', 'mediumblob', 'longblob', 'binary', 'varbinary') THEN 'bytes'
+       ELSE 'string' END AS logical_type,
+  CASE WHEN {_BASE} IN ('tinyint', 'smallint', 'mediumint', 'int', 'bigint') THEN 'bigint'
+       WHEN {_BASE} = 'largeint' THEN 'decimal(38,0)'
+       WHEN {_BASE} IN ('float', 'double') THEN 'double'
+       WHEN {_BASE} = 'decimal' THEN {_DECIMAL}
+       WHEN {_BASE} = 'date' THEN 'date'
+       WHEN {_BASE} IN ('datetime', 'timestamp') THEN 'timestamp_ntz'
+       WHEN {_BASE} IN ('bit', 'bool', 'boolean') THEN 'boolean'
+       WHEN {_BASE} IN ('tinyblob', 'blob', 'mediumblob', 'longblob', 'binary', 'varbinary') THEN 'binary'
+       ELSE 'string' END AS spark_type
+FROM column_inventory WHERE side = 'source'
+"""
+
+CREATE_TARGET_SQL = f"""
+WITH t AS (SELECT * FROM sync_tasks WHERE target_kind = 'hive'),
+cols AS (
+  SELECT c.task_id, 0 AS grp, c.position AS ord, lower(replace(c.name, '`', '')) AS name,
+    CASE WHEN {_BASE} IN ('tinyint', 'smallint', 'mediumint', 'int', 'bigint', 'largeint') THEN 'bigint'
+         WHEN {_BASE} IN ('float', 'double') THEN 'double'
+         WHEN {_BASE} = 'decimal' THEN {_DECIMAL}
+         WHEN {_BASE} IN ('date', 'datetime', 'timestamp', 'time') THEN 'timestamp'
+         WHEN {_BASE} IN ('bit', 'bool', 'boolean') THEN 'boolean'
+         ELSE 'string' END AS column_type,
+    c.comment, false AS is_partition
+  FROM column_inventory c JOIN t USING (task_id)
+  WHERE c.side = 'source' AND NOT coalesce(list_contains(list_transform(t.exclude_columns, lambda x: lower(x)),
+                                                         lower(replace(c.name, '`', ''))), false)
+  UNION ALL
+  SELECT task_id, 1, 0, sync_time_column, 'timestamp', NULL, false FROM t
+  WHERE is_add_sync_time AND sync_time_column IS NOT NULL
+  UNION ALL
+  SELECT task_id, 2, 0, partition_column, 'string', NULL, true FROM t
+  WHERE is_partition AND partition_column IS NOT NULL)
+SELECT task_id, CAST(row_number() OVER (PARTITION BY task_id ORDER BY grp, ord) AS INTEGER) AS position, name,
+       column_type, comment, is_partition
+FROM cols
+"""

@@ -416,6 +416,24 @@ def run_blocked_loads(spark: SparkSession, tables: str, partition_date: str = "2
     return blocked_loads(tasks, runs, partition_date)
 
 
+BLOCKED_LOADS_SQL = """
+WITH RECURSIVE done AS (
+  SELECT DISTINCT task_id FROM sync_runs WHERE partition_date = '20240310' AND complit_state = 1),
+nodes AS (SELECT t.task_id, t.depends_on_task_id AS parent, d.task_id IS NOT NULL AS is_done
+          FROM sync_tasks t LEFT JOIN done d USING (task_id)),
+walk AS (
+  SELECT n.task_id, n.parent AS at, 1 AS hops, [n.task_id] AS path
+  FROM nodes n WHERE NOT n.is_done AND n.parent IS NOT NULL
+  UNION ALL
+  SELECT w.task_id, n.parent, w.hops + 1, list_append(w.path, w.at)
+  FROM walk w JOIN nodes n ON n.task_id = w.at
+  WHERE n.is_done AND n.parent IS NOT NULL AND NOT list_contains(w.path, w.at))
+SELECT w.task_id, w.at AS blocked_by, CAST(w.hops AS INTEGER) AS hops
+FROM walk w JOIN nodes n ON n.task_id = w.at
+WHERE NOT n.is_done AND NOT list_contains(w.path, w.at)
+"""
+
+
 def retry_failed_loads(runs: DataFrame, clock: datetime) -> DataFrame:
     """Loads with a failed run since midnight of the clock's day and no
     successful run ever; NULL partition dates are one value."""
