@@ -379,7 +379,8 @@ def blocked_loads(tasks: DataFrame, runs: DataFrame, partition_date: str, max_ho
     """Tasks not done for the date whose upstream chain reaches a task not
     done, followed to any depth: ``blocked_by`` is the first such task and
     ``hops`` the steps to it. A chain that ends, or cycles back to a task
-    already walked, does not block. All tasks count, active or not.
+    already walked, does not block; an upstream id naming no task has no
+    successful run and blocks. All tasks count, active or not.
 
     The walk is a breadth-first frontier advanced by one join per hop; each
     frontier row carries the tasks it has passed, so cycles stop. The loop
@@ -399,8 +400,8 @@ def blocked_loads(tasks: DataFrame, runs: DataFrame, partition_date: str, max_ho
         hop += 1
         cur = frontier.join(step, "at", "left")
         cur = cur.checkpoint() if spark.sparkContext.getCheckpointDir() else cur.cache()
-        # a task that does not exist, or one already walked, ends the chain
-        blocked = cur.where((F.col("at_done") == F.lit(False)) & ~F.array_contains("path", F.col("at")))
+        # an upstream without a successful run blocks, also when it is not a known task
+        blocked = cur.where(~F.coalesce(F.col("at_done"), F.lit(False)) & ~F.array_contains("path", F.col("at")))
         hit = blocked.select("task_id", F.col("at").alias("blocked_by"), F.col("hops").cast("int").alias("hops"))
         found = hit if found is None else found.unionByName(hit)
         frontier = (cur.where(F.col("at_done") & F.col("next").isNotNull() & ~F.array_contains("path", F.col("at")))
@@ -429,8 +430,8 @@ walk AS (
   FROM walk w JOIN nodes n ON n.task_id = w.at
   WHERE n.is_done AND n.parent IS NOT NULL AND NOT list_contains(w.path, w.at))
 SELECT w.task_id, w.at AS blocked_by, CAST(w.hops AS INTEGER) AS hops
-FROM walk w JOIN nodes n ON n.task_id = w.at
-WHERE NOT n.is_done AND NOT list_contains(w.path, w.at)
+FROM walk w LEFT JOIN nodes n ON n.task_id = w.at
+WHERE NOT coalesce(n.is_done, false) AND NOT list_contains(w.path, w.at)
 """
 
 
