@@ -131,11 +131,10 @@ def align_to_target(df: DataFrame, target: StructType, partition_column: str | N
             cast = col.try_cast(field.dataType)
             out.append(cast.alias(field.name))
             failures.append(F.when(col.isNotNull() & cast.isNull(), 1).otherwise(0))
-    result = df.select(*out)
     if rejected is not None:
         total = sum(failures[1:], failures[0]) if failures else F.lit(0)
-        result = result.observe(rejected, F.sum(total).alias("rejected"))
-    return result
+        df = df.observe(rejected, F.sum(total).alias("rejected"))
+    return df.select(*out)
 
 
 @dataclass
