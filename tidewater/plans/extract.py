@@ -172,6 +172,33 @@ def run_nested_to_json(spark: SparkSession, tables: str) -> DataFrame:
     return nested_to_json(read_table(spark, tables, "notice_docs"))
 
 
+def _json_field(name: str, value: str) -> str:
+    return f"""CASE WHEN {value} IS NOT NULL THEN '"{name}":' || to_json({value}) END"""
+
+
+# Compact JSON of the notice columns with NULL object fields left out.
+NOTICE_JSON_COLUMNS_SQL = {
+    "firm": f"""CASE WHEN firm IS NULL THEN NULL ELSE '{{' || concat_ws(',', {_json_field('eid', 'firm.eid')},
+        {_json_field('name', 'firm.name')}) || '}}' END""",
+    "tags": "CAST(to_json(tags) AS VARCHAR)",
+    "attachments": f"""CASE WHEN attachments IS NULL THEN NULL ELSE '[' || array_to_string(list_transform(attachments,
+        lambda a: CASE WHEN a IS NULL THEN 'null' ELSE '{{' || concat_ws(',', {_json_field('name', 'a.name')},
+        {_json_field('size', 'a.size')}) || '}}' END), ',') || ']' END""",
+}
+NESTED_TO_JSON_SQL = f"""
+SELECT '{{"oid":' || to_json(_id.oid) || '}}' AS _id, update_time, {NOTICE_JSON_COLUMNS_SQL['firm']} AS firm, title,
+       {NOTICE_JSON_COLUMNS_SQL['tags']} AS tags, {NOTICE_JSON_COLUMNS_SQL['attachments']} AS attachments,
+       body, amount, status, publish_date
+FROM notice_docs
+"""
+DOCUMENT_SCAN_SQL = f"""
+SELECT _id.oid AS _id, update_time, {NOTICE_JSON_COLUMNS_SQL['firm']} AS firm, title,
+       {NOTICE_JSON_COLUMNS_SQL['tags']} AS tags, {NOTICE_JSON_COLUMNS_SQL['attachments']} AS attachments,
+       body, amount, status, publish_date
+FROM notice_docs WHERE update_time < TIMESTAMP '2024-03-01 00:00:00'
+"""
+
+
 def shard_names(df: DataFrame) -> DataFrame:
     """Distinct physical tables present in a read."""
     return df.select(*SHARD_COLUMNS).distinct().orderBy(*[F.col(c) for c in SHARD_COLUMNS])

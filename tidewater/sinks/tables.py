@@ -56,8 +56,13 @@ def insert_overwrite(df: DataFrame, table: str) -> None:
     cols = [c.name for c in spark.catalog.listColumns(table)]
     parts = partition_columns(spark, table)
     ordered = df.select(*[F.col(_q(c)) for c in cols if c not in parts], *[F.col(_q(p)) for p in parts])
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    ordered.write.insertInto(table, overwrite=True)
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        ordered.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
 
 
 def insert_append(df: DataFrame, table: str) -> None:
