@@ -27,10 +27,16 @@ def _order_cols(order) -> list[Column]:
     return cols
 
 
-def latest_per_key(df: DataFrame, keys: list[str] | str = "md5_id", order=CHANGE_LOG_ORDER) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: list[str] | str = "md5_id", order=CHANGE_LOG_ORDER,
+                   deterministic: bool = True) -> DataFrame:
     """One row per key: the first in ``order`` (``(column, "desc"|"asc")``
-    pairs or Columns). NULL keys form one group. Ties left after ``order``
-    must be identical rows for the result to be deterministic."""
+    pairs or Columns). NULL keys form one group. Rows still tied after
+    ``order`` are decided by a hash of the whole row when ``deterministic``,
+    so the result never depends on input order, even when tied versions are
+    not identical rows."""
     keys = [keys] if isinstance(keys, str) else list(keys)
-    window = Window.partitionBy(*keys).orderBy(*_order_cols(order))
+    cols = _order_cols(order)
+    if deterministic:
+        cols.append(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).desc())
+    window = Window.partitionBy(*keys).orderBy(*cols)
     return df.withColumn("_rank", F.row_number().over(window)).where(F.col("_rank") == 1).drop("_rank")
