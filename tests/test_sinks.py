@@ -154,3 +154,20 @@ def test_incremental_sync_equals_one_batch_over_everything(spark):
     incremental_sync(spark, landing, schema, target, ckpt, buckets=4).awaitTermination()
     everything = spark.createDataFrame([r for p in parts for r in p], schema)
     assert _bag(read_latest(spark, target, schema)) == _bag(latest_per_key(everything))
+
+
+def test_bucketed_upsert_rewrites_only_touched_buckets(spark):
+    table = f"{_db(spark)}.t"
+    rows = [(f"k{i}", i, None, "p") for i in range(40)]
+    base = spark.createDataFrame(rows, SCHEMA).withColumn("b", tables.key_bucket(["k"], 8))
+    base.write.partitionBy("b").saveAsTable(table)
+    files_before = {r[0] for r in spark.table(table).select(F.input_file_name()).collect()}
+    batch = spark.createDataFrame([("k3", 300, None, "q"), ("new", 1, None, "q")], SCHEMA)
+    for _ in range(2):
+        tables.upsert(batch, table, ["k"], bucket_column="b", buckets=8)
+    got = {r.k: r.v for r in spark.table(table).collect()}
+    assert len(got) == 41 and got["k3"] == 300 and got["new"] == 1 and got["k4"] == 4
+    files_after = {r[0] for r in spark.table(table).select(F.input_file_name()).collect()}
+    touched = {r[0] for r in batch.select(tables.key_bucket(["k"], 8)).collect()}
+    kept = {f for f in files_before if not any(f"b={t}/" in f for t in touched)}
+    assert kept and kept <= files_after

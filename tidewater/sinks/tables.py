@@ -104,11 +104,30 @@ def merged_state(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFr
     return kept.unionByName(batch.select(*target.columns))
 
 
-def upsert(batch: DataFrame, table: str, keys: list[str]) -> None:
+def key_bucket(keys: list[str], buckets: int) -> Column:
+    """Bucket of a key: ``pmod(xxhash64(keys), buckets)``."""
+    return F.pmod(F.xxhash64(*[F.col(_q(k)) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def upsert(batch: DataFrame, table: str, keys: list[str], bucket_column: str | None = None,
+           buckets: int | None = None) -> None:
     """Merge a batch with one row per key into a keyed table: an incoming
-    row replaces the whole row with the same key; other rows stay."""
+    row replaces the whole row with the same key; other rows stay.
+
+    When the table is partitioned by ``bucket_column`` holding
+    ``key_bucket(keys, buckets)``, only the buckets the batch touches are
+    read, merged and rewritten; otherwise the whole table is.
+    """
     spark = batch.sparkSession
     target = spark.table(table)
+    if bucket_column is not None:
+        if buckets is None:
+            raise ValueError("a bucketed upsert needs the bucket count")
+        batch = batch.withColumn(bucket_column, key_bucket(keys, buckets))
+        touched = [r[0] for r in batch.select(bucket_column).distinct().collect()]
+        if not touched:
+            return
+        target = target.where(F.col(_q(bucket_column)).isin(touched))
     new_state = stage(merged_state(target, batch, keys), "upsert")
     insert_overwrite(new_state, table)
 
