@@ -256,3 +256,11 @@ FROM (SELECT *, row_number() OVER (PARTITION BY md5_id
       FROM reg_changes WHERE partition_date <= '20240215')
 WHERE _rank = 1
 """
+
+
+def quarantine_keys(rows: DataFrame, side_path: str, key: str = "md5_id", fmt: str = "parquet") -> DataFrame:
+    """Append rows whose key is malformed, with the reason, to the side
+    table at ``side_path`` and return the valid rows for the next step."""
+    valid, bad = split_keys(rows, key)
+    bad.write.mode("append").format(fmt).save(side_path)
+    return valid

@@ -24,7 +24,7 @@ from ..operators.shard import hex_shard
 from ..operators.windows import partition_window, run_window_predicate
 from ..sinks import files
 from ..sinks.ledger import append_runs, read_ledger, run_row, run_rows, run_tuple
-from ..sinks.tables import reject_null_keys, replace_window
+from ..sinks.tables import reject_null_keys, replace_window, upsert
 from ..sources.documents import document_window, index_window
 from ..sources.shards import ColocatedShards, physical_tables
 from ..spec import RunContext, ShardRule
@@ -214,3 +214,64 @@ def replicate(spark: SparkSession, batch: DataFrame, ctx: RunContext, table: str
     result = LoadResult("success", _observed(obs))
     record(spark, ledger_table, task_id, ctx, result, started)
     return result
+
+
+def publish(spark: SparkSession, change_log: DataFrame, first: str, last: str, table: str, *, key: str = "md5_id",
+            order=CHANGE_LOG_ORDER, task_id: int = 0, ledger_table: str | None = None) -> dict[str, tuple[int, int]]:
+    """Publish change-log partitions ``first..last`` to a keyed serving
+    table by whole-row replace in date order, in one merge.
+
+    The serving table keeps its other keys; each published key takes the
+    row of the latest partition holding it. One ledger row per partition
+    records the rows loaded; rows without a key are rejected and counted.
+    Returns ``{partition: (loaded, rejected)}``.
+    """
+    started = datetime.now()
+    state, counts = publish_state(change_log, first, last, key, order)
+    if spark.catalog.tableExists(table):
+        upsert(state, table, [key])
+    else:
+        state.write.format("parquet").saveAsTable(table)
+    per_partition = {r["partition_date"]: (int(r["rows"]), int(r["rejected"])) for r in counts.collect()}
+    if ledger_table is not None:
+        finished = datetime.now()
+        rows = [run_tuple(run_id=next(_run_ids), task_id=task_id, partition_date=p, execute_way="update",
+                          state="success", numrows=n, started_at=started, finished_at=finished,
+                          remark=f"rejected {bad} rows without a key" if bad else None)
+                for p, (n, bad) in sorted(per_partition.items())]
+        append_runs(run_rows(spark, rows), ledger_table)
+    return per_partition
+
+
+def retry_failed(spark: SparkSession, runs: DataFrame, clock: datetime, runner, *,
+                 ledger_table: str | None = None) -> list[tuple]:
+    """Re-run every load that failed since midnight and still lacks a
+    success, with its own mode and partition.
+
+    ``runner(task_id, ctx)`` performs one load and returns a ``LoadResult``.
+    The retry list is small (today's failed loads), so it is collected; one
+    ledger row is appended per attempt. Returns ``(task_id, partition_date,
+    mode, state, rows)`` per attempt.
+    """
+    from .reports import retry_failed_loads
+
+    attempts, rows = [], []
+    for load in retry_failed_loads(runs, clock).collect():
+        partition = load["partition_date"] or format_partition(clock.date() - timedelta(days=1))
+        ctx = RunContext(load["execute_way"] if load["execute_way"] in ("all", "update", "other") else "update",
+                         partition, clock=clock)
+        started = datetime.now()
+        try:
+            result = runner(load["task_id"], ctx)
+        except Exception as exc:
+            result = LoadResult("fail", 0)
+            remark = f"retry failed: {type(exc).__name__}"
+        else:
+            remark = "retry"
+        attempts.append((load["task_id"], load["partition_date"], load["execute_way"], result.state, result.rows))
+        rows.append(run_tuple(run_id=next(_run_ids), task_id=load["task_id"], partition_date=load["partition_date"],
+                              execute_way=load["execute_way"], state=result.state, numrows=result.rows,
+                              started_at=started, finished_at=datetime.now(), remark=remark))
+    if ledger_table is not None and rows:
+        append_runs(run_rows(spark, rows), ledger_table)
+    return attempts

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators.inventory import (align_inventory, cast_inventory, drift_report, normalized_inventory,
                                    target_definitions)
@@ -107,3 +108,56 @@ SELECT task_id, CAST(row_number() OVER (PARTITION BY task_id ORDER BY grp, ord)
        column_type, comment, is_partition
 FROM cols
 """
+
+
+def _spark_column_type(column_type: str) -> str:
+    # Warehouse timestamps hold naive local time.
+    return "timestamp_ntz" if column_type == "timestamp" else column_type
+
+
+def _sql_text(value: str) -> str:
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    return "'" + escaped + "'"
+
+
+def target_ddl(table: str, columns: list, fmt: str = "orc") -> str:
+    """``CREATE TABLE IF NOT EXISTS`` text for one task's column definitions
+    (rows with name, column_type, comment, is_partition, in position order)."""
+    data = [c for c in columns if not c["is_partition"]]
+    parts = [c for c in columns if c["is_partition"]]
+    defs = []
+    for c in data + parts:
+        text = f"`{c['name']}` {_spark_column_type(c['column_type'])}"
+        if c["comment"]:
+            text += f" COMMENT {_sql_text(c['comment'])}"
+        defs.append(text)
+    ddl = f"CREATE TABLE IF NOT EXISTS {table} ({', '.join(defs)}) USING {fmt}"
+    if parts:
+        ddl += f" PARTITIONED BY ({', '.join('`' + c['name'] + '`' for c in parts)})"
+    return ddl
+
+
+def create_missing_targets(spark: SparkSession, inventory: DataFrame, tasks: DataFrame, *, fmt: str = "orc",
+                           database_for=lambda db: db, task_ids: list[int] | None = None) -> list[str]:
+    """Create every missing warehouse target from its source column list;
+    existing tables are left as they are. The definitions are task
+    metadata (a few columns per task), so they are collected to issue DDL.
+    Returns the tables created."""
+    defs = target_definitions(inventory, tasks)
+    names = tasks.where(F.col("target_kind") == "hive").select("task_id", "target_db", "target_table")
+    if task_ids is not None:
+        defs = defs.where(F.col("task_id").isin(task_ids))
+        names = names.where(F.col("task_id").isin(task_ids))
+    by_task: dict[int, list] = {}
+    for row in defs.orderBy("task_id", "position").collect():
+        by_task.setdefault(row["task_id"], []).append(row)
+    created = []
+    for row in names.collect():
+        db = database_for(row["target_db"])
+        table = f"{db}.{row['target_table']}"
+        if row["task_id"] not in by_task or spark.catalog.tableExists(table):
+            continue
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+        spark.sql(target_ddl(table, by_task[row["task_id"]], fmt))
+        created.append(table)
+    return created

@@ -605,3 +605,43 @@ def run_daily_alert_digest(spark: SparkSession, tables: str, today: date = date(
     projects, tasks, runs, inventory = _tables(spark, tables, "sync_projects", "sync_tasks", "sync_runs",
                                                "column_inventory")
     return daily_alert_digest(projects, tasks, runs, inventory, today)
+
+
+def outcome_events(outcomes: DataFrame, runs: DataFrame, clock: datetime) -> DataFrame:
+    """Ledger rows that record each run's outcome: the run's current row
+    with state, row count and update time replaced. Appended to the
+    append-only ledger, they become the load's last state."""
+    from ..sinks.ledger import LEDGER_COLUMNS
+
+    latest = Window.partitionBy("run_id").orderBy(F.col("updated_at").desc_nulls_last())
+    last = runs.withColumn("_rank", F.row_number().over(latest)).where("_rank = 1").drop("_rank")
+    joined = last.join(outcomes.select("run_id", "outcome", F.col("numrows").alias("_rows"),
+                                       F.col("complit_state").alias("_state")), "run_id")
+    replaced = {"executed_state": F.col("outcome"), "complit_state": F.col("_state"), "numrows": F.col("_rows"),
+                "updated_at": ntz(clock), "finished_at": F.coalesce(F.col("finished_at"), ntz(clock))}
+    return joined.select(*[replaced.get(c, F.col(c)).alias(c) for c in LEDGER_COLUMNS])
+
+
+def record_outcomes(spark: SparkSession, logs: DataFrame, ledger_table: str, clock: datetime) -> int:
+    """Classify every run's newest log and append the resulting ledger rows;
+    returns the number of runs recorded."""
+    from ..sinks.ledger import append_runs, read_ledger
+
+    runs = read_ledger(spark, ledger_table)
+    events = outcome_events(record_run_outcomes(logs, runs), runs, clock)
+    # The events are computed from the ledger they are appended to; stage them first.
+    from ..sinks.tables import stage
+
+    staged = stage(events, "run-outcomes")
+    append_runs(staged, ledger_table)
+    return staged.count()
+
+
+def recent_runs_for(runs: DataFrame, page: int = 1, per_page: int = 25, task_id: int | None = None,
+                    partition_date: str | None = None) -> DataFrame:
+    """``recent_runs`` narrowed to one task and/or one load date."""
+    if task_id is not None:
+        runs = runs.where(F.col("task_id") == task_id)
+    if partition_date is not None:
+        runs = runs.where(F.col("partition_date") == partition_date)
+    return recent_runs(runs, page, per_page)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
-from .tables import drop_partition, insert_append, insert_overwrite, stage
+from .tables import drop_partition, insert_overwrite, stage
 
 LEDGER_SCHEMA = StructType([
     StructField("run_id", LongType()), StructField("task_id", LongType()),
@@ -53,20 +53,14 @@ def run_row(spark: SparkSession, **fields) -> DataFrame:
     return run_rows(spark, [run_tuple(**fields)])
 
 
-def create_ledger(spark: SparkSession, table: str) -> None:
-    if not spark.catalog.tableExists(table):
-        empty = spark.createDataFrame([], LEDGER_SCHEMA).withColumn(DAY_COLUMN, F.lit("").cast("string"))
-        empty.write.format("parquet").partitionBy(DAY_COLUMN).saveAsTable(table)
-
-
 def _with_day(runs: DataFrame) -> DataFrame:
     return runs.select(*LEDGER_COLUMNS, F.date_format("created_at", "yyyyMMdd").alias(DAY_COLUMN))
 
 
 def append_runs(runs: DataFrame, table: str) -> None:
-    """Append ledger rows (events); nothing is updated in place."""
-    create_ledger(runs.sparkSession, table)
-    insert_append(_with_day(runs), table)
+    """Append ledger rows (events); nothing is updated in place. The first
+    append creates the table, partitioned by the day a run was created."""
+    _with_day(runs).write.mode("append").format("parquet").partitionBy(DAY_COLUMN).saveAsTable(table)
 
 
 def read_ledger(spark: SparkSession, table: str) -> DataFrame:
