@@ -48,14 +48,16 @@ def subscription_partitions(subs: DataFrame, first: str, last: str) -> DataFrame
 
 
 def subscription_rows(subscriptions: DataFrame, table: DataFrame, key: str = "md5_id",
-                      order=CHANGE_LOG_ORDER) -> DataFrame:
+                      order=CHANGE_LOG_ORDER, columns: list[str] | None = None) -> DataFrame:
     """Rows delivered per valid subscription, tagged with ``sub_id``,
     ``customer_id``, ``sync_config`` and ``kind``. Upsert subscribers get
-    one row per key (the latest) per subscription."""
+    one row per key (the latest) per subscription. ``columns`` narrows the
+    delivered columns after the filters are evaluated on whole rows."""
     subs = valid_subscriptions(subscriptions)
     filters = sorted({r[0] for r in subs.select("filter").where(F.col("filter").isNotNull()).distinct().collect()})
     flags = [F.coalesce(F.expr(f), F.lit(False)) for f in filters]
-    rows = table.withColumn("_flags", F.array(F.lit(True), *flags))
+    keep = list(columns) if columns else table.columns
+    rows = table.select(*[F.col(c) for c in keep], F.array(F.lit(True), *flags).alias("_flags"))
     index = F.create_map(*[x for i, f in enumerate(filters) for x in (F.lit(f), F.lit(i + 2))])
     subs = subs.withColumn("_flag", F.coalesce(index[F.col("filter")], F.lit(1))).withColumn(
         "_mode", F.coalesce(F.col("sync_config"), F.lit("append")))
@@ -71,7 +73,7 @@ def subscription_rows(subscriptions: DataFrame, table: DataFrame, key: str = "md
     upserts = latest_per_key(delivered.where(F.col("sync_config") == "upsert"), ["sub_id", key], order)
     others = delivered.where(F.col("sync_config") != "upsert")
     out = upserts.unionByName(others)
-    return out.select("sub_id", "customer_id", "sync_config", "kind", *table.columns)
+    return out.select("sub_id", "customer_id", "sync_config", "kind", *keep)
 
 
 def feed_manifest(delivered: DataFrame) -> DataFrame:
@@ -83,5 +85,7 @@ def feed_manifest(delivered: DataFrame) -> DataFrame:
 def run_subscription_feed(spark, tables: str) -> DataFrame:
     from ..sources.tables import read_table
 
-    delivered = subscription_rows(read_table(spark, tables, "subscriptions"), read_table(spark, tables, "reg_changes"))
+    needed = ["md5_id", "local_row_update_time", "change_id", "cdc_sync_date", "partition_date"]
+    delivered = subscription_rows(read_table(spark, tables, "subscriptions"), read_table(spark, tables, "reg_changes"),
+                                  columns=needed)
     return feed_manifest(delivered)

@@ -197,10 +197,10 @@ def publish_state(change_log: DataFrame, first: str, last: str, key: str = "md5_
     ranked_order = [("partition_date", "desc"), *order]
     state = latest_per_key(ok, key, ranked_order)
     keep = [c for c in change_log.columns if c not in audit_columns]
-    per_partition_keys = latest_per_key(ok, [key, "partition_date"], order)
-    loaded = per_partition_keys.groupBy("partition_date").agg(F.count(F.lit(1)).alias("rows"))
-    bad = rejected.groupBy("partition_date").agg(F.count(F.lit(1)).alias("rejected"))
-    counts = loaded.join(bad, "partition_date", "full_outer").fillna(0)
+    # Rows loaded per partition are its distinct keys (one row per key after
+    # the in-partition reduction); one aggregate counts them and the rejects.
+    counts = rows.groupBy("partition_date").agg(F.countDistinct(F.col(key)).alias("rows"),
+                                                F.count_if(F.col(key).isNull()).alias("rejected"))
     return state.select(*keep), counts
 
 

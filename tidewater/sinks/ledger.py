@@ -60,7 +60,11 @@ def _with_day(runs: DataFrame) -> DataFrame:
 def append_runs(runs: DataFrame, table: str) -> None:
     """Append ledger rows (events); nothing is updated in place. The first
     append creates the table, partitioned by the day a run was created."""
-    _with_day(runs).write.mode("append").format("parquet").partitionBy(DAY_COLUMN).saveAsTable(table)
+    rows = _with_day(runs)
+    if runs.sparkSession.catalog.tableExists(table):
+        rows.write.insertInto(table)
+    else:
+        rows.write.format("parquet").partitionBy(DAY_COLUMN).saveAsTable(table)
 
 
 def read_ledger(spark: SparkSession, table: str) -> DataFrame:
