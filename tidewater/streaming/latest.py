@@ -11,6 +11,7 @@ processed, so a restart resumes where it stopped and no file is taken twice.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,33 +26,38 @@ def bucket_of(keys: list[str], buckets: int):
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def _target_exists(spark: SparkSession, path: str) -> bool:
+def _current_target(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The target read with a declared schema (no inference job), or None
+    before the first batch has written it."""
     try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception as exc:  # a target that was never written has no files
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc) or "does not exist" in str(exc):
-            return False
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return None
         raise
 
 
 def merge_latest(batch: DataFrame, target_path: str, keys: list[str], order, buckets: int) -> None:
-    """Merge one batch into the target, rewriting only touched buckets."""
+    """Merge one batch into the target, rewriting only touched buckets.
+
+    The target rows of the touched buckets are selected by a semi-join on
+    the bucket partition column, so dynamic partition pruning skips the
+    other buckets' files; the merged rows only hold touched buckets, so the
+    dynamic overwrite replaces exactly those.
+    """
     spark = batch.sparkSession
     columns = batch.columns
     incoming = latest_per_key(batch, keys, order).withColumn(BUCKET, bucket_of(keys, buckets))
-    touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    if _target_exists(spark, target_path):
-        current = (spark.read.schema(incoming.schema).parquet(target_path)
-                   .where(F.col(BUCKET).isin(touched)).select(*columns, BUCKET))
+    current = _current_target(spark, target_path, incoming.schema)
+    if current is not None:
+        touched = incoming.select(BUCKET).distinct()
+        current = current.join(touched, BUCKET, "left_semi").select(*columns, BUCKET)
         merged = latest_per_key(current.unionByName(incoming), keys, order)
     else:
         merged = incoming
     stage = new_scratch_dir(spark, "latest-merge")
     merged.write.partitionBy(BUCKET).parquet(stage)
-    staged = spark.read.parquet(stage)
+    staged = spark.read.schema(incoming.schema).parquet(stage)
     (staged.select(*columns, BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(target_path))
 
