@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidewater.plans import changelog, loads, metadata, reports
 from tidewater.sinks.ledger import LEDGER_SCHEMA, append_runs, current_runs, read_ledger
 from tidewater.sources.tables import read_table
+from tidewater.spec import RunContext
 
 
 def _db(spark):
@@ -104,3 +105,31 @@ def test_recent_runs_search(spark, sf_small):
     page = reports.recent_runs_for(runs, 1, 10, task_id=task).collect()
     assert page and all(r.task_id == task for r in page)
     assert [r.position for r in page] == list(range(1, len(page) + 1))
+
+
+def test_ingest_conforms_and_fails_on_bad_casts(spark):
+    from pyspark.sql.types import DateType, DecimalType, StringType, StructField, StructType, TimestampNTZType
+
+    db = _db(spark)
+    path = tempfile.mkdtemp(prefix="tidewater-test-") + "/t"
+    ctx = RunContext("update", "20240215", clock=datetime(2024, 2, 16, 2))
+    good = spark.createDataFrame([("k1", "Firm", "12.5", "2020-01-02", "x")],
+                                 "MD5_ID string, firm_name string, reg_cap string, est_date string, junk string")
+    target = StructType([StructField("md5_id", StringType()), StructField("ent_name", StringType()),
+                         StructField("reg_cap", DecimalType(38, 6)), StructField("est_date", DateType()),
+                         StructField("phone", StringType()), StructField("cdc_sync_date", TimestampNTZType()),
+                         StructField("partition_date", StringType())])
+    result = loads.ingest_database(spark, good, ctx, path, target=target, rename={"firm_name": "ent_name"},
+                                   exclude=("junk",), ledger_table=f"{db}.runs")
+    assert result.state == "success" and result.rows == 1
+    row = spark.read.schema(target).parquet(path).first()
+    assert row.ent_name == "Firm" and str(row.reg_cap) == "12.500000" and row.phone is None
+    bad = spark.createDataFrame([("k2", "F", "not a number", "2020-01-02", "x")], good.schema)
+    try:
+        loads.ingest_database(spark, bad, ctx, path, target=target, rename={"firm_name": "ent_name"},
+                              ledger_table=f"{db}.runs")
+        raise AssertionError("a failed cast must fail the run")
+    except ValueError:
+        pass
+    assert [r.md5_id for r in spark.read.schema(target).parquet(path).collect()] == ["k1"]
+    assert sorted(r.executed_state for r in read_ledger(spark, f"{db}.runs").collect()) == ["fail", "success"]

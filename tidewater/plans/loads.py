@@ -14,17 +14,18 @@ from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
 
 from ..functions.time import days_between, format_partition, midnight, ntz
-from ..operators.conform import add_partition_date, add_sync_time
+from ..operators.conform import add_partition_date, add_sync_time, conform_to_target
 from ..operators.dedup import CHANGE_LOG_ORDER, latest_per_key
 from ..operators.documents import nested_to_json, stringify_id
 from ..operators.shard import hex_shard
 from ..operators.windows import partition_window, run_window_predicate
 from ..sinks import files
 from ..sinks.ledger import append_runs, read_ledger, run_row, run_rows, run_tuple
-from ..sinks.tables import reject_null_keys, replace_window, upsert
+from ..sinks.tables import reject_null_keys, replace_window, stage, upsert
 from ..sources.documents import document_window, index_window
 from ..sources.shards import ColocatedShards, physical_tables
 from ..spec import RunContext, ShardRule
@@ -86,15 +87,39 @@ def sharded_batch(store: ColocatedShards, rule: ShardRule, ctx: RunContext, upda
 
 def ingest_database(spark: SparkSession, batch: DataFrame, ctx: RunContext, target_path: str, *, task_id: int = 0,
                     sync_time_column: str = "cdc_sync_date", partition_column: str = "partition_date",
-                    fmt: str = "parquet", ledger_table: str | None = None) -> LoadResult:
+                    fmt: str = "parquet", ledger_table: str | None = None, target: StructType | None = None,
+                    columns: tuple[str, ...] = (), exclude: tuple[str, ...] = (),
+                    rename: dict[str, str] | None = None) -> LoadResult:
     """Stamp sync time and partition on a windowed batch and overwrite the
-    run's partition only; a rerun gives the same partition."""
+    run's partition only; a rerun gives the same partition.
+
+    With a ``target`` schema the batch is first conformed to it (select,
+    exclude, rename, normalise, align, cast). The conformed rows are then
+    staged under the checkpoint folder while failed casts are counted; if
+    any value failed, the run is recorded as failed and the target is left
+    untouched.
+    """
     started = datetime.now()
-    stamped = add_partition_date(add_sync_time(batch, sync_time_column, ctx.run_clock), partition_column,
-                                 ctx.partition_date)
-    counted, obs = _count(stamped, "ingest")
+    if target is None:
+        stamped = add_partition_date(add_sync_time(batch, sync_time_column, ctx.run_clock), partition_column,
+                                     ctx.partition_date)
+        counted, obs = _count(stamped, "ingest")
+        files.overwrite_partition(counted, target_path, partition_column, fmt)
+        result = LoadResult("success", _observed(obs), schema=stamped.schema)
+        record(spark, ledger_table, task_id, ctx, result, started)
+        return result
+    conformed = conform_to_target(batch, target, columns=list(columns), exclude=list(exclude), rename=rename,
+                                  sync_time_column=sync_time_column, clock=ctx.run_clock,
+                                  partition_column=partition_column, partition_date=ctx.partition_date)
+    staged = stage(conformed.df, "ingest-conformed")
+    rejected = conformed.rejected_count()
+    if rejected:
+        result = LoadResult("fail", 0, rejected=rejected, schema=conformed.df.schema)
+        record(spark, ledger_table, task_id, ctx, result, started)
+        raise ValueError(f"{rejected} values failed their cast to the target; the target was not changed")
+    counted, obs = _count(staged, "ingest")
     files.overwrite_partition(counted, target_path, partition_column, fmt)
-    result = LoadResult("success", _observed(obs), schema=stamped.schema)
+    result = LoadResult("success", _observed(obs), schema=conformed.df.schema)
     record(spark, ledger_table, task_id, ctx, result, started)
     return result
 
