@@ -61,3 +61,25 @@ def test_feed_matches_delivery_rule(spark):
     got = sorted(((r.sub_id, r.customer_id, r.sync_config, r.kind, r.md5_id, r.partition_date, r.change_id)
                   for r in subscription_rows(subs, table).collect()), key=str)
     assert got == _expected()
+
+
+def test_apply_feed_by_mode(spark):
+    import tempfile
+    import uuid
+
+    from tidewater.plans.feeds import apply_feed
+
+    db = f"f_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{tempfile.mkdtemp(prefix='tidewater-test-')}'")
+    subs = spark.createDataFrame([s for s in SUBS if s[0] in (1, 2, 3)], SUBS_SCHEMA)
+    table = spark.createDataFrame(ROWS, TABLE_SCHEMA)
+    def name(sub_id, customer):
+        return f"{db}.sub_{sub_id}"
+
+    for _ in range(2):
+        applied = apply_feed(subscription_rows(subs, table), name)
+    assert {k: v[0] for k, v in applied.items()} == {1: "upsert", 2: "append", 3: "truncate"}
+    sizes = {s: spark.table(f"{db}.sub_{s}").count() for s in (1, 2, 3)}
+    # upsert subscribers reject rows without a key
+    expected = {s: sum(1 for e in _expected() if e[0] == s and (s != 1 or e[4] is not None)) for s in (1, 2, 3)}
+    assert sizes[1] == expected[1] and sizes[3] == expected[3] and sizes[2] == 2 * expected[2]

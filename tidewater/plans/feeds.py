@@ -89,3 +89,35 @@ def run_subscription_feed(spark, tables: str) -> DataFrame:
     delivered = subscription_rows(read_table(spark, tables, "subscriptions"), read_table(spark, tables, "reg_changes"),
                                   columns=needed)
     return feed_manifest(delivered)
+
+
+def apply_feed(delivered: DataFrame, table_for, key: str = "md5_id") -> dict[int, tuple[str, int]]:
+    """Apply delivered rows to each subscriber's table by its mode.
+
+    ``table_for(sub_id, customer_id)`` names the subscriber's catalog table;
+    a missing table is created from the first delivery. ``truncate``
+    replaces the table, ``upsert`` replaces rows by key, ``append`` adds
+    rows. The delivery rows are staged once; the loop runs over the
+    subscriptions (configuration rows), each one a Spark write. Returns
+    ``{sub_id: (mode, rows)}``.
+    """
+    from ..sinks.tables import insert_append, stage, truncate_load, upsert
+
+    spark = delivered.sparkSession
+    staged = stage(delivered, "feed-delivery")
+    data_cols = [c for c in staged.columns if c not in ("sub_id", "customer_id", "sync_config", "kind")]
+    plan = staged.groupBy("sub_id", "customer_id", "sync_config").agg(F.count(F.lit(1)).alias("rows")).collect()
+    applied = {}
+    for sub in plan:
+        rows = staged.where(F.col("sub_id") == sub["sub_id"]).select(*data_cols)
+        table = table_for(sub["sub_id"], sub["customer_id"])
+        if not spark.catalog.tableExists(table):
+            rows.limit(0).write.format("parquet").saveAsTable(table)
+        if sub["sync_config"] == "truncate":
+            truncate_load(rows, table)
+        elif sub["sync_config"] == "upsert":
+            upsert(rows.where(F.col(key).isNotNull()), table, [key])
+        else:
+            insert_append(rows, table)
+        applied[sub["sub_id"]] = (sub["sync_config"], int(sub["rows"]))
+    return applied
