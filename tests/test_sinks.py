@@ -126,7 +126,9 @@ def test_text_round_trip_keeps_odd_text(spark):
     # made-up remarks covering quotes, the word NULL, unicode and empty text
     rows = [(1, "", Decimal("1.500000"), 1, "20240215"), (2, "NULL", None, None, "20240215"),
             (3, 'say "hi"', Decimal("0.000001"), 3, "20240215"), (4, None, Decimal("-2"), 4, "20240215"),
-            (5, "注册资本 變更", Decimal("123456789.123456"), 5, "20240215")]
+            (5, "注册资本 變更", Decimal("123456789.123456"), 5, "20240215"),
+            (6, "line one\nline two\r\n\tend", None, 6, "20240215"), (7, "a\u0001b\\c\\\\n", None, 7, "20240215"),
+            (8, "\\N", None, 8, "20240215"), (9, "\\", None, 9, "20240215"), (10, "\\1\\n", None, 10, "20240215")]
     df = spark.createDataFrame(rows, schema)
     files._writer(df, "text", None, ("partition_date",)).mode("overwrite").save(path)
     back = text_scan(spark, path, schema, RunContext("update", "20240215"))

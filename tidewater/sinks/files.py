@@ -2,7 +2,8 @@
 
 Partition overwrite uses Spark's dynamic mode: only partitions present in the
 batch are replaced, so an empty batch leaves the table untouched. Text output
-is delimited by U+0001 with ``\\N`` for NULL, the warehouse's text layout.
+is delimited by U+0001 with ``\\N`` for NULL; backslashes, line breaks and
+the separator inside values are escaped, so text round-trips exactly.
 """
 
 from __future__ import annotations
@@ -10,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.warehouse import TEXT_NULL, TEXT_SEPARATOR
+from ..sources.warehouse import TEXT_NULL, TEXT_SEPARATOR, escape_text
 
 
 def _as_text_lines(df: DataFrame, separator: str = TEXT_SEPARATOR, null_marker: str = TEXT_NULL,
                    keep: tuple[str, ...] = ()) -> DataFrame:
-    fields = [F.coalesce(F.col(f"`{c}`").cast("string"), F.lit(null_marker)) for c in df.columns if c not in keep]
+    fields = [F.coalesce(escape_text(F.col(f"`{c}`").cast("string")), F.lit(null_marker))
+              for c in df.columns if c not in keep]
     return df.select(F.concat_ws(separator, *fields).alias("value"), *[F.col(k) for k in keep])
 
 

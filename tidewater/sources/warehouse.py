@@ -7,7 +7,7 @@ a string and never becomes an integer by inference.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -16,6 +16,26 @@ from ..spec import RunContext
 # Separator and NULL marker of delimited warehouse text.
 TEXT_SEPARATOR = "\u0001"
 TEXT_NULL = "\\N"
+# Escapes inside text fields: backslash, line feed, carriage return and the
+# separator, each written as a backslash pair.
+TEXT_ESCAPES = (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r"), ("\u0001", "\\1"))
+
+
+def escape_text(value: Column) -> Column:
+    """Escape a text field so it holds no line break or separator."""
+    for raw, escaped in TEXT_ESCAPES:
+        value = F.replace(value, F.lit(raw), F.lit(escaped))
+    return value
+
+
+def unescape_text(value: Column) -> Column:
+    """Undo ``escape_text``. Splitting on escaped backslashes first leaves
+    chunks in which every backslash starts one of the other escapes."""
+    def chunk(c: Column) -> Column:
+        for raw, escaped in TEXT_ESCAPES[1:]:
+            c = F.replace(c, F.lit(escaped), F.lit(raw))
+        return c
+    return F.array_join(F.transform(F.split(value, r"\\\\", -1), chunk), "\\")
 
 
 def _partition_paths(base: str, ctx: RunContext | None, partition_column: str) -> list[str]:
@@ -51,8 +71,8 @@ def text_scan(spark: SparkSession, base: str, schema: StructType, ctx: RunContex
     """Read delimited warehouse text by position into ``schema``.
 
     Lines are split on the separator and ``null_marker`` becomes NULL;
-    every other field, the empty string included, is kept as written and
-    cast to its declared type.
+    every other field, the empty string included, is unescaped and cast to
+    its declared type.
     """
     paths = _partition_paths(base, ctx, partition_column) if partition_column else [base]
     reader = spark.read.option("lineSep", "\n")
@@ -66,7 +86,7 @@ def text_scan(spark: SparkSession, base: str, schema: StructType, ctx: RunContex
         if partition_column and field.name == partition_column:
             continue
         value = parts.getItem(i)
-        value = F.when(value == F.lit(null_marker), F.lit(None)).otherwise(value)
+        value = F.when(value == F.lit(null_marker), F.lit(None)).otherwise(unescape_text(value))
         cols.append(value.cast(field.dataType).alias(field.name) if field.dataType != StringType()
                     else value.alias(field.name))
     if partition_column:
