@@ -294,7 +294,7 @@ per_run AS (
     count(*) FILTER (WHERE complit_state = 1) AS success, count(*) FILTER (WHERE complit_state = 0) AS fail,
     count(*) FILTER (WHERE complit_state = 2) AS process, count(*) FILTER (WHERE complit_state = 3) AS bak,
     count(*) FILTER (WHERE complit_state = 4) AS stopped, count(*) AS n,
-    date_diff('second', min(created_at), max(updated_at)) AS span_seconds
+    CAST(trunc(date_diff('microsecond', min(created_at), max(updated_at)) / 1000000) AS BIGINT) AS span_seconds
   FROM todays GROUP BY project_id),
 per_task AS (SELECT project_id, count(*) AS total_tasks FROM sync_tasks WHERE is_active GROUP BY project_id),
 j AS (
