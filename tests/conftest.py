@@ -11,8 +11,10 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    warehouse = tempfile.mkdtemp(prefix="tidewater-test-warehouse-")
     session = (SparkSession.builder.master("local[*]")
                .appName("tidewater-tests")
+               .config("spark.sql.warehouse.dir", warehouse)
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
