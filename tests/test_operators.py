@@ -6,7 +6,6 @@ import re
 from datetime import date, datetime, timedelta
 
 import pytest
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tidewater.functions.keys import key_problem, shard_ids
