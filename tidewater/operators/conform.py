@@ -178,7 +178,7 @@ def conform_to_target(df: DataFrame, target: StructType, *, columns: list[str] =
         log.warning("schema drift: source only %s, target only %s", drift.source_only, drift.target_only)
     data_target = StructType([f for f in target.fields
                               if normalize_name(f.name) not in {normalize_name(e) for e in exempt}])
-    rejected = Observation("conform")
+    rejected = Observation()
     out = align_to_target(df, data_target, rejected=rejected)
     names = [f.name for f in target.fields]
     if sync_time_column and clock is not None:

@@ -45,7 +45,9 @@ class LoadResult:
 
 
 def _count(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    obs = Observation(name)
+    """``df`` with a row counter observed during its action; ``name`` only
+    documents the call site (Spark names each observation uniquely)."""
+    obs = Observation()
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
