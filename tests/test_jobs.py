@@ -3,7 +3,7 @@ recording and target creation."""
 
 import tempfile
 import uuid
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
@@ -133,3 +133,46 @@ def test_ingest_conforms_and_fails_on_bad_casts(spark):
         pass
     assert [r.md5_id for r in spark.read.schema(target).parquet(path).collect()] == ["k1"]
     assert sorted(r.executed_state for r in read_ledger(spark, f"{db}.runs").collect()) == ["fail", "success"]
+
+
+def test_dedup_and_reshard_empty_input_keeps_target(spark, sf_small):
+    db = _db(spark)
+    path = tempfile.mkdtemp(prefix="tidewater-test-") + "/r"
+    log = read_table(spark, sf_small, "reg_changes")
+    first = loads.dedup_and_reshard(spark, log, RunContext("all", "20240215"), path, fmt="parquet",
+                                    ledger_table=f"{db}.runs")
+    assert first.rows == log.where("partition_date <= '20240215'").select("md5_id").distinct().count()
+    empty = loads.dedup_and_reshard(spark, log.limit(0), RunContext("all", "20240216"), path, fmt="parquet",
+                                    ledger_table=f"{db}.runs")
+    assert empty.state == "success" and empty.rows == 0
+    assert spark.read.parquet(path).count() == first.rows
+
+
+def test_recorded_row_counts_match_written_rows(spark, sf_small):
+    from tidewater.plans import extract
+    from tidewater.sinks.tables import create_table_like
+    from tidewater.spec import ShardRule
+
+    db = _db(spark)
+    ctx = RunContext("update", "20240215", clock=datetime(2024, 2, 16, 2))
+    rule = ShardRule("ent", "branch", db_split=True, db_start=0, db_end=3, db_other=True,
+                     tb_split=True, tb_start=0, tb_end=7, tb_other=True)
+    path = tempfile.mkdtemp(prefix="tidewater-test-") + "/i"
+    batch = loads.sharded_batch(extract.branch_store(spark, sf_small), rule, ctx)
+    ingested = loads.ingest_database(spark, batch, ctx, path, ledger_table=f"{db}.runs")
+    assert ingested.rows == spark.read.parquet(path).count() > 0
+    docs = tempfile.mkdtemp(prefix="tidewater-test-") + "/d"
+    indexed = loads.ingest_index(spark, read_table(spark, sf_small, "case_index"), ctx, docs)
+    assert indexed.rows == spark.read.parquet(docs).count()
+    table = f"{db}.branch"
+    create_table_like(spark, table, extract.logical_branch(spark, sf_small), fmt="parquet")
+    full = RunContext("all", "20240331")
+    copied = loads.replicate(spark, loads.sharded_batch(extract.branch_store(spark, sf_small), rule, full), full,
+                             table, "update_time", ledger_table=f"{db}.runs")
+    assert copied.rows == spark.table(table).count() > 0
+    counts = loads.backfill(spark, extract.logical_branch(spark, sf_small), "update_time", date(2024, 2, 1),
+                            date(2024, 2, 8), tempfile.mkdtemp(prefix="tidewater-test-") + "/b")
+    assert sum(counts.values()) == extract.logical_branch(spark, sf_small).where(
+        "update_time >= '2024-02-01' AND update_time < '2024-02-08'").count()
+    recorded = {r.execute_way: r.numrows for r in read_ledger(spark, f"{db}.runs").collect()}
+    assert recorded == {"update": ingested.rows, "all": copied.rows}

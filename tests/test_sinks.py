@@ -173,3 +173,16 @@ def test_bucketed_upsert_rewrites_only_touched_buckets(spark):
     touched = {r[0] for r in batch.select(tables.key_bucket(["k"], 8)).collect()}
     kept = {f for f in files_before if not any(f"b={t}/" in f for t in touched)}
     assert kept and kept <= files_after
+
+
+def test_empty_full_loads_leave_the_target(spark):
+    path = _folder() + "/full"
+    rows = spark.createDataFrame([("0a", 1, None, "20240101")], SCHEMA)
+    files.overwrite_table(rows, path, fmt="parquet")
+    assert files.overwrite_table(rows.limit(0), path, fmt="parquet") is False
+    assert spark.read.schema(SCHEMA).parquet(path).count() == 1
+    sharded = _folder() + "/sharded"
+    keyed = hex_shard(rows.withColumnRenamed("k", "md5_id"), "md5_id")
+    files.write_sharded(keyed, sharded, "all", fmt="parquet")
+    files.write_sharded(keyed.limit(0), sharded, "all", fmt="parquet")
+    assert spark.read.parquet(sharded).count() == 1

@@ -195,14 +195,19 @@ def dedup_and_reshard(spark: SparkSession, change_log: DataFrame, ctx: RunContex
     """Latest row per key over the run's partitions, spread over 16 x 16 hex
     shards under ``partition_date/db_id/table_id``. A full run overwrites
     the target, other modes append. Skipped when the ledger already holds a
-    success for the task, mode and date."""
+    success for the task, mode and date; an empty input succeeds with 0 rows
+    and leaves the target untouched."""
     if already_loaded(spark, ledger_table, task_id, ctx):
         return LoadResult("success", 0, skipped=True)
     started = datetime.now()
     latest = latest_per_key(partition_window(change_log, ctx), key, order)
     sharded = hex_shard(add_partition_date(latest, "partition_date", ctx.partition_date), key)
-    counted, obs = _count(sharded, "reshard")
-    files.write_sharded(counted, target_path, ctx.mode, fmt=fmt, key=key)
+    if partition_window(change_log, ctx).isEmpty():
+        result = LoadResult("success", 0)
+        record(spark, ledger_table, task_id, ctx, result, started)
+        return result
+    obs = Observation()
+    files.write_sharded(sharded, target_path, ctx.mode, fmt=fmt, key=key, skip_empty=False, rows=obs)
     result = LoadResult("success", _observed(obs))
     record(spark, ledger_table, task_id, ctx, result, started)
     return result

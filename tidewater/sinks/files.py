@@ -8,7 +8,7 @@ the separator inside values are escaped, so text round-trips exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ..sources.warehouse import TEXT_NULL, TEXT_SEPARATOR, escape_text
@@ -47,11 +47,15 @@ def overwrite_partition(df: DataFrame, path: str, partition_column: str = "parti
 
 
 def overwrite_table(df: DataFrame, path: str, partition_column: str | None = "partition_date",
-                    fmt: str = "orc", compression: str | None = None) -> None:
-    """Replace the whole table, history included."""
+                    fmt: str = "orc", compression: str | None = None, skip_empty: bool = True) -> bool:
+    """Replace the whole table, history included. An empty batch leaves the
+    table untouched unless ``skip_empty`` is off. Returns whether it wrote."""
+    if skip_empty and df.isEmpty():
+        return False
     parts = (partition_column,) if partition_column else ()
     (_writer(df, fmt, compression, parts)
      .mode("overwrite").option("partitionOverwriteMode", "static").save(path))
+    return True
 
 
 def append_partition(df: DataFrame, path: str, partition_column: str = "partition_date",
@@ -61,16 +65,26 @@ def append_partition(df: DataFrame, path: str, partition_column: str = "partitio
 
 
 def write_sharded(df: DataFrame, path: str, mode: str, partition_column: str = "partition_date",
-                  fmt: str = "orc", key: str = "md5_id") -> None:
+                  fmt: str = "orc", key: str = "md5_id", skip_empty: bool = True,
+                  rows: Observation | None = None) -> None:
     """Write under ``partition/db_id/table_id``: a full run (``all``)
-    overwrites the target, other modes append.
+    overwrites the target, other modes append. An empty full run leaves the
+    target untouched; callers that checked emptiness already (for instance
+    on a frame carrying an observation, which binds to the first action)
+    pass ``skip_empty=False``. ``rows`` counts the rows written; it is
+    attached after the range exchange, whose sampling pass would otherwise
+    be counted too.
 
     Rows are range-partitioned on the partition, the shard ids and the key.
     Each task then covers a contiguous run of shards and writes into few
     directories, while a shard larger than a task's share is split across
     tasks by key, so no shard is written by a single oversized task.
     """
+    if skip_empty and mode == "all" and df.isEmpty():
+        return
     out = df.repartitionByRange(F.col(partition_column), F.col("db_id"), F.col("table_id"), F.col(key))
+    if rows is not None:
+        out = out.observe(rows, F.count(F.lit(1)).alias("rows"))
     writer = out.write.format(fmt).partitionBy(partition_column, "db_id", "table_id")
     if mode == "all":
         writer.mode("overwrite").option("partitionOverwriteMode", "static").save(path)
