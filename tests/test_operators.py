@@ -261,3 +261,15 @@ def test_export_progress_rounds_half_up(spark):
     batches = spark.createDataFrame([(10, 8), (20, 3), (30, 0)], "batch_id long, row_num long")
     got = {r.batch_id: (r.exec_rows, r.progress) for r in export_progress(deliveries, batches).collect()}
     assert got == {10: (1, 12.5), 20: (1, 33.33), 30: (5, None)}
+
+
+def test_recent_deliveries_page(spark):
+    from tidewater.plans.exports import recent_deliveries
+
+    base = datetime(2024, 3, 1)
+    rows = [(i, i % 3, i % 2, i, "sync_ready", base + timedelta(seconds=i // 2)) for i in range(1, 40)]
+    df = spark.createDataFrame(rows, "exec_id long, batch_id long, customer_id long, file_id long, status string, "
+                                     "create_time timestamp_ntz")
+    got = [r.exec_id for r in recent_deliveries(df, 2, 5, customer_id=1).orderBy("position").collect()]
+    ordered = sorted((r for r in rows if r[2] == 1), key=lambda r: (r[5], r[0]), reverse=True)
+    assert got == [r[0] for r in ordered[5:10]]

@@ -186,3 +186,18 @@ def test_empty_full_loads_leave_the_target(spark):
     files.write_sharded(keyed, sharded, "all", fmt="parquet")
     files.write_sharded(keyed.limit(0), sharded, "all", fmt="parquet")
     assert spark.read.parquet(sharded).count() == 1
+
+
+def test_file_manifest_counts_files_rows_and_shards(spark):
+    from tidewater.plans.exports import file_manifest
+
+    path = _folder() + "/m"
+    keys = ["00", "01", "10", "ff", "ff", "zz"]
+    rows = spark.createDataFrame([(k, i, None, "20240215" if i < 4 else "20240216") for i, k in enumerate(keys)],
+                                 SCHEMA).withColumnRenamed("k", "md5_id")
+    files.write_sharded(hex_shard(rows, "md5_id"), path, "all", fmt="parquet")
+    schema = StructType(list(rows.schema.fields) + [StructField("db_id", IntegerType()),
+                                                    StructField("table_id", IntegerType())])
+    table = spark.read.schema(schema).parquet(path)
+    got = {r.partition_date: (r.files, r.rows, r.shards) for r in file_manifest(table).collect()}
+    assert got == {"20240215": (4, 4, 4), "20240216": (2, 2, 2)}

@@ -38,3 +38,18 @@ def shard_counts(df: DataFrame, key: str | None = None, db_shards: int = 16, tab
                                                   F.lit(None).cast("int").alias("table_id")))
     joined = grid.join(counts, grid.db_id.eqNullSafe(counts.db_id) & grid.table_id.eqNullSafe(counts.table_id), "left")
     return joined.select(grid.db_id, grid.table_id, F.coalesce(counts.rows, F.lit(0)).alias("rows"))
+
+
+def shard_skew(df: DataFrame, key: str | None = None, db_shards: int = 16, table_shards: int = 16) -> DataFrame:
+    """Per shard: rows, distinct keys and the rows of its largest key.
+
+    Rows are counted per (shard, key) first, a partial-then-final aggregate
+    in which even a key holding a large share of all rows is reduced on the
+    map side; the per-shard figures are a second small aggregate.
+    """
+    key = pick_shard_key(df.columns, key)
+    sharded = hex_shard(df.select(key), key, db_shards, table_shards)
+    per_key = sharded.groupBy("db_id", "table_id", key).agg(F.count(F.lit(1)).alias("_rows"))
+    return per_key.groupBy("db_id", "table_id").agg(
+        F.sum("_rows").cast("bigint").alias("rows"), F.count(F.col(key)).alias("distinct_keys"),
+        F.max("_rows").cast("bigint").alias("largest_key_rows"))

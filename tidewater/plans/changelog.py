@@ -264,3 +264,20 @@ def quarantine_keys(rows: DataFrame, side_path: str, key: str = "md5_id", fmt: s
     valid, bad = split_keys(rows, key)
     bad.write.mode("append").format(fmt).save(side_path)
     return valid
+
+
+def run_shard_skew_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Skew of the whole change log over the 16 x 16 hex shards."""
+    from ..operators.shard import shard_skew
+
+    return shard_skew(change_log(spark, tables), "md5_id")
+
+
+SHARD_SKEW_REPORT_SQL = f"""
+WITH s AS (SELECT {HEX_DIGIT_SQL.format(key='md5_id', n=2)} AS db_id,
+                  {HEX_DIGIT_SQL.format(key='md5_id', n=1)} AS table_id, md5_id FROM reg_changes),
+k AS (SELECT db_id, table_id, md5_id, count(*) AS n FROM s GROUP BY ALL)
+SELECT db_id, table_id, CAST(sum(n) AS BIGINT) AS rows, count(md5_id) AS distinct_keys,
+       CAST(max(n) AS BIGINT) AS largest_key_rows
+FROM k GROUP BY db_id, table_id
+"""

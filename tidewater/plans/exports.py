@@ -84,3 +84,34 @@ SELECT db, tb, partition_date, count(*) AS batches, CAST(sum(hdfs_file_num) AS B
        CAST(sum(row_num) AS BIGINT) AS rows, CAST(max(CAST(db_shard_num AS BIGINT) * tb_shard_num) AS BIGINT) AS shards
 FROM export_batches WHERE is_valid GROUP BY db, tb, partition_date
 """
+
+
+def file_manifest(table: DataFrame, partition_column: str = "partition_date",
+                  shard_columns: tuple[str, ...] = ("db_id", "table_id")) -> DataFrame:
+    """Per partition of a written file table: data files, rows and distinct
+    shards, from each row's ``_metadata.file_path``. This is what an export
+    batch records about the files it ships. One partial-then-final
+    aggregate; the file names never reach the driver."""
+    shards = [F.col(c) for c in shard_columns if c in table.columns]
+    rows = table.select(F.col(partition_column), F.col("_metadata.file_path").alias("_file"), *shards)
+    aggs = [F.countDistinct("_file").cast("bigint").alias("files"), F.count(F.lit(1)).alias("rows")]
+    if shards:
+        aggs.append(F.countDistinct(F.struct(*shards)).cast("bigint").alias("shards"))
+    return rows.groupBy(partition_column).agg(*aggs)
+
+
+def recent_deliveries(deliveries: DataFrame, page: int = 1, per_page: int = 25, customer_id: int | None = None,
+                      batch_id: int | None = None) -> DataFrame:
+    """Newest deliveries first (``create_time``, then ``exec_id``,
+    descending), one page, optionally for one subscriber or batch. Only the
+    first ``page * per_page`` rows are kept by a top-k sort."""
+    if customer_id is not None:
+        deliveries = deliveries.where(F.col("customer_id") == customer_id)
+    if batch_id is not None:
+        deliveries = deliveries.where(F.col("batch_id") == batch_id)
+    upto = page * per_page
+    order = [F.col("create_time").desc_nulls_last(), F.col("exec_id").desc()]
+    top = deliveries.orderBy(*order).limit(upto)
+    numbered = top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return numbered.where(F.col("position") > upto - per_page).select(
+        "position", "exec_id", "batch_id", "customer_id", "file_id", "status", "create_time")

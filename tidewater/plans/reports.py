@@ -645,3 +645,31 @@ def recent_runs_for(runs: DataFrame, page: int = 1, per_page: int = 25, task_id:
     if partition_date is not None:
         runs = runs.where(F.col("partition_date") == partition_date)
     return recent_runs(runs, page, per_page)
+
+
+def ledger_gaps(runs: DataFrame) -> DataFrame:
+    """Per task and mode, the load dates between its first and last run's
+    partition with no run at all. Each (task, mode) expands only its own
+    range of days, then an anti-join removes the days that have runs."""
+    day = F.to_date(F.try_to_timestamp(F.col("partition_date"), F.lit("yyyyMMdd")))
+    dated = runs.select("task_id", "execute_way", day.alias("_day")).where(F.col("_day").isNotNull())
+    spans = dated.groupBy("task_id", "execute_way").agg(F.min("_day").alias("_first"), F.max("_day").alias("_last"))
+    expected = spans.select("task_id", "execute_way", F.explode(F.sequence("_first", "_last")).alias("_day"))
+    present = dated.distinct()
+    missing = expected.join(present, ["task_id", "execute_way", "_day"], "left_anti")
+    return missing.select("task_id", "execute_way", F.date_format("_day", "yyyyMMdd").alias("partition_date"))
+
+
+def run_ledger_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    return ledger_gaps(read_table(spark, tables, "sync_runs"))
+
+
+LEDGER_GAPS_SQL = """
+WITH d AS (SELECT task_id, execute_way, TRY_CAST(try_strptime(partition_date, '%Y%m%d') AS DATE) AS day
+           FROM sync_runs),
+d2 AS (SELECT * FROM d WHERE day IS NOT NULL),
+s AS (SELECT task_id, execute_way, min(day) AS f, max(day) AS l FROM d2 GROUP BY ALL),
+e AS (SELECT task_id, execute_way, CAST(unnest(generate_series(f, l, INTERVAL 1 DAY)) AS DATE) AS day FROM s)
+SELECT task_id, execute_way, strftime(day, '%Y%m%d') AS partition_date FROM e
+WHERE NOT EXISTS (SELECT 1 FROM d2 WHERE d2.task_id = e.task_id AND d2.execute_way = e.execute_way AND d2.day = e.day)
+"""
