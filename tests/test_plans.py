@@ -1,13 +1,19 @@
 """Physical plans: windows reach the scan, top-1 per key is cut before the
 shuffle, and no row-at-a-time Python runs in the read-side jobs."""
 
+import contextlib
+import io
+
 import pytest
 
 from tidewater.plans import changelog, exports, extract, metadata, reports
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="extended")
+    return out.getvalue()
 
 
 def test_window_is_pushed_to_the_scan(spark, sf_small):
