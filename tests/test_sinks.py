@@ -130,7 +130,7 @@ def test_text_round_trip_keeps_odd_text(spark):
             (6, "line one\nline two\r\n\tend", None, 6, "20240215"), (7, "a\u0001b\\c\\\\n", None, 7, "20240215"),
             (8, "\\N", None, 8, "20240215"), (9, "\\", None, 9, "20240215"), (10, "\\1\\n", None, 10, "20240215")]
     df = spark.createDataFrame(rows, schema)
-    files._writer(df, "text", None, ("partition_date",)).mode("overwrite").save(path)
+    files.overwrite_table(df, path, "partition_date", fmt="text")
     back = text_scan(spark, path, schema, RunContext("update", "20240215"))
     assert _bag(back) == _bag(df)
 
