@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, StringType, StructField, StructType, TimestampNTZType
 
@@ -281,3 +281,45 @@ SELECT db_id, table_id, CAST(sum(n) AS BIGINT) AS rows, count(md5_id) AS distinc
        CAST(max(n) AS BIGINT) AS largest_key_rows
 FROM k GROUP BY db_id, table_id
 """
+
+
+def late_version_report(rows: DataFrame, key: str = "md5_id", version: str = "local_row_update_time",
+                        partition_column: str = "partition_date") -> DataFrame:
+    """Per load partition: rows, rows whose version is older than a version
+    of the same key loaded in an earlier partition (a daily whole-row
+    publish would apply them out of order), and the keys affected.
+
+    Versions are first reduced to their maximum per (key, partition), a
+    partial-then-final aggregate, so the running maximum per key walks at
+    most one row per partition even for a key holding many rows. Rows meet
+    that maximum through a join on (key, partition), which spreads a hot
+    key over its partitions. NULL keys form one key; NULL versions are
+    never late.
+    """
+    per_part = rows.groupBy(key, partition_column).agg(F.max(version).alias("_max"))
+    earlier = Window.partitionBy(key).orderBy(partition_column).rowsBetween(Window.unboundedPreceding, -1)
+    prior = per_part.select(F.col(key).alias("_pk"), F.col(partition_column).alias("_pp"),
+                            F.max("_max").over(earlier).alias("_prior"))
+    slim = rows.select(F.col(key).alias("_key"), F.col(partition_column).alias("_p"), F.col(version).alias("_v"))
+    cond = F.col("_key").eqNullSafe(F.col("_pk")) & (F.col("_p") == F.col("_pp"))
+    joined = slim.join(prior, cond, "left")
+    late = F.col("_v") < F.col("_prior")
+    return joined.groupBy(F.col("_p").alias(partition_column)).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late_rows"),
+        F.count_distinct(F.when(late, F.coalesce(F.col("_key"), F.lit("\u0000null")))).alias("keys_affected"))
+
+
+def run_late_version_report(spark: SparkSession, tables: str) -> DataFrame:
+    return late_version_report(change_log(spark, tables))
+
+
+LATE_VERSION_REPORT_SQL = """
+WITH m AS (SELECT md5_id, partition_date, max(local_row_update_time) AS mx FROM reg_changes GROUP BY ALL),
+p AS (SELECT md5_id, partition_date, max(mx) OVER (PARTITION BY md5_id ORDER BY partition_date
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior FROM m),
+j AS (SELECT r.md5_id, r.partition_date, r.local_row_update_time < p.prior AS late
+      FROM reg_changes r LEFT JOIN p ON r.md5_id IS NOT DISTINCT FROM p.md5_id AND r.partition_date = p.partition_date)
+SELECT partition_date, count(*) AS rows, count(*) FILTER (WHERE late) AS late_rows,
+       count(DISTINCT CASE WHEN late THEN coalesce(md5_id, chr(0) || 'null') END) AS keys_affected
+FROM j GROUP BY partition_date
+"""
