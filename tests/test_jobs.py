@@ -176,3 +176,13 @@ def test_recorded_row_counts_match_written_rows(spark, sf_small):
         "update_time >= '2024-02-01' AND update_time < '2024-02-08'").count()
     recorded = {r.execute_way: r.numrows for r in read_ledger(spark, f"{db}.runs").collect()}
     assert recorded == {"update": ingested.rows, "all": copied.rows}
+
+
+def test_ledger_rows_carry_the_data_window(spark):
+    db = _db(spark)
+    path = tempfile.mkdtemp(prefix="tidewater-test-") + "/w"
+    batch = spark.createDataFrame([("k", datetime(2024, 2, 15, 3))], "md5_id string, update_time timestamp_ntz")
+    loads.ingest_database(spark, batch, RunContext("update", "20240215"), path, ledger_table=f"{db}.runs")
+    row = read_ledger(spark, f"{db}.runs").first()
+    assert (row.window_start, row.window_end) == (datetime(2024, 2, 15), datetime(2024, 2, 16))
+    assert row.numrows == 1 and row.executed_state == "success" and row.complit_state == 1

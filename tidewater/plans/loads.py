@@ -22,7 +22,7 @@ from ..operators.conform import add_partition_date, add_sync_time, conform_to_ta
 from ..operators.dedup import CHANGE_LOG_ORDER, latest_per_key
 from ..operators.documents import nested_to_json, stringify_id
 from ..operators.shard import hex_shard
-from ..operators.windows import partition_window, run_window_predicate
+from ..operators.windows import partition_window, run_bounds, run_window_predicate
 from ..sinks import files
 from ..sinks.ledger import append_runs, read_ledger, run_row, run_rows, run_tuple
 from ..sinks.tables import reject_null_keys, replace_window, stage, upsert
@@ -57,9 +57,15 @@ def _observed(obs: Observation) -> int:
 
 def record(spark: SparkSession, ledger_table: str | None, task_id: int, ctx: RunContext, result: LoadResult,
            started_at: datetime, window: tuple | None = None) -> None:
-    """Append the run's ledger row when a ledger table is given."""
+    """Append the run's ledger row when a ledger table is given. The data
+    window defaults to the run's bounds."""
     if ledger_table is None:
         return
+    if window is None:
+        try:
+            window = run_bounds(ctx)
+        except ValueError:
+            window = None
     row = run_row(spark, run_id=next(_run_ids), task_id=task_id, partition_date=ctx.partition_date,
                   execute_way=ctx.mode, state=result.state, numrows=result.rows, started_at=started_at,
                   finished_at=datetime.now(), window_start=window[0] if window else None,
