@@ -66,3 +66,48 @@ def test_run_context_rules():
     ctx = RunContext.daily_for(datetime(2024, 2, 16, 2))
     assert ctx.partition_date == "20240215" and ctx.day_start == datetime(2024, 2, 15)
     assert ctx.day_end == datetime(2024, 2, 16) and ctx.run_clock == datetime(2024, 2, 16, 2)
+
+
+class _Writer:
+    def __init__(self, log):
+        self.log, self.opts = log, {}
+
+    def format(self, name):
+        self.opts["format"] = name
+        return self
+
+    def option(self, key, value):
+        self.opts[key] = value
+        return self
+
+    def mode(self, mode):
+        self.opts["mode"] = mode
+        return self
+
+    def save(self):
+        self.log.append(self.opts)
+
+
+class _Out:
+    def __init__(self, log):
+        self.log = log
+
+    def coalesce(self, n):
+        self.log.append({"coalesce": n})
+        return self
+
+    @property
+    def write(self):
+        return _Writer(self.log)
+
+
+def test_jdbc_sinks_keep_definition_and_batch():
+    from tidewater.sinks.jdbc import append_jdbc, truncate_load_jdbc
+
+    log = []
+    truncate_load_jdbc(_Out(log), "jdbc:mysql://h/db", "t", properties={"user": "w"}, batch_rows=500,
+                       max_connections=4)
+    append_jdbc(_Out(log), "jdbc:mysql://h/db", "stage_t")
+    assert log[0] == {"coalesce": 4}
+    assert log[1]["truncate"] == "true" and log[1]["mode"] == "overwrite" and log[1]["batchsize"] == "500"
+    assert log[2]["mode"] == "append" and log[2]["dbtable"] == "stage_t" and "truncate" not in log[2]

@@ -159,10 +159,10 @@ def backfill(spark: SparkSession, source: DataFrame, update_column: str, first:
         counts[r["p"]] = int(r["count"])
     if ledger_table is not None:
         finished = datetime.now()
-        rows = [run_tuple(run_id=next(_run_ids), task_id=task_id, partition_date=p, execute_way="update",
-                          state="success", numrows=n, started_at=started, finished_at=finished)
-                for p, n in counts.items()]
-        append_runs(run_rows(spark, rows), ledger_table)
+        entries = [run_tuple(run_id=next(_run_ids), task_id=task_id, partition_date=p, execute_way="update",
+                             state="success", numrows=n, started_at=started, finished_at=finished)
+                   for p, n in counts.items()]
+        append_runs(run_rows(spark, entries), ledger_table)
     return counts
 
 
