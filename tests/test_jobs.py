@@ -186,3 +186,41 @@ def test_ledger_rows_carry_the_data_window(spark):
     row = read_ledger(spark, f"{db}.runs").first()
     assert (row.window_start, row.window_end) == (datetime(2024, 2, 15), datetime(2024, 2, 16))
     assert row.numrows == 1 and row.executed_state == "success" and row.complit_state == 1
+
+
+def test_replicate_aligns_to_target_and_rejects_bad_casts(spark):
+    db = _db(spark)
+    table = f"{db}.t"
+    spark.createDataFrame([], "id bigint, name string, amount decimal(10,2), update_time timestamp_ntz, extra string") \
+        .write.saveAsTable(table)
+    ctx = RunContext("all", "20240215")
+    batch = spark.createDataFrame([("7", "a", "1.50", datetime(2024, 2, 1), "junk")],
+                                  "ID string, name string, amount string, update_time timestamp_ntz, other string")
+    for _ in range(2):
+        loads.replicate(spark, batch, ctx, table, "update_time", ledger_table=f"{db}.runs")
+    rows = spark.table(table).collect()
+    assert len(rows) == 1 and rows[0].id == 7 and str(rows[0].amount) == "1.50" and rows[0].extra is None
+    bad = spark.createDataFrame([("x", "b", "1.5", datetime(2024, 2, 2), "j")], batch.schema)
+    try:
+        loads.replicate(spark, bad, ctx, table, "update_time")
+        raise AssertionError("a failed cast must fail the run")
+    except ValueError:
+        pass
+    assert spark.table(table).count() == 1
+
+
+def test_bulk_load_pre_delete(spark):
+    from tidewater.operators.windows import run_window_predicate
+    from tidewater.sinks.bulk import bulk_load
+
+    db = _db(spark)
+    table = f"{db}.t"
+    old = [(1, datetime(2024, 2, 15, 1)), (2, datetime(2024, 2, 14, 1)), (3, None)]
+    spark.createDataFrame(old, "id long, u timestamp_ntz").write.saveAsTable(table)
+    batch = spark.createDataFrame([(9, datetime(2024, 2, 15, 2))], "id long, u timestamp_ntz")
+    window = run_window_predicate("u", RunContext("update", "20240215"))
+    result = bulk_load(batch, table, delete_window=window, max_rows=1)
+    assert result.rows == 1 and result.batches == 1
+    assert sorted(r.id for r in spark.table(table).collect()) == [2, 3, 9]
+    bulk_load(batch, table, truncate=True)
+    assert [r.id for r in spark.table(table).collect()] == [9]

@@ -245,9 +245,21 @@ def publish_state(change_log: DataFrame, first: str, last: str, key: str = "md5_
 def replicate(spark: SparkSession, batch: DataFrame, ctx: RunContext, table: str, update_column: str, *,
               task_id: int = 0, ledger_table: str | None = None) -> LoadResult:
     """Copy a windowed batch into a plain table, first deleting the target
-    rows inside the same window, so a rerun leaves the same rows."""
+    rows inside the same window, so a rerun leaves the same rows.
+
+    The batch is aligned to the target table's columns (target order, NULL
+    for target-only columns, source-only ones dropped, values cast); a
+    value that fails its cast fails the run and leaves the target as it was.
+    """
     started = datetime.now()
-    counted, obs = _count(batch, "replicate")
+    conformed = conform_to_target(batch, spark.table(table).schema)
+    staged = stage(conformed.df, "replicate-batch")
+    rejected = conformed.rejected_count()
+    if rejected:
+        result = LoadResult("fail", 0, rejected=rejected)
+        record(spark, ledger_table, task_id, ctx, result, started)
+        raise ValueError(f"{rejected} values failed their cast to {table}; the target was not changed")
+    counted, obs = _count(staged, "replicate")
     replace_window(counted, table, run_window_predicate(update_column, ctx))
     result = LoadResult("success", _observed(obs))
     record(spark, ledger_table, task_id, ctx, result, started)

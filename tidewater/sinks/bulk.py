@@ -13,12 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ..session import new_scratch_dir
-from .tables import insert_append
+from .tables import insert_append, replace_window
 
 # Microsecond timestamps, so payloads round-trip the stored values exactly.
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -75,11 +75,18 @@ class BulkLoadResult:
 
 
 def bulk_load(df: DataFrame, table: str, *, max_rows: int = BATCH_MAX_ROWS, max_bytes: int = BATCH_MAX_BYTES,
-              pre_statements: list[str] = ()) -> BulkLoadResult:
-    """Run the pre-statements, then load ``df`` into ``table`` batch by
-    batch. A row whose payload does not parse back into the target's types
-    counts as failed, and any failed row fails the run (raises)."""
+              pre_statements: list[str] = (), truncate: bool = False,
+              delete_window: Column | None = None) -> BulkLoadResult:
+    """Pre-delete (``truncate`` the table, or delete the rows matching
+    ``delete_window``), run the pre-statements, then load ``df`` into
+    ``table`` batch by batch. A row whose payload does not parse back into
+    the target's types counts as failed, and any failed row fails the run
+    (raises)."""
     spark = df.sparkSession
+    if truncate:
+        spark.sql(f"TRUNCATE TABLE {table}")
+    elif delete_window is not None:
+        replace_window(spark.table(table).limit(0), table, delete_window)
     for statement in pre_statements:
         spark.sql(statement)
     target_schema = spark.table(table).schema
