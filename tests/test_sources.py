@@ -111,3 +111,12 @@ def test_jdbc_sinks_keep_definition_and_batch():
     assert log[0] == {"coalesce": 4}
     assert log[1]["truncate"] == "true" and log[1]["mode"] == "overwrite" and log[1]["batchsize"] == "500"
     assert log[2]["mode"] == "append" and log[2]["dbtable"] == "stage_t" and "truncate" not in log[2]
+
+
+def test_scratch_folders_live_under_the_checkpoint_folder(spark):
+    from tidewater.session import RECOMMENDED_CONF, checkpoint_root, new_scratch_dir
+
+    root = checkpoint_root(spark)
+    a, b = new_scratch_dir(spark, "x"), new_scratch_dir(spark, "x")
+    assert a.startswith(root + "/x-") and b.startswith(root + "/x-") and a != b
+    assert RECOMMENDED_CONF["spark.sql.adaptive.enabled"] == "true"
