@@ -1,9 +1,7 @@
 """Every job that states its result in SQL matches that SQL, on the sample
 tables and on the small tables with NULLs, repeated rows and repeated keys.
-
-On the small odd tables some versions tie without being identical rows, so
-the row a top-1 job keeps for such a key is not determined; there the test
-compares the number of rows and the set of keys instead."""
+Top-1 jobs rank tied versions by their remaining columns, so they match
+exactly even where tied versions are not identical rows."""
 
 import pytest
 
@@ -12,8 +10,6 @@ from tidewater.plans import changelog, exports, extract, metadata, reports
 from .sqlcheck import assert_same, connect
 
 MODULES = [changelog, exports, extract, metadata, reports]
-TOP_ONE_KEYS = {"latest_per_key": ["md5_id"], "current_shards": ["md5_id"],
-                "current_runs": ["task_id", "partition_date", "execute_way"]}
 
 
 def _pairs():
@@ -23,19 +19,11 @@ def _pairs():
                 continue
             job = getattr(module, "run_" + name[:-4].lower(), None)
             if job is not None:
-                yield pytest.param(name[:-4].lower(), job, getattr(module, name), id=name[:-4].lower())
+                yield pytest.param(job, getattr(module, name), id=name[:-4].lower())
 
 
-@pytest.mark.parametrize("name,job,sql", list(_pairs()))
+@pytest.mark.parametrize("job,sql", list(_pairs()))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_job_matches_sql(spark, name, job, sql, folder, sf_small, odd_dir):
+def test_job_matches_sql(spark, job, sql, folder, sf_small, odd_dir):
     path = sf_small if folder == "sf0.01" else odd_dir
-    con = connect(path)
-    df = job(spark, path)
-    if folder == "odd" and name in TOP_ONE_KEYS:
-        keys = TOP_ONE_KEYS[name]
-        got = sorted(str(tuple(r)) for r in df.select(*keys).collect())
-        want = sorted(str(tuple(r)) for r in con.sql(f"SELECT {', '.join(keys)} FROM ({sql})").fetchall())
-        assert got == want
-        return
-    assert_same(df, sql, con)
+    assert_same(job(spark, path), sql, connect(path))

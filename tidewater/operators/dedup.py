@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 # Version order of a change-log row: newest update time first (NULL lowest),
 # then the highest change sequence, then the latest load stamp.
@@ -27,16 +28,29 @@ def _order_cols(order) -> list[Column]:
     return cols
 
 
+def _tiebreak(df: DataFrame, keys: list[str], order) -> list[Column]:
+    """Every column not already a key or in ``order``, descending with NULLs
+    last (map columns, which have no order, by a hash). Later sort keys are
+    only compared when the earlier ones tie, so this costs little."""
+    used = set(keys) | {item[0] for item in order if not isinstance(item, Column)}
+    rest = [f for f in df.schema.fields if f.name not in used]
+    cols = [F.col(f"`{f.name}`").desc_nulls_last() for f in rest if not isinstance(f.dataType, MapType)]
+    maps = [F.col(f"`{f.name}`") for f in rest if isinstance(f.dataType, MapType)]
+    if maps:
+        cols.append(F.xxhash64(*maps).desc())
+    return cols
+
+
 def latest_per_key(df: DataFrame, keys: list[str] | str = "md5_id", order=CHANGE_LOG_ORDER,
                    deterministic: bool = True) -> DataFrame:
     """One row per key: the first in ``order`` (``(column, "desc"|"asc")``
-    pairs or Columns). NULL keys form one group. Rows still tied after
-    ``order`` are decided by a hash of the whole row when ``deterministic``,
+    pairs or Columns). NULL keys form one group. With ``deterministic``,
+    rows still tied after ``order`` are ranked by their remaining columns,
     so the result never depends on input order, even when tied versions are
     not identical rows."""
     keys = [keys] if isinstance(keys, str) else list(keys)
     cols = _order_cols(order)
     if deterministic:
-        cols.append(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).desc())
+        cols += _tiebreak(df, keys, order)
     window = Window.partitionBy(*keys).orderBy(*cols)
     return df.withColumn("_rank", F.row_number().over(window)).where(F.col("_rank") == 1).drop("_rank")

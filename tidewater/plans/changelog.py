@@ -119,15 +119,22 @@ SELECT * FROM reg_changes WHERE partition_date > '20240210' AND partition_date <
 """
 
 
+# Rows still tied after the version order are ranked by their other columns.
+CHANGE_LOG_TIEBREAK_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in (
+    "id", "firm_eid", "firm_name", "br_name", "oper_name", "province", "ope_status", "est_date", "reg_cap",
+    "penal_amt", "alt_before", "source", "is_history", "is_delete", "create_time", "partition_date"))
+CHANGE_LOG_ORDER_SQL = ("local_row_update_time DESC NULLS LAST, change_id DESC NULLS LAST, "
+                        "cdc_sync_date DESC NULLS LAST, " + CHANGE_LOG_TIEBREAK_SQL)
+
+
 def run_latest_per_key(spark: SparkSession, tables: str, first: str = "20240201", last: str = "20240229") -> DataFrame:
     rows = change_log(spark, tables).where((F.col("partition_date") >= first) & (F.col("partition_date") <= last))
     return latest_per_key(rows, "md5_id")
 
 
-LATEST_PER_KEY_SQL = """
+LATEST_PER_KEY_SQL = f"""
 SELECT * EXCLUDE (_rank) FROM (
-  SELECT *, row_number() OVER (PARTITION BY md5_id
-           ORDER BY local_row_update_time DESC NULLS LAST, change_id DESC, cdc_sync_date DESC) AS _rank
+  SELECT *, row_number() OVER (PARTITION BY md5_id ORDER BY {CHANGE_LOG_ORDER_SQL}) AS _rank
   FROM reg_changes WHERE partition_date BETWEEN '20240201' AND '20240229')
 WHERE _rank = 1
 """
@@ -251,8 +258,7 @@ def run_current_shards(spark: SparkSession, tables: str, partition_date: str = "
 CURRENT_SHARDS_SQL = f"""
 SELECT * EXCLUDE (_rank) REPLACE ('20240215' AS partition_date),
        {HEX_DIGIT_SQL.format(key='md5_id', n=2)} AS db_id, {HEX_DIGIT_SQL.format(key='md5_id', n=1)} AS table_id
-FROM (SELECT *, row_number() OVER (PARTITION BY md5_id
-             ORDER BY local_row_update_time DESC NULLS LAST, change_id DESC, cdc_sync_date DESC) AS _rank
+FROM (SELECT *, row_number() OVER (PARTITION BY md5_id ORDER BY {CHANGE_LOG_ORDER_SQL}) AS _rank
       FROM reg_changes WHERE partition_date <= '20240215')
 WHERE _rank = 1
 """
