@@ -201,3 +201,22 @@ def test_file_manifest_counts_files_rows_and_shards(spark):
     table = spark.read.schema(schema).parquet(path)
     got = {r.partition_date: (r.files, r.rows, r.shards) for r in file_manifest(table).collect()}
     assert got == {"20240215": (4, 4, 4), "20240216": (2, 2, 2)}
+
+
+def test_replace_window_rewrites_only_touched_partitions(spark):
+    table = f"{_db(spark)}.t"
+    rows = [("a", 1, datetime(2024, 2, 15, 5), "p1"), ("b", 2, datetime(2024, 2, 10), "p1"),
+            ("c", 3, datetime(2024, 2, 15, 6), "p2"), ("d", 4, None, "p3"), ("e", 5, datetime(2024, 2, 1), "p4")]
+    spark.createDataFrame(rows, SCHEMA).write.partitionBy("partition_date").saveAsTable(table)
+    before = {r[0] for r in spark.table(table).where("partition_date IN ('p3', 'p4')")
+              .select(F.input_file_name()).collect()}
+    window = run_window_predicate("u", RunContext("update", "20240215"))
+    batch = spark.createDataFrame([("a", 10, datetime(2024, 2, 15, 7), "p1"), ("z", 9, datetime(2024, 2, 15, 8), "p5")],
+                                  SCHEMA)
+    for _ in range(2):
+        tables.replace_window(batch, table, window)
+    got = sorted((r.k, r.v, r.partition_date) for r in spark.table(table).collect())
+    assert got == [("a", 10, "p1"), ("b", 2, "p1"), ("d", 4, "p3"), ("e", 5, "p4"), ("z", 9, "p5")]
+    after = {r[0] for r in spark.table(table).where("partition_date IN ('p3', 'p4')")
+             .select(F.input_file_name()).collect()}
+    assert before == after

@@ -136,14 +136,32 @@ def replace_window(batch: DataFrame, table: str, in_window: Column) -> None:
     """Delete target rows inside the load window, then load the batch, so
     deletions at the source within the window carry over. Rows whose window
     test is NULL (NULL update time) stay. An empty batch still clears the
-    window."""
+    window.
+
+    On a partitioned table only the partitions holding window rows or
+    receiving batch rows are rewritten; one left without rows is dropped.
+    """
     spark = batch.sparkSession
     target = spark.table(table)
-    kept = target.where(~F.coalesce(in_window, F.lit(False)))
-    new_state = stage(kept.unionByName(batch.select(*target.columns)), "replace-window")
+    batch = batch.select(*target.columns)
+    inside = F.coalesce(in_window, F.lit(False))
     parts = partition_columns(spark, table)
-    if parts:
-        spark.sql(f"TRUNCATE TABLE {table}")
-        insert_append(new_state, table)
-    else:
-        insert_overwrite(new_state, table)
+    if not parts:
+        insert_overwrite(stage(target.where(~inside).unionByName(batch), "replace-window"), table)
+        return
+    touched = target.where(inside).select(*parts).unionByName(batch.select(*parts)).distinct().collect()
+    if not touched:
+        return
+    keys = [tuple(r) for r in touched]
+    match = F.lit(False)
+    for values in keys:
+        cond = F.lit(True)
+        for col, value in zip(parts, values):
+            cond = cond & F.col(_q(col)).eqNullSafe(F.lit(value))
+        match = match | cond
+    new_state = stage(target.where(match & ~inside).unionByName(batch), "replace-window")
+    kept = {tuple(r) for r in new_state.select(*parts).distinct().collect()}
+    insert_overwrite(new_state, table)
+    for values in keys:
+        if values not in kept:
+            drop_partition(spark, table, dict(zip(parts, values)))
