@@ -73,3 +73,9 @@ def test_conform_counts_failed_casts_and_reports_drift(spark):
     assert [r.asDict() for r in rows][0] == {"id": "1", "est": datetime(2024, 1, 1).date(), "phone": None}
     assert conformed.drift.source_only == ["extra"] and conformed.drift.target_only == ["phone"]
     assert conformed.rejected_count() == 1
+
+
+def test_nested_timestamps_keep_microseconds(spark):
+    df = spark.createDataFrame([((datetime(2024, 1, 2, 3, 4, 5, 678901), "x"),)],
+                               "s struct<t: timestamp_ntz, n: string>")
+    assert nested_to_json(df).first()[0] == '{"t":"2024-01-02T03:04:05.678901","n":"x"}'

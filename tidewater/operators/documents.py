@@ -22,12 +22,19 @@ def stringify_id(df: DataFrame, column: str = "_id") -> DataFrame:
     return df.select(*[value.alias(c) if c == column else F.col(_q(c)) for c in df.columns])
 
 
+# Nested timestamps keep their microseconds in JSON text.
+JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+                "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def nested_to_json(df: DataFrame) -> DataFrame:
     """Serialise every top-level array, struct or map column as compact JSON
     text: fields in schema order, NULL fields omitted, non-ASCII kept, an
-    empty array as ``[]`` and a NULL value left NULL."""
+    empty array as ``[]``, timestamps with microseconds and a NULL value
+    left NULL."""
     nested = (ArrayType, StructType, MapType)
     return df.select(*[
-        F.to_json(F.col(_q(f.name))).alias(f.name) if isinstance(f.dataType, nested) else F.col(_q(f.name))
+        F.to_json(F.col(_q(f.name)), JSON_OPTIONS).alias(f.name) if isinstance(f.dataType, nested)
+        else F.col(_q(f.name))
         for f in df.schema.fields
     ])

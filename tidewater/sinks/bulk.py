@@ -18,11 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ..session import new_scratch_dir
+from ..operators.documents import JSON_OPTIONS
 from .tables import insert_append, replace_window
 
-# Microsecond timestamps, so payloads round-trip the stored values exactly.
-JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-                "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 BATCH_MAX_ROWS = 5_000_000
 BATCH_MAX_BYTES = 100_000_000
 
