@@ -220,3 +220,21 @@ def test_replace_window_rewrites_only_touched_partitions(spark):
     after = {r[0] for r in spark.table(table).where("partition_date IN ('p3', 'p4')")
              .select(F.input_file_name()).collect()}
     assert before == after
+
+
+def test_scans_of_a_missing_partition_read_no_rows(spark):
+    path = _folder() + "/scan"
+    rows = spark.createDataFrame([("00", 1, None, "20240101")], SCHEMA).withColumnRenamed("k", "md5_id")
+    files.append_partition(rows, path, fmt="parquet")
+    ctx = RunContext("update", "20240301")
+    from tidewater.sources.warehouse import columnar_scan
+
+    assert columnar_scan(spark, path, ["md5_id", "v", "u"], ctx, fmt="parquet").count() == 0
+    assert columnar_scan(spark, path, ["md5_id", "v", "u"], RunContext("update", "20240101"),
+                         fmt="parquet").count() == 1
+    text = _folder() + "/text"
+    files.overwrite_table(rows, text, "partition_date", fmt="text")
+    assert text_scan(spark, text, rows.schema, ctx).count() == 0
+    sharded = _folder() + "/sh"
+    files.write_sharded(hex_shard(rows, "md5_id"), sharded, "all", fmt="parquet")
+    assert sharded_partition_scan(spark, sharded, rows.schema, ctx, fmt="parquet").count() == 0

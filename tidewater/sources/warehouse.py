@@ -7,6 +7,7 @@ a string and never becomes an integer by inference.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -44,6 +45,16 @@ def _partition_paths(base: str, ctx: RunContext | None, partition_column: str) -
     return [f"{base.rstrip('/')}/{partition_column}={ctx.partition_date}"]
 
 
+def _load_or_empty(spark: SparkSession, reader, paths: list[str], schema: StructType) -> DataFrame:
+    """Load ``paths``; a run partition that was never written reads as no rows."""
+    try:
+        return reader.load(paths)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def columnar_scan(spark: SparkSession, base: str, names: list[str], ctx: RunContext | None = None,
                   fmt: str = "orc", partition_column: str | None = "partition_date") -> DataFrame:
     """Read a columnar table, naming data fields by position from ``names``.
@@ -55,10 +66,10 @@ def columnar_scan(spark: SparkSession, base: str, names: list[str], ctx: RunCont
         df = spark.read.format(fmt).load(base)
         return df.toDF(*names[: len(df.columns)])
     paths = _partition_paths(base, ctx, partition_column)
-    data_schema = spark.read.format(fmt).load(paths[0] if len(paths) == 1 and paths[0] != base else base).schema
+    data_schema = spark.read.format(fmt).load(base).schema
     data_fields = [f for f in data_schema.fields if f.name != partition_column]
     schema = StructType(data_fields + [StructField(partition_column, StringType())])
-    df = spark.read.format(fmt).schema(schema).option("basePath", base).load(paths)
+    df = _load_or_empty(spark, spark.read.format(fmt).schema(schema).option("basePath", base), paths, schema)
     if ctx is not None and ctx.mode != "all":
         df = df.where(F.col(partition_column) == ctx.partition_date)
     renamed = [F.col(f"`{f.name}`").alias(n) for f, n in zip(data_fields, names)]
@@ -79,7 +90,9 @@ def text_scan(spark: SparkSession, base: str, schema: StructType, ctx: RunContex
     if partition_column:
         reader = reader.option("basePath", base).schema(
             StructType([StructField("value", StringType()), StructField(partition_column, StringType())]))
-    raw = reader.text(paths)
+    raw_schema = StructType([StructField("value", StringType())]
+                            + ([StructField(partition_column, StringType())] if partition_column else []))
+    raw = _load_or_empty(spark, reader.format("text"), paths, raw_schema)
     parts = F.split(F.col("value"), separator.replace("\\", "\\\\") if separator != "\u0001" else "\u0001", -1)
     cols = []
     for i, field in enumerate(schema.fields):
@@ -107,7 +120,7 @@ def sharded_partition_scan(spark: SparkSession, base: str, data_schema: StructTy
     fields = [f for f in data_schema.fields if f.name not in (partition_column, "db_id", "table_id")]
     schema = StructType(fields + [StructField(partition_column, StringType())] + SHARD_PARTITION_FIELDS)
     paths = _partition_paths(base, ctx, partition_column)
-    df = spark.read.format(fmt).schema(schema).option("basePath", base).load(paths)
+    df = _load_or_empty(spark, spark.read.format(fmt).schema(schema).option("basePath", base), paths, schema)
     if ctx is not None and ctx.mode != "all":
         df = df.where(F.col(partition_column) == ctx.partition_date)
     return df
