@@ -224,3 +224,16 @@ def test_bulk_load_pre_delete(spark):
     assert sorted(r.id for r in spark.table(table).collect()) == [2, 3, 9]
     bulk_load(batch, table, truncate=True)
     assert [r.id for r in spark.table(table).collect()] == [9]
+
+
+def test_reshard_ledger_row_counts_shards(spark):
+    db = _db(spark)
+    path = tempfile.mkdtemp(prefix="tidewater-test-") + "/s"
+    keys = ["00", "01", "11", "1f", "zz"]
+    log = spark.createDataFrame([(i, k, datetime(2024, 2, 1), datetime(2024, 2, 2), "20240201")
+                                 for i, k in enumerate(keys)],
+                                "change_id long, md5_id string, local_row_update_time timestamp_ntz, "
+                                "cdc_sync_date timestamp_ntz, partition_date string")
+    loads.dedup_and_reshard(spark, log, RunContext("all", "20240201"), path, ledger_table=f"{db}.runs")
+    row = read_ledger(spark, f"{db}.runs").first()
+    assert (row.db_num, row.t_num, row.t_num_0) == (2, 4, 252) and row.numrows == 5

@@ -56,7 +56,7 @@ def _observed(obs: Observation) -> int:
 
 
 def record(spark: SparkSession, ledger_table: str | None, task_id: int, ctx: RunContext, result: LoadResult,
-           started_at: datetime, window: tuple | None = None) -> None:
+           started_at: datetime, window: tuple | None = None, shards: tuple | None = None) -> None:
     """Append the run's ledger row when a ledger table is given. The data
     window defaults to the run's bounds."""
     if ledger_table is None:
@@ -69,7 +69,8 @@ def record(spark: SparkSession, ledger_table: str | None, task_id: int, ctx: Run
     row = run_row(spark, run_id=next(_run_ids), task_id=task_id, partition_date=ctx.partition_date,
                   execute_way=ctx.mode, state=result.state, numrows=result.rows, started_at=started_at,
                   finished_at=datetime.now(), window_start=window[0] if window else None,
-                  window_end=window[1] if window else None)
+                  window_end=window[1] if window else None, db_num=shards[0] if shards else None,
+                  t_num=shards[1] if shards else None, t_num_0=shards[2] if shards else None)
     append_runs(row, ledger_table)
 
 
@@ -215,10 +216,23 @@ def dedup_and_reshard(spark: SparkSession, change_log: DataFrame, ctx: RunContex
     obs = Observation()
     files.write_sharded(sharded, target_path, ctx.mode, fmt=fmt, key=key, skip_empty=False, rows=obs)
     result = LoadResult("success", _observed(obs))
-    record(spark, ledger_table, task_id, ctx, result, started)
+    record(spark, ledger_table, task_id, ctx, result, started,
+           shards=written_shards(spark, target_path, ctx.partition_date, fmt))
     return result
 
 
+def written_shards(spark: SparkSession, target_path: str, partition_date: str, fmt: str = "parquet",
+                   db_shards: int = 16, table_shards: int = 16) -> tuple[int, int, int]:
+    """``(database shards, table shards, empty shards)`` of one written
+    partition, from its directory columns only."""
+    from ..sources.warehouse import sharded_partition_scan
+
+    part = sharded_partition_scan(spark, target_path, StructType([]), RunContext("update", partition_date), fmt)
+    row = part.agg(F.count_distinct("db_id").alias("d"),
+                   F.count_distinct("db_id", "table_id").alias("t")).first()
+    return int(row["d"]), int(row["t"]), db_shards * table_shards - int(row["t"])
+
+
 def publish_state(change_log: DataFrame, first: str, last: str, key: str = "md5_id", order=CHANGE_LOG_ORDER,
                   audit_columns: tuple[str, ...] = ("cdc_sync_date", "partition_date", "rw")) -> tuple[DataFrame, DataFrame]:
     """The serving table after loading partitions ``first..last`` one by one

@@ -38,10 +38,13 @@ DAY_COLUMN = "created_day"
 
 def run_tuple(*, run_id: int, task_id: int, partition_date: str | None, execute_way: str, state: str, numrows: int,
               started_at: datetime, finished_at: datetime | None, window_start: datetime | None = None,
-              window_end: datetime | None = None, remark: str | None = None) -> tuple:
-    """One ledger row for one load attempt, as a tuple in ledger order."""
+              window_end: datetime | None = None, remark: str | None = None, db_num: int | None = None,
+              t_num: int | None = None, t_num_0: int | None = None) -> tuple:
+    """One ledger row for one load attempt, as a tuple in ledger order.
+    ``db_num``/``t_num`` count the database and table shards written and
+    ``t_num_0`` the shards left empty."""
     return (run_id, task_id, partition_date, execute_way, state, STATE_CODES[state], window_start, window_end,
-            started_at, finished_at, numrows, None, None, None, remark, started_at, finished_at or started_at)
+            started_at, finished_at, numrows, db_num, t_num, t_num_0, remark, started_at, finished_at or started_at)
 
 
 def run_rows(spark: SparkSession, rows: list[tuple]) -> DataFrame:
