@@ -148,8 +148,13 @@ class Conformed:
     df: DataFrame
     drift: Drift
     rejected: Observation
+    needs_cast: bool = True
 
     def rejected_count(self) -> int:
+        """Values that failed their cast; 0 without waiting when no column
+        needed a cast."""
+        if not self.needs_cast:
+            return 0
         return int(self.rejected.get.get("rejected") or 0)
 
     def check(self) -> None:
@@ -179,7 +184,10 @@ def conform_to_target(df: DataFrame, target: StructType, *, columns: list[str] =
     data_target = StructType([f for f in target.fields
                               if normalize_name(f.name) not in {normalize_name(e) for e in exempt}])
     rejected = Observation()
-    out = align_to_target(df, data_target, rejected=rejected)
+    by_name = {normalize_name(c): c for c in df.columns}
+    needs_cast = any(normalize_name(f.name) in by_name and df.schema[by_name[normalize_name(f.name)]].dataType
+                     != f.dataType for f in data_target.fields)
+    out = align_to_target(df, data_target, rejected=rejected if needs_cast else None)
     names = [f.name for f in target.fields]
     if sync_time_column and clock is not None:
         out = add_sync_time(out, sync_time_column, clock)
@@ -190,4 +198,4 @@ def conform_to_target(df: DataFrame, target: StructType, *, columns: list[str] =
     out = out.select(*[F.col(_quote(n)) for n in present],
                      *[F.lit(None).cast(f.dataType).alias(f.name) for f in missing])
     out = out.select(*[F.col(_quote(n)) for n in names])
-    return Conformed(out, drift, rejected)
+    return Conformed(out, drift, rejected, needs_cast)

@@ -120,7 +120,7 @@ def ingest_database(spark: SparkSession, batch: DataFrame, ctx: RunContext, targ
     conformed = conform_to_target(batch, target, columns=list(columns), exclude=list(exclude), rename=rename,
                                   sync_time_column=sync_time_column, clock=ctx.run_clock,
                                   partition_column=partition_column, partition_date=ctx.partition_date)
-    staged = stage(conformed.df, "ingest-conformed")
+    staged = stage(conformed.df, "ingest-conformed") if conformed.needs_cast else conformed.df
     rejected = conformed.rejected_count()
     if rejected:
         result = LoadResult("fail", 0, rejected=rejected, schema=conformed.df.schema)
@@ -267,7 +267,8 @@ def replicate(spark: SparkSession, batch: DataFrame, ctx: RunContext, table: str
     """
     started = datetime.now()
     conformed = conform_to_target(batch, spark.table(table).schema)
-    staged = stage(conformed.df, "replicate-batch")
+    # Only a batch that needs casts is staged and checked before the target is touched.
+    staged = stage(conformed.df, "replicate-batch") if conformed.needs_cast else conformed.df
     rejected = conformed.rejected_count()
     if rejected:
         result = LoadResult("fail", 0, rejected=rejected)
