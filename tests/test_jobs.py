@@ -63,7 +63,7 @@ def test_retry_reruns_failed_loads_once_each(spark):
 
     attempts = loads.retry_failed(spark, runs, datetime(2024, 3, 20, 12), runner, ledger_table=f"{db}.runs")
     assert sorted(a[0] for a in attempts) == [1, 3]
-    assert (1, "update", "20240319") in calls and (3, "all", "20240319") in calls
+    assert (1, "update", "20240319") in calls and (3, "all", None) in calls
     ledger = read_ledger(spark, f"{db}.runs")
     assert ledger.count() == 2 and ledger.where("complit_state = 1 AND numrows = 10").count() == 2
 

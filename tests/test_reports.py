@@ -28,7 +28,8 @@ def test_alert_digest_lines(spark, sf_small):
     digest = reports.daily_alert_digest(projects, tasks, runs, inventory, date(2024, 3, 20))
     counts = {r.section: r["count"] for r in digest.groupBy("section").count().collect()}
     assert counts.get("project", 0) == projects.where("is_active").count()
-    assert counts.get("failed", 0) == reports.failed_runs(runs, datetime(2024, 3, 20, 12)).count()
+    assert counts.get("failed", 0) == reports.failed_runs(runs, datetime(2024, 3, 20, 12)).where(
+        "created_at < timestamp_ntz '2024-03-21'").count()
     assert counts.get("drift", 0) == drift_report(inventory, tasks).select("task_id").distinct().count()
 
 

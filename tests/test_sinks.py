@@ -131,7 +131,7 @@ def test_text_round_trip_keeps_odd_text(spark):
             (8, "\\N", None, 8, "20240215"), (9, "\\", None, 9, "20240215"), (10, "\\1\\n", None, 10, "20240215")]
     df = spark.createDataFrame(rows, schema)
     files.overwrite_table(df, path, "partition_date", fmt="text")
-    back = text_scan(spark, path, schema, RunContext("update", "20240215"))
+    back = text_scan(spark, path, schema, RunContext("update", "20240215"), escaped=True)
     assert _bag(back) == _bag(df)
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,20 +11,13 @@ FAILED_ROWS_MARKER = "读写失败总数"
 EMPTY_INPUT_MARKERS = ("您尝试读取的文件目录为空", "读取数据为空")
 
 
-def first_marker_pattern(marker: str) -> str:
-    """A regex whose group 1 is the digits after the *first* ``marker``.
-
-    The prefix may not contain the marker, so a later occurrence is never
-    used when the first one is not followed by a count.
-    """
-    m = re.escape(marker)
-    return rf"(?s)^(?:(?!{m}).)*{m}[ \t]*[:：][ \t]*([0-9]+)"
-
-
 def marker_count(content: Column, marker: str) -> Column:
     """Digits after the first occurrence of ``marker`` (optional spaces or
-    tabs, one ``:`` or ``：``, optional spaces or tabs), else 0."""
-    digits = F.regexp_extract(content, first_marker_pattern(marker), 1)
+    tabs, one ``:`` or ``：``, optional spaces or tabs), else 0. A later
+    occurrence is never used when the first one is not followed by a count."""
+    at = F.instr(content, marker)
+    rest = F.when(at > 0, F.substring(content, at + len(marker), F.length(content)))
+    digits = F.regexp_extract(rest, r"^[ \t]*[:：][ \t]*([0-9]+)", 1)
     return F.coalesce(F.nullif(digits, F.lit("")).try_cast("bigint"), F.lit(0).cast("bigint"))
 
 

@@ -60,7 +60,7 @@ def run_bounds(ctx: RunContext) -> tuple[datetime | None, datetime]:
     """``(lower, upper)`` of the run's window: open-ended for a full load."""
     if ctx.mode == "all":
         return None, ctx.day_end
-    if ctx.mode == "update":
+    if ctx.daily:
         return ctx.day_start, ctx.day_end
     if ctx.start is None or ctx.end is None:
         raise ValueError("a range run needs both a start and an end")
@@ -98,7 +98,7 @@ def partition_window(df: DataFrame, ctx: RunContext, column: str = "partition_da
     p = F.col(column)
     if ctx.mode == "all":
         return df.where(p <= F.lit(ctx.partition_date))
-    if ctx.mode == "update":
+    if ctx.daily:
         return df.where(p == F.lit(ctx.partition_date))
     if ctx.start is None or ctx.end is None:
         raise ValueError("a range run needs both a start and an end")

@@ -31,31 +31,37 @@ class RunVariables:
     execute_way: str
     is_split: bool
     update_column: str | None
+    source_columns: tuple[str, ...] = ()
+    target_columns: tuple[str, ...] = ()
 
     @classmethod
     def of(cls, ctx: RunContext, source: str, target: str, update_column: str | None = None,
-           is_split: bool = False) -> "RunVariables":
+           is_split: bool = False, source_columns: tuple[str, ...] = (),
+           target_columns: tuple[str, ...] = ()) -> "RunVariables":
         today = parse_partition(ctx.partition_date) + timedelta(days=1)
         sdb, _, stb = source.rpartition(".")
         tdb, _, ttb = target.rpartition(".")
         fmt = "%Y-%m-%d %H:%M:%S"
-        start = ctx.start or (ctx.day_start if ctx.mode == "update" else None)
+        start = ctx.start or (ctx.day_start if ctx.daily else None)
         end = ctx.end or ctx.day_end
         return cls(sdb, stb, tdb, ttb, ctx.partition_date, format_partition(today),
                    format_partition(today - timedelta(days=1)), start.strftime(fmt) if start else None,
-                   end.strftime(fmt) if isinstance(end, datetime) else None, ctx.mode, is_split, update_column)
+                   end.strftime(fmt) if isinstance(end, datetime) else None, ctx.mode, is_split, update_column,
+                   tuple(source_columns), tuple(target_columns))
 
     def args(self) -> dict:
         values = asdict(self)
         values["source"] = f"{self.source_db}.{self.source_table}" if self.source_db else self.source_table
         values["target"] = f"{self.target_db}.{self.target_table}" if self.target_db else self.target_table
+        for side in ("source_columns", "target_columns"):
+            values[side] = ", ".join(values[side])
         return values
 
 
 def run_sql_step(spark: SparkSession, sql_text: str, variables: RunVariables) -> DataFrame:
     """Run SQL text with the run variables bound as named parameters; only
-    the parameters the text uses are passed."""
-    args = {k: v for k, v in variables.args().items() if f":{k}" in sql_text and v is not None}
+    the parameters the text uses are passed, and one without a value is NULL."""
+    args = {k: v for k, v in variables.args().items() if f":{k}" in sql_text}
     return spark.sql(sql_text, args=args)
 
 

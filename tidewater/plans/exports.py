@@ -3,7 +3,7 @@ the per-file deliveries to them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
@@ -12,6 +12,13 @@ from ..sources.tables import read_table
 DELIVERY_STATES = ["sync_ready", "syncing", "sync_success", "sync_fail", "executing", "exec_success", "exec_fail"]
 
 
+def newest_delivery() -> Column:
+    """Whether a delivery is the newest of its file to its subscriber. One
+    without a file id counts on its own."""
+    order = Window.partitionBy("customer_id", "file_id").orderBy(F.col("exec_id").desc())
+    return (F.row_number().over(order) == 1) | F.col("file_id").isNull()
+
+
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     """The newest delivery (greatest ``exec_id``) of each file to each subscriber."""
     order = Window.partitionBy("customer_id", "file_id").orderBy(F.col("exec_id").desc())
@@ -21,9 +28,11 @@ def latest_deliveries(deliveries: DataFrame) -> DataFrame:
 def export_progress(deliveries: DataFrame, batches: DataFrame) -> DataFrame:
     """Per subscriber and batch: executed rows as a percentage of the
     batch's rows, rounded half up to two decimals (exact integer rounding);
-    NULL when the batch is missing or empty."""
-    per = (latest_deliveries(deliveries).groupBy("customer_id", "batch_id")
-           .agg(F.sum(F.coalesce(F.col("exec_rows"), F.lit(0))).cast("bigint").alias("exec_rows")))
+    NULL when the batch is missing or empty. A batch whose files were all
+    delivered again in later batches stays, with 0 rows."""
+    counted = F.when(F.col("newest"), F.col("exec_rows"))
+    per = (deliveries.withColumn("newest", newest_delivery()).groupBy("customer_id", "batch_id")
+           .agg(F.coalesce(F.sum(counted), F.lit(0)).cast("bigint").alias("exec_rows")))
     joined = per.join(batches.select("batch_id", F.col("row_num").alias("total_rows")), "batch_id", "left")
     total, done = F.col("total_rows"), F.col("exec_rows")
     hundredths = F.floor((done * 20000 + total) / (total * 2))
@@ -36,10 +45,10 @@ def run_export_progress(spark: SparkSession, tables: str) -> DataFrame:
 
 
 EXPORT_PROGRESS_SQL = """
-WITH last AS (SELECT * FROM deliveries
-              QUALIFY row_number() OVER (PARTITION BY customer_id, file_id ORDER BY exec_id DESC) = 1),
-per AS (SELECT customer_id, batch_id, CAST(sum(coalesce(exec_rows, 0)) AS BIGINT) AS exec_rows
-        FROM last GROUP BY customer_id, batch_id)
+WITH ranked AS (SELECT *, file_id IS NULL
+                OR row_number() OVER (PARTITION BY customer_id, file_id ORDER BY exec_id DESC) = 1 AS newest FROM deliveries),
+per AS (SELECT customer_id, batch_id, CAST(sum(CASE WHEN newest THEN coalesce(exec_rows, 0) ELSE 0 END) AS BIGINT) AS exec_rows
+        FROM ranked GROUP BY customer_id, batch_id)
 SELECT per.customer_id, per.batch_id, per.exec_rows, b.row_num AS total_rows,
        CASE WHEN b.row_num IS NULL OR b.row_num = 0 THEN NULL
             ELSE floor((per.exec_rows * 20000 + b.row_num) / (b.row_num * 2)) / 100.0 END AS progress

@@ -3,10 +3,10 @@ subscriber as a full partition and/or the increments since a start date,
 narrowed by the subscription's row filter, to be applied by truncate,
 upsert or append.
 
-The table is scanned once for all subscriptions. Each distinct filter text
-becomes one boolean column evaluated per row; subscriptions are expanded to
-the load partitions they take, and rows meet their subscriptions through an
-equi-join on the partition. No subscription is handled by a driver loop
+The table is scanned once for all subscriptions. Subscriptions are expanded
+to the load partitions they take, and rows meet their subscriptions through an
+equi-join on the warehouse table and the partition; each row is then tested
+with the filter of the subscription it met. No subscription is handled by a driver loop
 over data.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.dedup import CHANGE_LOG_ORDER, latest_per_key
+from ..session import new_scratch_dir, remove_scratch_dir
 
 FEED_MODES = ("truncate", "upsert", "append")
 
@@ -52,28 +53,27 @@ def subscription_rows(subscriptions: DataFrame, table: DataFrame, key: str = "md
     """Rows delivered per valid subscription, tagged with ``sub_id``,
     ``customer_id``, ``sync_config`` and ``kind``. Upsert subscribers get
     one row per key (the latest) per subscription. ``columns`` narrows the
-    delivered columns after the filters are evaluated on whole rows."""
-    subs = valid_subscriptions(subscriptions)
-    filters = sorted({r[0] for r in subs.select("filter").where(F.col("filter").isNotNull()).distinct().collect()})
-    flags = [F.coalesce(F.expr(f), F.lit(False)) for f in filters]
+    delivered columns after the filters are evaluated on whole rows.
+
+    When ``table`` holds several warehouse tables (columns ``db`` and ``tb``),
+    a subscription gets rows of its own one. Each filter is evaluated only on
+    rows that meet its subscriptions."""
+    subs = valid_subscriptions(subscriptions).withColumn("_mode", F.coalesce(F.col("sync_config"), F.lit("append")))
     keep = list(columns) if columns else table.columns
-    rows = table.select(*[F.col(c) for c in keep], F.array(F.lit(True), *flags).alias("_flags"))
-    index = F.create_map(*[x for i, f in enumerate(filters) for x in (F.lit(f), F.lit(i + 2))])
-    subs = subs.withColumn("_flag", F.coalesce(index[F.col("filter")], F.lit(1))).withColumn(
-        "_mode", F.coalesce(F.col("sync_config"), F.lit("append")))
+    tags = ["sub_id", "customer_id", "sync_config", "kind"]
+    named = [c for c in ("db", "tb") if c in table.columns]
     bounds = table.agg(F.min("partition_date"), F.max("partition_date")).first()
     if bounds[0] is None:
-        return table.limit(0).select(F.lit(None).cast("bigint").alias("sub_id"),
-                                     F.lit(None).cast("bigint").alias("customer_id"),
-                                     F.lit(None).cast("string").alias("sync_config"),
-                                     F.lit(None).cast("string").alias("kind"), *table.columns)
+        return table.limit(0).select(F.lit(None).cast("bigint").alias("sub_id"), F.lit(None).cast("bigint").alias("customer_id"),
+                                     F.lit(None).cast("string").alias("sync_config"), F.lit(None).cast("string").alias("kind"), *keep)
     taken = subscription_partitions(subs, bounds[0], bounds[1]).join(
-        subs.select("sub_id", "customer_id", F.col("_mode").alias("sync_config"), "_flag"), "sub_id")
-    delivered = rows.join(taken, "partition_date").where(F.element_at(F.col("_flags"), F.col("_flag")))
+        subs.select("sub_id", "customer_id", F.col("_mode").alias("sync_config"), F.col("filter").alias("_filter"), *named), "sub_id")
+    passes = F.lit(True)
+    for (text,) in subs.select("filter").where(F.col("filter").isNotNull()).distinct().collect():
+        passes = F.when(F.col("_filter") == text, F.coalesce(F.expr(text), F.lit(False))).otherwise(passes)
+    delivered = table.join(taken, [*named, "partition_date"]).where(passes)
     upserts = latest_per_key(delivered.where(F.col("sync_config") == "upsert"), ["sub_id", key], order)
-    others = delivered.where(F.col("sync_config") != "upsert")
-    out = upserts.unionByName(others)
-    return out.select("sub_id", "customer_id", "sync_config", "kind", *keep)
+    return upserts.unionByName(delivered.where(F.col("sync_config") != "upsert")).select(*tags, *keep)
 
 
 def feed_manifest(delivered: DataFrame) -> DataFrame:
@@ -82,13 +82,16 @@ def feed_manifest(delivered: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
+# Newest version first; the row id settles ties.
+WAREHOUSE_ORDER = (("local_row_update_time", "desc"), ("partition_date", "desc"), ("row_id", "desc"))
+
+
 def run_subscription_feed(spark, tables: str) -> DataFrame:
+    """Rows of the subscribed warehouse tables, as each subscriber gets them."""
     from ..sources.tables import read_table
 
-    needed = ["md5_id", "local_row_update_time", "change_id", "cdc_sync_date", "partition_date"]
-    delivered = subscription_rows(read_table(spark, tables, "subscriptions"), read_table(spark, tables, "reg_changes"),
-                                  columns=needed)
-    return feed_manifest(delivered)
+    return subscription_rows(read_table(spark, tables, "subscriptions"), read_table(spark, tables, "dwd_rows"),
+                             order=WAREHOUSE_ORDER)
 
 
 def apply_feed(delivered: DataFrame, table_for, key: str = "md5_id") -> dict[int, tuple[str, int]]:
@@ -97,14 +100,16 @@ def apply_feed(delivered: DataFrame, table_for, key: str = "md5_id") -> dict[int
     ``table_for(sub_id, customer_id)`` names the subscriber's catalog table;
     a missing table is created from the first delivery. ``truncate``
     replaces the table, ``upsert`` replaces rows by key, ``append`` adds
-    rows. The delivery rows are staged once; the loop runs over the
-    subscriptions (configuration rows), each one a Spark write. Returns
+    rows. The delivery is staged once, partitioned by subscription, so each
+    write of the loop over the subscriptions reads its own rows. Returns
     ``{sub_id: (mode, rows)}``.
     """
-    from ..sinks.tables import insert_append, stage, truncate_load, upsert
+    from ..sinks.tables import insert_append, truncate_load, upsert
 
     spark = delivered.sparkSession
-    staged = stage(delivered, "feed-delivery")
+    path = new_scratch_dir(spark, "feed-delivery")
+    delivered.repartition("sub_id", "partition_date").write.partitionBy("sub_id").parquet(path)
+    staged = spark.read.schema(delivered.schema).parquet(path)
     data_cols = [c for c in staged.columns if c not in ("sub_id", "customer_id", "sync_config", "kind")]
     plan = staged.groupBy("sub_id", "customer_id", "sync_config").agg(F.count(F.lit(1)).alias("rows")).collect()
     applied = {}
@@ -120,4 +125,5 @@ def apply_feed(delivered: DataFrame, table_for, key: str = "md5_id") -> dict[int
         else:
             insert_append(rows, table)
         applied[sub["sub_id"]] = (sub["sync_config"], int(sub["rows"]))
+    remove_scratch_dir(spark, path)
     return applied

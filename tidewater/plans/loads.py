@@ -24,7 +24,7 @@ from ..operators.documents import nested_to_json, stringify_id
 from ..operators.shard import hex_shard
 from ..operators.windows import partition_window, run_bounds, run_window_predicate
 from ..sinks import files
-from ..sinks.ledger import append_runs, read_ledger, run_row, run_rows, run_tuple
+from ..sinks.ledger import LOAD_KEY, append_runs, read_ledger, run_row, run_rows, run_tuple
 from ..sinks.tables import reject_null_keys, replace_window, stage, upsert
 from ..sources.documents import document_window, index_window
 from ..sources.shards import ColocatedShards, physical_tables
@@ -311,7 +311,8 @@ def publish(spark: SparkSession, change_log: DataFrame, first: str, last: str, t
 def retry_failed(spark: SparkSession, runs: DataFrame, clock: datetime, runner, *,
                  ledger_table: str | None = None) -> list[tuple]:
     """Re-run every load that failed since midnight and still lacks a
-    success, with its own mode and partition.
+    success, with its own mode and partition and the window of its last
+    failed run.
 
     ``runner(task_id, ctx)`` performs one load and returns a ``LoadResult``.
     The retry list is small (today's failed loads), so it is collected; one
@@ -321,10 +322,15 @@ def retry_failed(spark: SparkSession, runs: DataFrame, clock: datetime, runner,
     from .reports import retry_failed_loads
 
     attempts, rows = [], []
-    for load in retry_failed_loads(runs, clock).collect():
-        partition = load["partition_date"] or format_partition(clock.date() - timedelta(days=1))
-        ctx = RunContext(load["execute_way"] if load["execute_way"] in ("all", "update", "other") else "update",
-                         partition, clock=clock)
+    failed = retry_failed_loads(runs, clock)
+    newest = F.max_by(F.struct("window_start", "window_end"), F.struct("created_at", "run_id"))
+    windows = runs.where(F.col("complit_state") == 0).groupBy(*LOAD_KEY).agg(newest.alias("window")).select(
+        *[F.col(c).alias(f"_{c}") for c in LOAD_KEY], "window")
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in LOAD_KEY]
+    for load in failed.join(windows, same).collect():
+        window = load["window"]
+        ctx = RunContext(load["execute_way"], load["partition_date"], clock=clock, start=window["window_start"],
+                         end=window["window_end"])
         started = datetime.now()
         try:
             result = runner(load["task_id"], ctx)

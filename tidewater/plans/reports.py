@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.logs import FAILED_ROWS_MARKER, ROWS_READ_MARKER, has_empty_input, marker_count
 from ..functions.time import days_between, format_partition, midnight, ntz, parse_partition, seconds_between
+from ..session import checkpoint_root
 from ..sinks.ledger import LOAD_KEY, current_runs
 from ..sources.tables import read_table
 
@@ -375,7 +376,7 @@ FROM sync_tasks t WHERE t.is_active
 """
 
 
-def blocked_loads(tasks: DataFrame, runs: DataFrame, partition_date: str, max_hops: int | None = None) -> DataFrame:
+def blocked_loads(tasks: DataFrame, runs: DataFrame, partition_date: str) -> DataFrame:
     """Tasks not done for the date whose upstream chain reaches a task not
     done, followed to any depth: ``blocked_by`` is the first such task and
     ``hops`` the steps to it. A chain that ends, or cycles back to a task
@@ -389,17 +390,15 @@ def blocked_loads(tasks: DataFrame, runs: DataFrame, partition_date: str, max_ho
     done = successes(runs, partition_date).select("task_id").distinct().withColumn("done", F.lit(True))
     nodes = (tasks.select("task_id", F.col("depends_on_task_id").alias("parent"))
              .join(done, "task_id", "left").select("task_id", "parent", F.coalesce("done", F.lit(False)).alias("done")))
-    spark = tasks.sparkSession
+    checkpoint_root(tasks.sparkSession)
     frontier = (nodes.where(~F.col("done") & F.col("parent").isNotNull())
                 .select("task_id", F.col("parent").alias("at"), F.lit(1).alias("hops"),
                         F.array(F.col("task_id")).alias("path")))
     step = nodes.select(F.col("task_id").alias("at"), F.col("parent").alias("next"), F.col("done").alias("at_done"))
     found = None
-    hop = 0
     while True:
-        hop += 1
         cur = frontier.join(step, "at", "left")
-        cur = cur.checkpoint() if spark.sparkContext.getCheckpointDir() else cur.cache()
+        cur = cur.checkpoint()
         # an upstream without a successful run blocks, also when it is not a known task
         blocked = cur.where(~F.coalesce(F.col("at_done"), F.lit(False)) & ~F.array_contains("path", F.col("at")))
         hit = blocked.select("task_id", F.col("at").alias("blocked_by"), F.col("hops").cast("int").alias("hops"))
@@ -407,7 +406,7 @@ def blocked_loads(tasks: DataFrame, runs: DataFrame, partition_date: str, max_ho
         frontier = (cur.where(F.col("at_done") & F.col("next").isNotNull() & ~F.array_contains("path", F.col("at")))
                     .select("task_id", F.col("next").alias("at"), (F.col("hops") + 1).alias("hops"),
                             F.array_append("path", F.col("at")).alias("path")))
-        if frontier.isEmpty() or (max_hops is not None and hop >= max_hops):
+        if frontier.isEmpty():
             break
     return found
 
@@ -557,13 +556,14 @@ def log_statistics(runs: DataFrame, tasks: DataFrame, projects: DataFrame, proje
     states = status_counts(chosen).select(
         F.lit("state").alias("section"), F.col("state").alias("name"), F.lit(None).cast("date").alias("day"),
         F.col("runs"), F.lit(None).cast("bigint").alias("success"), F.lit(None).cast("bigint").alias("fail"),
-        F.lit(None).cast("double").alias("avg_duration_seconds"))
+        F.lit(None).cast("bigint").alias("running"), F.lit(None).cast("bigint").alias("bak"),
+        F.lit(None).cast("bigint").alias("stop"), F.lit(None).cast("double").alias("avg_duration_seconds"))
     per_project = project_stats(chosen, tasks, projects).select(
         F.lit("project").alias("section"), F.col("project").alias("name"), F.lit(None).cast("date").alias("day"),
-        F.col("total").alias("runs"), "success", "fail", "avg_duration_seconds")
+        F.col("total").alias("runs"), "success", "fail", "running", "bak", "stop", "avg_duration_seconds")
     per_day = daily_stats(chosen).select(
         F.lit("day").alias("section"), F.lit(None).cast("string").alias("name"), "day", "runs",
-        F.lit(None).cast("bigint").alias("success"), F.lit(None).cast("bigint").alias("fail"),
+        *[F.lit(None).cast("bigint").alias(state) for state in ("success", "fail", "running", "bak", "stop")],
         "avg_duration_seconds")
     return states.unionByName(per_project).unionByName(per_day)
 
@@ -586,7 +586,8 @@ def daily_alert_digest(projects: DataFrame, tasks: DataFrame, runs: DataFrame, i
         F.format_string("%s: %d/%d succeeded, %d failed, %d running, %d stopped", "status", "success",
                         "total_tasks", "fail", "process", "stopped").alias("detail"))
     names = tasks.select("task_id", F.col("name").alias("task_name"))
-    failed = (failed_runs(runs, datetime(today.year, today.month, today.day)).join(names, "task_id", "left")
+    until = datetime(today.year, today.month, today.day) + timedelta(days=1)
+    failed = (failed_runs(runs, until - timedelta(days=1)).where(F.col("created_at") < ntz(until)).join(names, "task_id", "left")
               .select(F.lit("failed").alias("section"), F.coalesce("task_name", F.col("task_id").cast("string"))
                       .alias("subject"),
                       F.format_string("run %d, partition %s, mode %s", "run_id",
@@ -607,16 +608,24 @@ def run_daily_alert_digest(spark: SparkSession, tables: str, today: date = date(
     return daily_alert_digest(projects, tasks, runs, inventory, today)
 
 
+def last_rows(runs: DataFrame) -> DataFrame:
+    """The current row of every run of an append-only ledger."""
+    latest = Window.partitionBy("run_id").orderBy(F.col("updated_at").desc_nulls_last())
+    return runs.withColumn("_rank", F.row_number().over(latest)).where("_rank = 1").drop("_rank")
+
+
 def outcome_events(outcomes: DataFrame, runs: DataFrame, clock: datetime) -> DataFrame:
     """Ledger rows that record each run's outcome: the run's current row
     with state, row count and update time replaced. Appended to the
-    append-only ledger, they become the load's last state."""
+    append-only ledger, they become the load's last state. Runs whose current
+    row already says so have none."""
     from ..sinks.ledger import LEDGER_COLUMNS
 
-    latest = Window.partitionBy("run_id").orderBy(F.col("updated_at").desc_nulls_last())
-    last = runs.withColumn("_rank", F.row_number().over(latest)).where("_rank = 1").drop("_rank")
-    joined = last.join(outcomes.select("run_id", "outcome", F.col("numrows").alias("_rows"),
+    joined = last_rows(runs).join(outcomes.select("run_id", "outcome", F.col("numrows").alias("_rows"),
                                        F.col("complit_state").alias("_state")), "run_id")
+    recorded = (F.col("executed_state").eqNullSafe(F.col("outcome")) & F.col("complit_state").eqNullSafe(F.col("_state"))
+                & F.col("numrows").eqNullSafe(F.col("_rows")))
+    joined = joined.where(~recorded)
     replaced = {"executed_state": F.col("outcome"), "complit_state": F.col("_state"), "numrows": F.col("_rows"),
                 "updated_at": ntz(clock), "finished_at": F.coalesce(F.col("finished_at"), ntz(clock))}
     return joined.select(*[replaced.get(c, F.col(c)).alias(c) for c in LEDGER_COLUMNS])
@@ -627,14 +636,14 @@ def record_outcomes(spark: SparkSession, logs: DataFrame, ledger_table: str, clo
     returns the number of runs recorded."""
     from ..sinks.ledger import append_runs, read_ledger
 
-    runs = read_ledger(spark, ledger_table)
+    runs = last_rows(read_ledger(spark, ledger_table))
     events = outcome_events(record_run_outcomes(logs, runs), runs, clock)
     # The events are computed from the ledger they are appended to; stage them first.
-    from ..sinks.tables import stage
+    from ..sinks.tables import staged
 
-    staged = stage(events, "run-outcomes")
-    append_runs(staged, ledger_table)
-    return staged.count()
+    with staged(events, "run-outcomes") as rows:
+        append_runs(rows, ledger_table)
+        return rows.count()
 
 
 def recent_runs_for(runs: DataFrame, page: int = 1, per_page: int = 25, task_id: int | None = None,

@@ -43,6 +43,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def remove_scratch_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``new_scratch_dir`` named for this run."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def new_scratch_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder name below the checkpoint root."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"

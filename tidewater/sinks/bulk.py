@@ -3,8 +3,8 @@
 Rows are serialised once as JSON lines (the payload a bulk-load endpoint
 takes). Each Spark partition cuts its rows into consecutive batches of at
 most ``max_rows`` rows and ``max_bytes`` payload bytes, in one Arrow pass
-with no shuffle. Payloads are staged per batch under the checkpoint folder,
-and the target is loaded from the staged payloads.
+with no shuffle. Payloads are staged under the checkpoint folder with their
+batch number, checked against the target's types, and loaded from there.
 """
 
 from __future__ import annotations
@@ -15,9 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, MapType, StructField, StructType
 
-from ..session import new_scratch_dir
+from ..session import new_scratch_dir, remove_scratch_dir
 from ..operators.documents import JSON_OPTIONS
 from .tables import insert_append, replace_window
 
@@ -77,28 +77,36 @@ def bulk_load(df: DataFrame, table: str, *, max_rows: int = BATCH_MAX_ROWS, max_
               delete_window: Column | None = None) -> BulkLoadResult:
     """Pre-delete (``truncate`` the table, or delete the rows matching
     ``delete_window``), run the pre-statements, then load ``df`` into
-    ``table`` batch by batch. A row whose payload does not parse back into
-    the target's types counts as failed, and any failed row fails the run
-    (raises)."""
+    ``table``. A row with a value that does not convert to the target's type
+    counts as failed, and any failed row fails the run (raises) before the
+    target is touched."""
     spark = df.sparkSession
-    if truncate:
-        spark.sql(f"TRUNCATE TABLE {table}")
-    elif delete_window is not None:
-        replace_window(spark.table(table).limit(0), table, delete_window)
-    for statement in pre_statements:
-        spark.sql(statement)
     target_schema = spark.table(table).schema
-    batched = assign_batches(df, max_rows, max_bytes)
     path = new_scratch_dir(spark, "bulk-payload")
-    batched.write.partitionBy("_batch").parquet(path)
+    assign_batches(df, max_rows, max_bytes).write.parquet(path)
     staged = spark.read.parquet(path)
     stats = staged.groupBy("_batch").agg(F.count(F.lit(1)).alias("n"), F.sum("_bytes").alias("b")).agg(
         F.count(F.lit(1)).alias("batches"), F.max("n").alias("max_rows"), F.max("b").alias("max_bytes"),
         F.sum("n").alias("rows")).first()
-    parsed = staged.select(F.from_json("payload", target_schema, JSON_OPTIONS).alias("r"), "payload")
-    failed = parsed.where(F.col("r").isNull()).count()
+    parsed = staged.select(F.from_json("payload", target_schema, JSON_OPTIONS).alias("r"),
+                           F.from_json("payload", "map<string,string>").alias("sent"))
+    lost, values = F.lit(False), []
+    for field in target_schema.fields:
+        value, sent = F.col(f"r.`{field.name}`"), F.col("sent")[field.name]
+        if not isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            value = F.coalesce(value, sent.try_cast(field.dataType))
+        lost = lost | (sent.isNotNull() & value.isNull())
+        values.append(value.alias(field.name))
+    failed = parsed.where(F.coalesce(lost, F.lit(True))).count()
     if failed:
+        remove_scratch_dir(spark, path)
         raise ValueError(f"{failed} rows failed to load into {table}")
-    insert_append(parsed.select("r.*"), table)
+    if truncate:
+        spark.sql(f"TRUNCATE TABLE {table}")
+    elif delete_window is not None:
+        replace_window(spark.table(table).limit(0), table, delete_window)
+    for statement in pre_statements:
+        spark.sql(statement)
+    insert_append(parsed.select(*values), table)
     return BulkLoadResult(int(stats["rows"] or 0), failed, int(stats["batches"] or 0), int(stats["max_rows"] or 0),
                           int(stats["max_bytes"] or 0), path)

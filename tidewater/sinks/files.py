@@ -16,14 +16,15 @@ from ..sources.warehouse import TEXT_NULL, TEXT_SEPARATOR, escape_text
 
 def _as_text_lines(df: DataFrame, separator: str = TEXT_SEPARATOR, null_marker: str = TEXT_NULL,
                    keep: tuple[str, ...] = ()) -> DataFrame:
-    fields = [F.coalesce(escape_text(F.col(f"`{c}`").cast("string")), F.lit(null_marker))
+    fields = [F.coalesce(escape_text(F.col(f"`{c}`").cast("string"), separator), F.lit(null_marker))
               for c in df.columns if c not in keep]
     return df.select(F.concat_ws(separator, *fields).alias("value"), *[F.col(k) for k in keep])
 
 
-def _writer(df: DataFrame, fmt: str, compression: str | None, partition_by: tuple[str, ...] = ()):
+def _writer(df: DataFrame, fmt: str, compression: str | None, partition_by: tuple[str, ...] = (),
+            separator: str = TEXT_SEPARATOR):
     if fmt == "text":
-        df = _as_text_lines(df, keep=partition_by)
+        df = _as_text_lines(df, separator, keep=partition_by)
     writer = df.write.format(fmt)
     if compression:
         writer = writer.option("compression", compression)
@@ -33,10 +34,11 @@ def _writer(df: DataFrame, fmt: str, compression: str | None, partition_by: tupl
 
 
 def write_files(df: DataFrame, path: str, fmt: str = "orc", truncate: bool = False,
-                compression: str | None = None) -> None:
+                compression: str | None = None, separator: str = TEXT_SEPARATOR) -> None:
     """Write a load into a table directory: append, or replace the
-    directory's contents first when the task truncates."""
-    _writer(df, fmt, compression).mode("overwrite" if truncate else "append").save(path)
+    directory's contents first when the task truncates. ``separator`` stands
+    between the fields of text files."""
+    _writer(df, fmt, compression, separator=separator).mode("overwrite" if truncate else "append").save(path)
 
 
 def overwrite_partition(df: DataFrame, path: str, partition_column: str = "partition_date",

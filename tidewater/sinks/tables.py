@@ -10,10 +10,13 @@ the partitions the load touches.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import new_scratch_dir
+from ..session import new_scratch_dir, remove_scratch_dir
 
 
 def _q(name: str) -> str:
@@ -32,10 +35,22 @@ def partition_columns(spark: SparkSession, table: str) -> list[str]:
 
 def stage(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` under the checkpoint folder and read it back."""
+    path = new_scratch_dir(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def staged(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``df`` written under the checkpoint folder and read back; the files go
+    when the block ends."""
     spark = df.sparkSession
     path = new_scratch_dir(spark, label)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        remove_scratch_dir(spark, path)
 
 
 def create_table_like(spark: SparkSession, table: str, schema_df: DataFrame, partition_by: list[str] = (),
@@ -109,27 +124,60 @@ def key_bucket(keys: list[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(_q(k)) for k in keys]), F.lit(buckets)).cast("int")
 
 
+def _in_partitions(parts: list[str], values: list[tuple]) -> Column:
+    match = F.lit(False)
+    for row in values:
+        cond = F.lit(True)
+        for col, value in zip(parts, row):
+            cond = cond & F.col(_q(col)).eqNullSafe(F.lit(value))
+        match = match | cond
+    return match
+
+
+def _replace_partitions(new_state: DataFrame, table: str, parts: list[str], touched: list[tuple]) -> None:
+    """Put ``new_state`` in place of the touched partitions; one left without
+    rows is dropped."""
+    spark = new_state.sparkSession
+    with staged(new_state, "new-state") as rows:
+        kept = {tuple(r) for r in rows.select(*parts).distinct().collect()}
+        insert_overwrite(rows, table)
+    for values in touched:
+        if values not in kept:
+            drop_partition(spark, table, dict(zip(parts, values)))
+
+
 def upsert(batch: DataFrame, table: str, keys: list[str], bucket_column: str | None = None,
            buckets: int | None = None) -> None:
     """Merge a batch with one row per key into a keyed table: an incoming
-    row replaces the whole row with the same key; other rows stay.
+    row replaces the whole row with the same key; other rows stay. A batch
+    that repeats a key raises.
 
-    When the table is partitioned by ``bucket_column`` holding
-    ``key_bucket(keys, buckets)``, only the buckets the batch touches are
-    read, merged and rewritten; otherwise the whole table is.
+    On a partitioned table only the partitions that hold or receive rows of
+    the batch's keys are rewritten. When the table is partitioned by
+    ``bucket_column`` holding ``key_bucket(keys, buckets)``, those follow
+    from the batch alone.
     """
     spark = batch.sparkSession
     target = spark.table(table)
+    parts = partition_columns(spark, table)
     if bucket_column is not None:
         if buckets is None:
             raise ValueError("a bucketed upsert needs the bucket count")
         batch = batch.withColumn(bucket_column, key_bucket(keys, buckets))
-        touched = [r[0] for r in batch.select(bucket_column).distinct().collect()]
-        if not touched:
+    with staged(batch.select(*target.columns), "upsert") as rows:
+        repeated = rows.groupBy(*keys).count().where("count > 1").first()
+        if repeated is not None:
+            raise ValueError(f"the batch repeats the key {tuple(repeated)[:-1]}")
+        if not parts:
+            with staged(merged_state(target, rows, keys), "new-state") as new_state:
+                insert_overwrite(new_state, table)
             return
-        target = target.where(F.col(_q(bucket_column)).isin(touched))
-    new_state = stage(merged_state(target, batch, keys), "upsert")
-    insert_overwrite(new_state, table)
+        places = rows.select(*parts)
+        if bucket_column is None:
+            places = places.unionByName(target.join(rows.select(*keys), keys, "left_semi").select(*parts))
+        touched = [tuple(r) for r in places.distinct().collect()]
+        if touched:
+            _replace_partitions(merged_state(target.where(_in_partitions(parts, touched)), rows, keys), table, parts, touched)
 
 
 def replace_window(batch: DataFrame, table: str, in_window: Column) -> None:
@@ -147,21 +195,10 @@ def replace_window(batch: DataFrame, table: str, in_window: Column) -> None:
     inside = F.coalesce(in_window, F.lit(False))
     parts = partition_columns(spark, table)
     if not parts:
-        insert_overwrite(stage(target.where(~inside).unionByName(batch), "replace-window"), table)
-        return
-    touched = target.where(inside).select(*parts).unionByName(batch.select(*parts)).distinct().collect()
-    if not touched:
+        with staged(target.where(~inside).unionByName(batch), "replace-window") as new_state:
+            insert_overwrite(new_state, table)
         return
-    keys = [tuple(r) for r in touched]
-    match = F.lit(False)
-    for values in keys:
-        cond = F.lit(True)
-        for col, value in zip(parts, values):
-            cond = cond & F.col(_q(col)).eqNullSafe(F.lit(value))
-        match = match | cond
-    new_state = stage(target.where(match & ~inside).unionByName(batch), "replace-window")
-    kept = {tuple(r) for r in new_state.select(*parts).distinct().collect()}
-    insert_overwrite(new_state, table)
-    for values in keys:
-        if values not in kept:
-            drop_partition(spark, table, dict(zip(parts, values)))
+    places = target.where(inside).select(*parts).unionByName(batch.select(*parts))
+    touched = [tuple(r) for r in places.distinct().collect()]
+    if touched:
+        _replace_partitions(target.where(_in_partitions(parts, touched) & ~inside).unionByName(batch), table, parts, touched)

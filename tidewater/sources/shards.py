@@ -51,28 +51,25 @@ def dated_tables(rule: ShardRule, ctx: RunContext) -> list[tuple[str, str]]:
 
 
 def physical_tables(rule: ShardRule, ctx: RunContext | None = None) -> list[tuple[str, str]]:
-    """Every physical ``(db, table)`` of the logical table, each once."""
+    """Every physical ``(db, table)`` of the logical table, each once: the
+    numbered grid, then the product of the custom suffixes."""
     if rule.time_suffix:
         if ctx is None:
             raise ValueError("a date-suffixed table needs a run context")
         return dated_tables(rule, ctx)
-    dbs: list[str] = []
-    if rule.db_split:
-        dbs += [f"{rule.db}_{i}" for i in range(rule.db_start, rule.db_end + 1)]
-        if rule.db_other:
-            dbs.append(f"{rule.db}_other")
-    dbs += [f"{rule.db}{s}" for s in rule.custom_db_suffixes]
-    if not dbs:
-        dbs = [rule.db]
-    tables: list[str] = []
-    if rule.tb_split:
-        tables += [f"{rule.table}_{j}" for j in range(rule.tb_start, rule.tb_end + 1)]
-        if rule.tb_other:
-            tables.append(f"{rule.table}_other")
-    tables += [f"{rule.table}{s}" for s in rule.custom_tb_suffixes]
-    if not tables:
-        tables = [rule.table]
-    return _unique((d, t) for d in dbs for t in tables)
+    numbered_dbs = [f"{rule.db}_{i}" for i in range(rule.db_start, rule.db_end + 1)] if rule.db_split else []
+    if rule.db_split and rule.db_other:
+        numbered_dbs.append(f"{rule.db}_other")
+    numbered = [f"{rule.table}_{j}" for j in range(rule.tb_start, rule.tb_end + 1)] if rule.tb_split else []
+    if rule.tb_split and rule.tb_other:
+        numbered.append(f"{rule.table}_other")
+    grids = []
+    if numbered_dbs or numbered:
+        grids.append((numbered_dbs or [rule.db], numbered or [rule.table]))
+    if rule.custom_db_suffixes or rule.custom_tb_suffixes:
+        grids.append(([f"{rule.db}{s}" for s in rule.custom_db_suffixes] or [rule.db],
+                      [f"{rule.table}{s}" for s in rule.custom_tb_suffixes] or [rule.table]))
+    return _unique((d, t) for dbs, tables in grids or [([rule.db], [rule.table])] for d in dbs for t in tables)
 
 
 class ColocatedShards:

@@ -7,6 +7,8 @@ a string and never becomes an integer by inference.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,21 +21,22 @@ TEXT_SEPARATOR = "\u0001"
 TEXT_NULL = "\\N"
 # Escapes inside text fields: backslash, line feed, carriage return and the
 # separator, each written as a backslash pair.
-TEXT_ESCAPES = (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r"), ("\u0001", "\\1"))
+TEXT_ESCAPES = (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r"))
+SEPARATOR_ESCAPE = "\\1"
 
 
-def escape_text(value: Column) -> Column:
+def escape_text(value: Column, separator: str = TEXT_SEPARATOR) -> Column:
     """Escape a text field so it holds no line break or separator."""
-    for raw, escaped in TEXT_ESCAPES:
+    for raw, escaped in (*TEXT_ESCAPES, (separator, SEPARATOR_ESCAPE)):
         value = F.replace(value, F.lit(raw), F.lit(escaped))
     return value
 
 
-def unescape_text(value: Column) -> Column:
+def unescape_text(value: Column, separator: str = TEXT_SEPARATOR) -> Column:
     """Undo ``escape_text``. Splitting on escaped backslashes first leaves
     chunks in which every backslash starts one of the other escapes."""
     def chunk(c: Column) -> Column:
-        for raw, escaped in TEXT_ESCAPES[1:]:
+        for raw, escaped in (*TEXT_ESCAPES[1:], (separator, SEPARATOR_ESCAPE)):
             c = F.replace(c, F.lit(escaped), F.lit(raw))
         return c
     return F.array_join(F.transform(F.split(value, r"\\\\", -1), chunk), "\\")
@@ -45,13 +48,15 @@ def _partition_paths(base: str, ctx: RunContext | None, partition_column: str) -
     return [f"{base.rstrip('/')}/{partition_column}={ctx.partition_date}"]
 
 
-def _load_or_empty(spark: SparkSession, reader, paths: list[str], schema: StructType) -> DataFrame:
-    """Load ``paths``; a run partition that was never written reads as no rows."""
+def _load_or_empty(spark: SparkSession, reader, base: str, paths: list[str], schema: StructType) -> DataFrame:
+    """Load ``paths``; a run partition that was never written reads as no rows,
+    but a table that doesn't exist raises."""
     try:
         return reader.load(paths)
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
+        if "PATH_NOT_FOUND" not in str(exc) or paths == [base]:
             raise
+        spark.read.format("binaryFile").load(base)
         return spark.createDataFrame([], schema)
 
 
@@ -64,26 +69,34 @@ def columnar_scan(spark: SparkSession, base: str, names: list[str], ctx: RunCont
     """
     if partition_column is None:
         df = spark.read.format(fmt).load(base)
-        return df.toDF(*names[: len(df.columns)])
+        return df.select(*_by_position(df.schema.fields, names))
     paths = _partition_paths(base, ctx, partition_column)
     data_schema = spark.read.format(fmt).load(base).schema
     data_fields = [f for f in data_schema.fields if f.name != partition_column]
     schema = StructType(data_fields + [StructField(partition_column, StringType())])
-    df = _load_or_empty(spark, spark.read.format(fmt).schema(schema).option("basePath", base), paths, schema)
+    df = _load_or_empty(spark, spark.read.format(fmt).schema(schema).option("basePath", base), base, paths, schema)
     if ctx is not None and ctx.mode != "all":
         df = df.where(F.col(partition_column) == ctx.partition_date)
-    renamed = [F.col(f"`{f.name}`").alias(n) for f, n in zip(data_fields, names)]
-    return df.select(*renamed, F.col(partition_column))
+    return df.select(*_by_position(data_fields, names), F.col(partition_column))
+
+
+def _by_position(fields: list[StructField], names: list[str]) -> list[Column]:
+    """Stored fields under the given names; names beyond the stored fields are
+    NULL, and stored fields without a name raise."""
+    if len(fields) > len(names):
+        raise ValueError(f"stored columns without a name: {[f.name for f in fields[len(names):]]}")
+    return ([F.col(f"`{f.name}`").alias(n) for f, n in zip(fields, names)]
+            + [F.lit(None).cast("string").alias(n) for n in names[len(fields):]])
 
 
 def text_scan(spark: SparkSession, base: str, schema: StructType, ctx: RunContext | None = None,
               partition_column: str | None = "partition_date", separator: str = TEXT_SEPARATOR,
-              null_marker: str = TEXT_NULL) -> DataFrame:
+              null_marker: str = TEXT_NULL, escaped: bool = False) -> DataFrame:
     """Read delimited warehouse text by position into ``schema``.
 
     Lines are split on the separator and ``null_marker`` becomes NULL;
-    every other field, the empty string included, is unescaped and cast to
-    its declared type.
+    every other field, the empty string included, is cast to its declared
+    type. ``escaped`` undoes the escapes of this package's own text files.
     """
     paths = _partition_paths(base, ctx, partition_column) if partition_column else [base]
     reader = spark.read.option("lineSep", "\n")
@@ -92,14 +105,14 @@ def text_scan(spark: SparkSession, base: str, schema: StructType, ctx: RunContex
             StructType([StructField("value", StringType()), StructField(partition_column, StringType())]))
     raw_schema = StructType([StructField("value", StringType())]
                             + ([StructField(partition_column, StringType())] if partition_column else []))
-    raw = _load_or_empty(spark, reader.format("text"), paths, raw_schema)
-    parts = F.split(F.col("value"), separator.replace("\\", "\\\\") if separator != "\u0001" else "\u0001", -1)
+    raw = _load_or_empty(spark, reader.format("text"), base, paths, raw_schema)
+    parts = F.split(F.col("value"), re.escape(separator), -1)
     cols = []
     for i, field in enumerate(schema.fields):
         if partition_column and field.name == partition_column:
             continue
         value = parts.getItem(i)
-        value = F.when(value == F.lit(null_marker), F.lit(None)).otherwise(unescape_text(value))
+        value = F.when(value == F.lit(null_marker), F.lit(None)).otherwise(unescape_text(value, separator) if escaped else value)
         cols.append(value.cast(field.dataType).alias(field.name) if field.dataType != StringType()
                     else value.alias(field.name))
     if partition_column:
@@ -120,7 +133,7 @@ def sharded_partition_scan(spark: SparkSession, base: str, data_schema: StructTy
     fields = [f for f in data_schema.fields if f.name not in (partition_column, "db_id", "table_id")]
     schema = StructType(fields + [StructField(partition_column, StringType())] + SHARD_PARTITION_FIELDS)
     paths = _partition_paths(base, ctx, partition_column)
-    df = _load_or_empty(spark, spark.read.format(fmt).schema(schema).option("basePath", base), paths, schema)
+    df = _load_or_empty(spark, spark.read.format(fmt).schema(schema).option("basePath", base), base, paths, schema)
     if ctx is not None and ctx.mode != "all":
         df = df.where(F.col(partition_column) == ctx.partition_date)
     return df

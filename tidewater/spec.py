@@ -7,14 +7,15 @@ from datetime import datetime, timedelta
 
 from .functions.time import day_bounds, format_partition, midnight
 
-MODES = ("all", "update", "other")
+MODES = ("all", "update", "other", "retry", "action")
 
 
 @dataclass(frozen=True)
 class RunContext:
     """One run of a load.
 
-    ``mode`` is ``all`` (full), ``update`` (daily) or ``other`` (range).
+    ``mode`` is ``all`` (full), ``update`` (daily), ``other`` (range), or
+    ``retry`` or ``action`` for a daily load started again or by hand.
     ``partition_date`` is the ``yyyyMMdd`` load partition; the daily window
     follows it, not the wall clock, so a backfill loads the right day.
     ``clock`` is the run's load time, stamped on rows as the sync time.
@@ -30,6 +31,12 @@ class RunContext:
         if self.mode not in MODES:
             raise ValueError(f"mode must be one of {MODES}, got {self.mode!r}")
 
+    @property
+    def daily(self) -> bool:
+        """Whether the run loads its partition day; a load started again may
+        carry the window it had."""
+        return self.mode == "update" or self.mode in ("retry", "action") and (self.start is None or self.end is None)
+
     @property
     def day_start(self) -> datetime:
         return day_bounds(self.partition_date)[0]

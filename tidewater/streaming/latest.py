@@ -14,10 +14,10 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ..operators.dedup import latest_per_key
-from ..session import new_scratch_dir
+from ..session import new_scratch_dir, remove_scratch_dir
 
 BUCKET = "_bucket"
 
@@ -37,29 +37,42 @@ def _current_target(spark: SparkSession, path: str, schema: StructType) -> DataF
         raise
 
 
-def merge_latest(batch: DataFrame, target_path: str, keys: list[str], order, buckets: int) -> None:
+def _complete(spark: SparkSession, path: str) -> bool:
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def merge_latest(batch: DataFrame, target_path: str, keys: list[str], order, buckets: int,
+                 stage_path: str | None = None) -> None:
     """Merge one batch into the target, rewriting only touched buckets.
 
     The target rows of the touched buckets are selected by a semi-join on
     the bucket partition column, so dynamic partition pruning skips the
     other buckets' files; the merged rows only hold touched buckets, so the
     dynamic overwrite replaces exactly those.
+
+    The overwrite is not atomic. ``stage_path``, the same for every attempt at
+    a batch, holds the merged rows until they are in place: an attempt that
+    finds them complete applies them again instead of reading a target that
+    an interrupted attempt may have left without some of its buckets.
     """
     spark = batch.sparkSession
     columns = batch.columns
-    incoming = latest_per_key(batch, keys, order).withColumn(BUCKET, bucket_of(keys, buckets))
-    current = _current_target(spark, target_path, incoming.schema)
-    if current is not None:
-        touched = incoming.select(BUCKET).distinct()
-        current = current.join(touched, BUCKET, "left_semi").select(*columns, BUCKET)
-        merged = latest_per_key(current.unionByName(incoming), keys, order)
-    else:
+    stage = stage_path or new_scratch_dir(spark, "latest-merge")
+    schema = StructType([*batch.schema.fields, StructField(BUCKET, IntegerType())])
+    if not _complete(spark, stage):
+        incoming = latest_per_key(batch, keys, order).withColumn(BUCKET, bucket_of(keys, buckets))
+        current = _current_target(spark, target_path, schema)
         merged = incoming
-    stage = new_scratch_dir(spark, "latest-merge")
-    merged.write.partitionBy(BUCKET).parquet(stage)
-    staged = spark.read.schema(incoming.schema).parquet(stage)
-    (staged.select(*columns, BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        if current is not None:
+            touched = batch.select(bucket_of(keys, buckets).alias(BUCKET)).distinct()
+            current = current.join(touched, BUCKET, "left_semi").select(*columns, BUCKET)
+            merged = latest_per_key(current.unionByName(incoming), keys, order)
+        merged.select(*columns, BUCKET).write.mode("overwrite").parquet(stage)
+    staged = spark.read.schema(schema).parquet(stage)
+    (staged.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(target_path))
+    remove_scratch_dir(spark, stage)
 
 
 def read_latest(spark: SparkSession, target_path: str, schema: StructType) -> DataFrame:
@@ -78,7 +91,8 @@ def stream_latest(spark: SparkSession, landing_path: str, schema: StructType, ta
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     source = reader.load(landing_path)
     writer = (source.writeStream
-              .foreachBatch(lambda df, _epoch: merge_latest(df, target_path, keys, order, buckets))
+              .foreachBatch(lambda df, batch_id: merge_latest(df, target_path, keys, order, buckets,
+                                                              f"{checkpoint_location}/merge-{batch_id}"))
               .option("checkpointLocation", checkpoint_location))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
