@@ -113,7 +113,7 @@ def new_model(languages: list[str], hidden: int = HIDDEN, seed: int = 3) -> Lang
                          np.zeros(len(languages), np.float32))
 
 
-def train(windows: np.ndarray, labels: np.ndarray, languages: list[str], steps: int = 320, batch: int = 160,
+def train(windows: np.ndarray, labels: np.ndarray, languages: list[str], steps: int = 220, batch: int = 160,
           rate: float = 0.02, seed: int = 3) -> LanguageModel:
     """Fit to ``(window, byte)`` windows, drawing every language equally often."""
     model, rng = new_model(languages, seed=seed), np.random.default_rng(seed)
