@@ -163,39 +163,56 @@ def write_training_order(docs: DataFrame, folder: str, ranks_path: str, id_colum
         total += counts[part]
 
     def place(batches):
+        """Sequences by shard: all that a batch holds of a shard is one compressed row."""
+        codec = pa.Codec("zstd", 3)
         for batch in batches:
             slots = permute(base[batch["part"].to_numpy()] + batch["number"].to_numpy(), total, key)
-            yield pa.RecordBatch.from_arrays([pa.array(slots), batch["tokens"], batch["n_tokens"], batch["ids"]],
-                                             ["slot", "tokens", "n_tokens", "ids"])
+            order = np.argsort(slots)
+            batch, slots = batch.take(pa.array(order)), slots[order]
+            shard = slots // sequences_per_shard
+            cut = np.append(np.flatnonzero(np.diff(shard, prepend=-1)), len(shard)).astype(np.int32)
+            tokens = text_bytes(batch["tokens"].cast(pa.large_binary()))[0].reshape(len(slots), -1)
+            lists = [pa.ListArray.from_arrays(cut, x) for x in (pa.array(slots), batch["n_tokens"], batch["ids"])]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(shard[cut[:-1]]), pa.array([codec.compress(tokens[a:b].tobytes()).to_pybytes()
+                                                      for a, b in zip(cut[:-1], cut[1:])], pa.binary()), *lists],
+                ["shard", "tokens", "slots", "n_tokens", "ids"])
 
-    placed = packed.mapInArrow(place, f"slot long, tokens binary, n_tokens int, ids array<{kind}>")
-    shards = max(1, -(-total // sequences_per_shard))
-    dealt = placed.withColumn("shard", F.expr(f"slot div {sequences_per_shard}")).repartitionByRange(
-        shards, "shard").sortWithinPartitions("slot")
+    placed = packed.mapInArrow(place, "shard long, tokens binary, slots array<long>, n_tokens array<int>, "
+                                      f"ids array<array<{kind}>>")
+    dealt = placed.repartitionByRange(max(1, -(-total // sequences_per_shard)), "shard").sortWithinPartitions("shard")
 
     def write(batches):
         files, path = file_system(folder)
         files.create_dir(path, recursive=True)
-        attempt, shard, out = TaskContext.get().taskAttemptId(), None, None
-
-        def close():
-            if out is not None:
-                out.close()
-                files.move(f"{path}/.shard-{shard:06d}-{attempt}", f"{path}/shard-{shard:06d}.bin")
-
+        attempt, codec = TaskContext.get().taskAttemptId(), pa.Codec("zstd")
+
+        def finished(shard: int, rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+            table = pa.Table.from_batches(rows)
+            slots, n_tokens, ids = (table[c].combine_chunks().flatten() for c in ("slots", "n_tokens", "ids"))
+            sizes = [len(x) * length * 2 for x in table["slots"]]
+            tokens = b"".join(codec.decompress(x.as_buffer(), size).to_pybytes() for x, size in zip(table["tokens"], sizes))
+            order = np.argsort(slots.to_numpy())
+            with files.open_output_stream(f"{path}/.shard-{shard:06d}-{attempt}") as out:
+                out.write(np.frombuffer(tokens, np.uint8).reshape(len(order), -1)[order].tobytes())
+            files.move(f"{path}/.shard-{shard:06d}-{attempt}", f"{path}/shard-{shard:06d}.bin")
+            slots, n_tokens, ids = (x.take(pa.array(order)) for x in (slots, n_tokens, ids))
+            return pa.RecordBatch.from_arrays(
+                [slots, pa.array(np.full(len(order), shard)), pa.array(slots.to_numpy() % sequences_per_shard * length * 2),
+                 n_tokens, ids], ["slot", "shard", "offset", "n_tokens", name])
+
+        held: list[pa.RecordBatch] = []
         for batch in batches:
-            numbers = batch["shard"].to_numpy()
-            for i, tokens in enumerate(batch["tokens"]):
-                if numbers[i] != shard:
-                    close()
-                    shard = int(numbers[i])
-                    out = files.open_output_stream(f"{path}/.shard-{shard:06d}-{attempt}")
-                out.write(tokens.as_buffer())
-            slots = batch["slot"].to_numpy()
-            yield pa.RecordBatch.from_arrays(
-                [batch["slot"], batch["shard"], pa.array(slots % sequences_per_shard * length * 2), batch["n_tokens"],
-                 batch["ids"]], ["slot", "shard", "offset", "n_tokens", name])
-        close()
+            shard = batch["shard"].to_numpy()
+            cut = [0, *(np.flatnonzero(np.diff(shard)) + 1).tolist(), len(shard)]
+            for a, b in zip(cut[:-1], cut[1:]):
+                if a < b:
+                    if held and held[0]["shard"][0].as_py() != shard[a]:
+                        yield finished(held[0]["shard"][0].as_py(), held)
+                        held = []
+                    held.append(batch.slice(a, b - a))
+        if held:
+            yield finished(held[0]["shard"][0].as_py(), held)
 
     return stage(dealt.mapInArrow(write, f"slot long, shard long, offset long, n_tokens int, {name} array<{kind}>"), "slots")
 

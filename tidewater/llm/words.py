@@ -33,7 +33,7 @@ def slices(column: pa.Array, max_bytes: int = 4 << 20) -> Iterator[tuple[int, in
 
 
 def text_offsets(column: pa.Array) -> np.ndarray:
-    kind = np.int64 if pa.types.is_large_string(column.type) else np.int32
+    kind = np.int64 if pa.types.is_large_string(column.type) or pa.types.is_large_binary(column.type) else np.int32
     if not len(column):
         return np.zeros(1, np.int64)
     raw = np.frombuffer(column.buffers()[1], kind)[column.offset:column.offset + len(column) + 1]
@@ -43,7 +43,8 @@ def text_offsets(column: pa.Array) -> np.ndarray:
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of the texts and the offset where each text starts (NULL texts
     are empty)."""
-    column = column.fill_null("")
+    if column.null_count:
+        column = column.fill_null("")
     offsets = text_offsets(column)
     data = column.buffers()[2] if len(column) else None
     if data is None:
