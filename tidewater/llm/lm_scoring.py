@@ -41,7 +41,7 @@ def slot(key: np.ndarray) -> np.ndarray:
 
 
 def count_grams(texts: DataFrame, column: str) -> DataFrame:
-    """``(gram, n)`` over all texts, counted in each task before they are shuffled."""
+    """``(gram, n)`` over all texts, one row per n-gram and task."""
 
     def count(batches):
         held: list[pa.StructArray] = []
@@ -65,7 +65,7 @@ def count_grams(texts: DataFrame, column: str) -> DataFrame:
             yield from merged().cast(pa.schema([("gram", pa.int64()), ("n", pa.int64())])).to_batches()
 
     rows = texts.where(F.length(column) > 0).select(F.concat(F.lit(START), F.col(column)).alias("text"))
-    return rows.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return rows.mapInArrow(count, "gram long, n long")
 
 
 def gram_losses(target: DataFrame, background: DataFrame) -> DataFrame:
@@ -79,7 +79,9 @@ def gram_losses(target: DataFrame, background: DataFrame) -> DataFrame:
         "gram-counts")
     lower = None
     for order in range(1, ORDER + 1):
-        level = counts.groupBy((F.col("gram") % 256**order).alias("key")).agg(F.sum("t").alias("t"), F.sum("b").alias("b"))
+        level = counts.withColumnRenamed("gram", "key")
+        if order < ORDER:
+            level = counts.groupBy((F.col("gram") % 256**order).alias("key")).agg(F.sum("t").alias("t"), F.sum("b").alias("b"))
         level = level.withColumn("context", F.shiftright("key", 8))
         around = level.groupBy("context").agg(F.sum("t").alias("all_t"), F.sum("b").alias("all_b"))
         level = level.join(around, "context")
