@@ -105,7 +105,8 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
             seen.add(fresh.select("hash"))
 
     drops = found.join(keepers, ["hash", "doc"], "left_anti").groupBy("doc").agg(F.collect_list("hash").alias("drops"))
-    rows = docs.withColumn("doc", order).join(drops, "doc", "left")
+    # Both sides grow with the corpus, so the plan is the same at every size.
+    rows = docs.withColumn("doc", order).join(drops.hint("merge"), "doc", "left")
     texts = F.split(F.coalesce("text", F.lit("")), "\n", -1)
     gone = F.transform(key_hashes(F.col("text"), min_chars), lambda h: F.array_contains("drops", h))
     kept = F.when(F.col("drops").isNull(), F.coalesce("text", F.lit(""))).otherwise(
