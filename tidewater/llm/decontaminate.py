@@ -104,6 +104,7 @@ def contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", t
         "id", "item", F.floor((F.col("spot") - F.col("place")) / STEP).cast("int").alias("at")).distinct()
     spots = spots.join(items.select("item", "words"), "item").groupBy("id").agg(
         F.collect_list(F.struct("item", "at", "words")).alias("spots"))
+    spots = spots.hint("merge")  # grows with the corpus, like the texts
     both = docs.join(spots, docs["id"].eqNullSafe(spots["id"])).drop(spots["id"])
 
     def measure(batches):
