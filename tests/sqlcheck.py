@@ -11,7 +11,8 @@ import os
 import duckdb
 
 TABLES = ["reg_changes", "src_branches", "notice_docs", "case_index", "sync_projects", "sync_tasks",
-          "column_inventory", "sync_runs", "job_logs", "export_batches", "subscriptions", "deliveries"]
+          "column_inventory", "sync_runs", "job_logs", "export_batches", "subscriptions", "deliveries",
+          "dwd_rows"]
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:

@@ -5,11 +5,11 @@ exactly even where tied versions are not identical rows."""
 
 import pytest
 
-from tidewater.plans import changelog, exports, extract, metadata, reports
+from tidewater.plans import changelog, exports, extract, history, metadata, profile, reports
 
 from .sqlcheck import assert_same, connect
 
-MODULES = [changelog, exports, extract, metadata, reports]
+MODULES = [changelog, exports, extract, history, metadata, profile, reports]
 
 
 def _pairs():

@@ -108,3 +108,42 @@ def target_definitions(inventory: DataFrame, tasks: DataFrame, target_kind: str
     return allcols.select(
         "task_id", F.row_number().over(order).cast("int").alias("position"), "name", "column_type", "comment",
         "is_partition")
+
+
+def step_columns(tasks: DataFrame, inventory: DataFrame) -> DataFrame:
+    """What each active task's user-written step reads and writes, column by column.
+
+    ``writer_columns`` are the target's columns in order; ``reader_columns`` has what
+    feeds each of them: a source column or expression, ``now()`` for the sync time,
+    or ``NULL``. Exclusions and renames match names exactly. A task's own column
+    list, when it has one, stands for its source columns.
+    """
+    def listed(side: str):
+        columns = F.sort_array(F.collect_list(F.when(F.col("side") == side, F.struct("position", "name"))))
+        return F.transform(columns, lambda c: c["name"]).alias(f"_{side}")
+
+    def entry(text):
+        alias = F.regexp_extract(text, r"(?is)^.*\sas\s+(\S+)\s*$", 1)
+        reads = F.regexp_extract(text, r"(?is)^(.*\S)\s+as\s+\S+\s*$", 1)
+        return F.struct(F.when(alias == "", text).otherwise(alias).alias("name"),
+                        F.when(alias == "", text).otherwise(reads).alias("reads"))
+
+    def renamed(name):
+        return F.coalesce(F.get(F.filter("rename_columns", lambda r: r["source"] == name), F.lit(0))["target"], name)
+
+    nothing = F.array().cast("array<string>")
+    excluded = F.coalesce("exclude_columns", nothing)
+    names = inventory.groupBy("task_id").agg(listed("source"), listed("target"))
+    known = tasks.where("is_active").join(names, "task_id", "left")
+    source = F.when(F.size("columns") > 0, F.transform("columns", entry)).otherwise(
+        F.transform("_source", lambda n: F.struct(n.alias("name"), n.alias("reads"))))
+    source = F.filter(source, lambda c: ~F.array_contains(excluded, c["name"]))
+    source = F.transform(source, lambda c: F.struct(normalize_name_col(renamed(c["name"])).alias("name"), c["reads"].alias("reads")))
+    target = F.transform(F.filter("_target", lambda n: ~F.array_contains(excluded, n)), normalize_name_col)
+    partition = F.when(F.col("is_partition"), F.col("partition_column"))
+    target = F.filter(target, lambda n: ~n.eqNullSafe(partition))
+    stamped = F.when(F.col("is_add_sync_time"), F.col("sync_time_column"))
+    both = known.select("task_id", stamped.alias("_stamped"), source.alias("_reads"), F.coalesce(target, nothing).alias("writer_columns"))
+    feeds = F.transform("writer_columns", lambda n: F.when(n.eqNullSafe(F.col("_stamped")), "now()").otherwise(
+        F.coalesce(F.get(F.filter("_reads", lambda c: c["name"] == n), F.lit(0))["reads"], F.lit("NULL"))))
+    return both.select("task_id", feeds.alias("reader_columns"), "writer_columns")

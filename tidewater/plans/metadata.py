@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.inventory import (align_inventory, cast_inventory, drift_report, normalized_inventory,
-                                   target_definitions)
+                                   step_columns, target_definitions)
 from ..sources.tables import read_table
 
 
@@ -110,6 +110,41 @@ FROM cols
 """
 
 
+def run_bind_run_variables(spark: SparkSession, tables: str) -> DataFrame:
+    """The column lists that user-written steps receive as run variables."""
+    return step_columns(read_table(spark, tables, "sync_tasks"), read_table(spark, tables, "column_inventory"))
+
+
+BIND_RUN_VARIABLES_SQL = """
+WITH t AS (SELECT * FROM sync_tasks WHERE is_active),
+raw AS (
+  SELECT task_id, i AS position, columns[i] AS entry,
+         regexp_extract(columns[i], '(?is)^(.*\\S)\\s+as\\s+(\\S+)\\s*$', 2) AS alias,
+         regexp_extract(columns[i], '(?is)^(.*\\S)\\s+as\\s+(\\S+)\\s*$', 1) AS reads
+  FROM (SELECT task_id, columns, unnest(range(1, len(columns) + 1)) AS i FROM t)
+  UNION ALL
+  SELECT i.task_id, i.position, i.name, '', '' FROM column_inventory i JOIN t USING (task_id)
+  WHERE side = 'source' AND coalesce(len(columns), 0) = 0),
+called AS (SELECT task_id, position, CASE alias WHEN '' THEN entry ELSE alias END AS name,
+                  CASE alias WHEN '' THEN entry ELSE reads END AS reads FROM raw),
+renames AS (SELECT task_id, r.source AS old, r.target AS new FROM (SELECT task_id, unnest(rename_columns) AS r FROM t)),
+src AS (SELECT c.task_id, lower(replace(coalesce(r.new, c.name), '`', '')) AS name, arg_min(c.reads, c.position) AS reads
+        FROM called c JOIN t USING (task_id) LEFT JOIN renames r ON r.task_id = c.task_id AND r.old = c.name
+        WHERE NOT coalesce(list_contains(t.exclude_columns, c.name), false) GROUP BY 1, 2),
+tgt AS (SELECT t.task_id, i.position, lower(replace(i.name, '`', '')) AS name,
+               CASE WHEN t.is_add_sync_time THEN t.sync_time_column END AS stamped
+        FROM column_inventory i JOIN t USING (task_id)
+        WHERE i.side = 'target' AND NOT coalesce(list_contains(t.exclude_columns, i.name), false)
+          AND NOT (t.is_partition AND lower(replace(i.name, '`', '')) IS NOT DISTINCT FROM t.partition_column))
+SELECT t.task_id,
+       coalesce(list(CASE WHEN g.name = g.stamped THEN 'now()' ELSE coalesce(s.reads, 'NULL') END ORDER BY g.position)
+                FILTER (WHERE g.name IS NOT NULL), []) AS reader_columns,
+       coalesce(list(g.name ORDER BY g.position) FILTER (WHERE g.name IS NOT NULL), []) AS writer_columns
+FROM t LEFT JOIN tgt g ON g.task_id = t.task_id LEFT JOIN src s ON s.task_id = g.task_id AND s.name = g.name
+GROUP BY t.task_id
+"""
+
+
 def _spark_column_type(column_type: str) -> str:
     # Warehouse timestamps hold naive local time.
     return "timestamp_ntz" if column_type == "timestamp" else column_type

@@ -48,6 +48,13 @@ def overwrite_partition(df: DataFrame, path: str, partition_column: str = "parti
      .mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path))
 
 
+def replace_text_partitions(df: DataFrame, path: str, partition_columns: tuple[str, ...], separator: str = TEXT_SEPARATOR,
+                            compression: str | None = None) -> None:
+    """Replace the partitions present in ``df`` by delimited text files."""
+    (_writer(df, "text", compression, partition_columns, separator)
+     .mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path))
+
+
 def overwrite_table(df: DataFrame, path: str, partition_column: str | None = "partition_date",
                     fmt: str = "orc", compression: str | None = None, skip_empty: bool = True) -> bool:
     """Replace the whole table, history included. An empty batch leaves the

@@ -26,7 +26,10 @@ SEPARATOR_ESCAPE = "\\1"
 
 
 def escape_text(value: Column, separator: str = TEXT_SEPARATOR) -> Column:
-    """Escape a text field so it holds no line break or separator."""
+    """Escape a text field so it holds no line break or separator. Line breaks and
+    the characters that escapes consist of can't be separators."""
+    if len(separator) != 1 or separator in "\\\n\rnr1N":
+        raise ValueError(f"not a separator for escaped text: {separator!r}")
     for raw, escaped in (*TEXT_ESCAPES, (separator, SEPARATOR_ESCAPE)):
         value = F.replace(value, F.lit(raw), F.lit(escaped))
     return value
@@ -89,38 +92,37 @@ def _by_position(fields: list[StructField], names: list[str]) -> list[Column]:
             + [F.lit(None).cast("string").alias(n) for n in names[len(fields):]])
 
 
+def read_text_lines(spark: SparkSession, base: str, partitions: tuple[str, ...], ctx: RunContext | None = None) -> DataFrame:
+    """Lines of a text table as ``value``, with its partition columns as text."""
+    paths = _partition_paths(base, ctx, partitions[0]) if partitions else [base]
+    schema = StructType([StructField(c, StringType()) for c in ("value", *partitions)])
+    reader = spark.read.format("text").option("lineSep", "\n").option("basePath", base).schema(schema)
+    lines = _load_or_empty(spark, reader, base, paths, schema)
+    if partitions and ctx is not None and ctx.mode != "all":
+        lines = lines.where(F.col(partitions[0]) == ctx.partition_date)
+    return lines
+
+
 def text_scan(spark: SparkSession, base: str, schema: StructType, ctx: RunContext | None = None,
-              partition_column: str | None = "partition_date", separator: str = TEXT_SEPARATOR,
+              partition_column: str | tuple[str, ...] | None = "partition_date", separator: str = TEXT_SEPARATOR,
               null_marker: str = TEXT_NULL, escaped: bool = False) -> DataFrame:
     """Read delimited warehouse text by position into ``schema``.
 
     Lines are split on the separator and ``null_marker`` becomes NULL;
     every other field, the empty string included, is cast to its declared
     type. ``escaped`` undoes the escapes of this package's own text files.
+    Several partition columns can be named for a full read.
     """
-    paths = _partition_paths(base, ctx, partition_column) if partition_column else [base]
-    reader = spark.read.option("lineSep", "\n")
-    if partition_column:
-        reader = reader.option("basePath", base).schema(
-            StructType([StructField("value", StringType()), StructField(partition_column, StringType())]))
-    raw_schema = StructType([StructField("value", StringType())]
-                            + ([StructField(partition_column, StringType())] if partition_column else []))
-    raw = _load_or_empty(spark, reader.format("text"), base, paths, raw_schema)
+    partitions = (partition_column,) if isinstance(partition_column, str) else partition_column or ()
+    raw = read_text_lines(spark, base, partitions, ctx)
     parts = F.split(F.col("value"), re.escape(separator), -1)
     cols = []
-    for i, field in enumerate(schema.fields):
-        if partition_column and field.name == partition_column:
-            continue
+    for i, field in enumerate(f for f in schema.fields if f.name not in partitions):
         value = parts.getItem(i)
         value = F.when(value == F.lit(null_marker), F.lit(None)).otherwise(unescape_text(value, separator) if escaped else value)
         cols.append(value.cast(field.dataType).alias(field.name) if field.dataType != StringType()
                     else value.alias(field.name))
-    if partition_column:
-        cols.append(F.col(partition_column))
-    out = raw.select(*cols)
-    if partition_column and ctx is not None and ctx.mode != "all":
-        out = out.where(F.col(partition_column) == ctx.partition_date)
-    return out
+    return raw.select(*cols, *partitions)
 
 
 SHARD_PARTITION_FIELDS = [StructField("db_id", IntegerType()), StructField("table_id", IntegerType())]
