@@ -1,9 +1,9 @@
 """Document quality from supervised subword embeddings.
 
 Words, pairs of words and short byte sequences are hashed to rows of one table of
-vectors. A document is the mean of its vectors, and a softmax layer turns it into
-class probabilities. Vectors and layer are trained together by stochastic gradient
-descent in numpy.
+vectors. A document is the mean of its vectors, each of these kinds counting alike,
+and a softmax layer turns it into class probabilities. Vectors and layer are trained
+together by stochastic gradient descent in numpy.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from tidewater.sources.tables import read_table
 
 BUCKETS = 1 << 15
 BYTE_GRAMS = (3, 5)
+KINDS = 2 + len(BYTE_GRAMS)
+REPEATED = 0
 
 
 @dataclass
@@ -36,20 +38,21 @@ class QualityModel:
         its own share of the difference between the two classes.
         """
         share = self.vectors @ (self.output[:, 1] - self.output[:, 0])
-        total, count = np.zeros(len(texts)), np.zeros(len(texts))
+        total = np.zeros(len(texts))
         for rows, first, last in features(texts):
             running = np.concatenate([[0.0], np.cumsum(share[rows], dtype=np.float64)])
-            total += running[last] - running[first]
-            count += last - first
-        return 1 / (1 + np.exp(-(total / np.maximum(count, 1) + self.bias[1] - self.bias[0])))
+            total += (running[last] - running[first]) / np.maximum(last - first, 1) / KINDS
+        return 1 / (1 + np.exp(-(total + self.bias[1] - self.bias[0])))
 
 
 def features(texts: pa.Array):
     """For each kind of feature: table rows in text order, and where the features of
-    each text begin and end. Features never span two texts."""
+    each text begin and end. Features never span two texts. Any word that follows
+    itself gives the same pair, so repetition is learned from all words at once."""
     hashes, at = word_hashes(texts)
     yield (hashes >> np.uint64(49)).astype(np.int64), at[:-1], at[1:]
     pairs = (hashes[:-1] * ODD[0] + hashes[1:] * ODD[1]) >> np.uint64(49)
+    pairs[hashes[:-1] == hashes[1:]] = REPEATED
     yield pairs.astype(np.int64), np.minimum(at[:-1], len(pairs)), np.clip(at[1:] - 1, np.minimum(at[:-1], len(pairs)), None)
     data, at = text_bytes(texts)
     for size in BYTE_GRAMS:
@@ -102,12 +105,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label_column: str, id_column
             for start, stop in ((i, i + 1) for i in range(len(batch))):
                 found = np.zeros(BUCKETS)
                 for rows, first, last in features(batch["text"].slice(start, stop - start)):
-                    found += np.bincount(rows[first[0]:last[0]], minlength=BUCKETS)
+                    found += np.bincount(rows[first[0]:last[0]], minlength=BUCKETS) / max(1, last[0] - first[0]) / KINDS
                 own = np.flatnonzero(found)
-                share = found[own] / max(1, found.sum())
                 yield pa.RecordBatch.from_arrays(
                     [batch["id"].slice(start, 1), batch["label"].slice(start, 1),
-                     pa.array([own.astype(np.uint16).tobytes()]), pa.array([share.astype(np.float32).tobytes()])],
+                     pa.array([own.astype(np.uint16).tobytes()]), pa.array([found[own].astype(np.float32).tobytes()])],
                     ["id", "label", "own", "share"])
 
     found = texts.select("id", "label", "text").mapInArrow(
