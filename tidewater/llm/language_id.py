@@ -20,6 +20,7 @@ from tidewater.sources.tables import read_table
 
 HIDDEN = 8
 WINDOW = 96
+BLOCK = 1024
 UNKNOWN = "und"
 
 
@@ -144,10 +145,19 @@ def cut_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def sample_windows(docs: DataFrame, text: str, label: str, per_label: int, per_text: int = 4) -> tuple[np.ndarray, list[str]]:
-    """Windows from at most ``per_label`` texts of each label, ``per_text`` from each."""
-    chosen = docs.select(F.col(text).alias("text"), F.col(label).alias("label"), F.xxhash64(text).alias("order")).where(
-        F.col("label").isNotNull() & has_letter(F.col("text"))).withColumn("n", F.row_number().over(
-            Window.partitionBy("label").orderBy("order"))).where(F.col("n") <= per_label)
+    """Windows from at most ``per_label`` texts of each label, ``per_text`` from each.
+
+    The different texts of each label are counted first, so that only about twice as
+    many as are wanted are gathered and ranked, however large the corpus is.
+    """
+    texts = docs.select(F.col(text).alias("text"), F.col(label).alias("label"), F.xxhash64(text).alias("order")).where(
+        F.col("label").isNotNull() & has_letter(F.col("text")))
+    # One row per label, as many as the model has outputs.
+    counts = F.broadcast(texts.groupBy("label").agg(F.approx_count_distinct("order").alias("texts")))
+    share = F.shiftrightunsigned("order", 1) / F.lit(2.0**63)
+    near = texts.join(counts, "label").where(share * F.col("texts") <= 2 * per_label)
+    chosen = near.groupBy("label", "order").agg(F.min("text").alias("text")).withColumn("n", F.row_number().over(
+        Window.partitionBy("label").orderBy("order"))).where(F.col("n") <= per_label)
 
     def draw(batches):
         rng = np.random.default_rng(5)
@@ -191,9 +201,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text_column
     def label(texts: pa.Array) -> tuple[list[str], list[float]]:
         windows, length, first = cut_windows(texts)
         pooled = np.zeros((len(windows) + 1, len(model.languages)))
-        for a in range(0, len(windows), 2048):
-            found = model.probabilities(np.ascontiguousarray(windows[a:a + 2048].T))
-            found *= (np.arange(WINDOW)[:, None] < length[a:a + 2048])[:, :, None]
+        for a in range(0, len(windows), BLOCK):
+            found = model.probabilities(np.ascontiguousarray(windows[a:a + BLOCK].T))
+            found *= (np.arange(WINDOW)[:, None] < length[a:a + BLOCK])[:, :, None]
             pooled[a + 1:a + 1 + found.shape[1]] = found.sum(0)
         pooled = np.cumsum(pooled, 0)
         pooled = pooled[first[1:]] - pooled[first[:-1]]
