@@ -159,6 +159,20 @@ def test_quality_of_unseen_texts(spark):
     assert quality.fit_quality(docs.limit(0), docs, "good") is None
 
 
+def test_quality_knows_repetition_of_unseen_words(spark):
+    rng = random.Random(3)
+    rows = [(i, sentence(rng) if i % 2 else " ".join([f"w{i}"] * 30 + [f"v{i}"] * 10), i % 2) for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, good int")
+    model = quality.fit_quality(docs.where("doc_id < 80"), docs, "good")
+    assert all((r.score >= 0.7) == r.good for r in quality.score_quality(docs.where("doc_id >= 80"), model).collect())
+
+
+def test_language_sample_takes_different_texts(spark):
+    rows = [("the same words", "en")] * 3000 + [(f"text number {i}", "en") for i in range(900)] + [("ein Text", "de"), ("12", "de")]
+    windows, labels = language_id.sample_windows(spark.createDataFrame(rows, "text string, lang string"), "text", "lang", 50)
+    assert collections.Counter(labels) == {"en": 50, "de": 1} and len({w.tobytes() for w in windows}) == 51
+
+
 def test_losses_equal_a_plain_model(spark):
     target, corpus = ["abab", "abba"], ["abab", "bbbb", "Abc", None, ""]
     frame = [spark.createDataFrame([(i, t) for i, t in enumerate(x)], "doc_id long, text string") for x in (target, corpus)]
