@@ -273,3 +273,14 @@ def test_recent_deliveries_page(spark):
     got = [r.exec_id for r in recent_deliveries(df, 2, 5, customer_id=1).orderBy("position").collect()]
     ordered = sorted((r for r in rows if r[2] == 1), key=lambda r: (r[5], r[0]), reverse=True)
     assert got == [r[0] for r in ordered[5:10]]
+
+
+def test_colliding_names_are_reported_and_stay_aligned(spark):
+    from tidewater.operators.inventory import align_inventory, name_collisions, normalized_inventory
+    rows = [(1, "source", 1, "Id"), (1, "target", 1, "ID"), (1, "target", 2, "`id`"), (1, "target", 3, None),
+            (2, "source", 1, "a"), (2, "target", 1, "A")]
+    inventory = spark.createDataFrame(rows, "task_id long, side string, position int, name string")
+    assert [tuple(r) for r in name_collisions(inventory).collect()] == [(1, "target", "id", ["ID", "`id`"])]
+    aligned = {(r.task_id, r.position): r.source_name for r in align_inventory(inventory).collect()}
+    assert aligned == {(1, 1): "id", (1, 2): "id", (2, 1): "a"}
+    assert {r.task_id for r in normalized_inventory(inventory).collect()} == {2}

@@ -11,14 +11,19 @@ from ..functions.names import normalize_name_col
 from ..functions.types import logical_type_col, spark_type_col, warehouse_type_col
 
 
+def _lower_names(inventory: DataFrame) -> DataFrame:
+    return inventory.select("task_id", "side", "position", normalize_name_col(F.col("name")).alias("name"))
+
+
 def normalized_inventory(inventory: DataFrame) -> DataFrame:
     """Names with backticks removed and letters lower-cased.
 
     Two names of one task and side that normalise to the same name are a
     collision; that task fails, so none of its rows are returned.
+    ``name_collisions`` reports it.
     Normalising twice equals normalising once.
     """
-    norm = inventory.select("task_id", "side", "position", normalize_name_col(F.col("name")).alias("name"))
+    norm = _lower_names(inventory)
     per_name = Window.partitionBy("task_id", "side", "name")
     flagged = norm.withColumn("_copies", F.count(F.lit(1)).over(per_name))
     collided = flagged.where("_copies > 1").select("task_id").distinct()
@@ -26,16 +31,20 @@ def normalized_inventory(inventory: DataFrame) -> DataFrame:
 
 
 def name_collisions(inventory: DataFrame) -> DataFrame:
-    """Tasks and sides whose names collide after normalisation."""
-    norm = inventory.select("task_id", "side", normalize_name_col(F.col("name")).alias("name"))
-    return norm.groupBy("task_id", "side", "name").count().where("count > 1")
+    """Columns whose names are equal once normalised, with the names as they are
+    written; a load of such a task can't tell them apart."""
+    names = F.sort_array(F.collect_list("name")).alias("names")
+    return (inventory.where("name IS NOT NULL")
+            .groupBy("task_id", "side", normalize_name_col(F.col("name")).alias("column_name"))
+            .agg(names).where(F.size("names") > 1))
 
 
 def align_inventory(inventory: DataFrame, partition_column: str = "partition_date") -> DataFrame:
     """Per target column (except the partition column), the source column it
     takes its values from, or NULL when the target column is filled with
-    NULLs. Source-only columns do not appear."""
-    norm = normalized_inventory(inventory)
+    NULLs. Source-only columns do not appear. Target columns whose names
+    collide keep a row each; ``name_collisions`` reports them."""
+    norm = _lower_names(inventory)
     target = norm.where(F.col("side") == "target").where(F.col("name") != F.lit(partition_column))
     source = (norm.where(F.col("side") == "source")
               .select("task_id", F.col("name").alias("source_name")).distinct())

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.inventory import (align_inventory, cast_inventory, drift_report, normalized_inventory,
-                                   step_columns, target_definitions)
+from ..operators.inventory import (align_inventory, cast_inventory, drift_report, name_collisions,
+                                   normalized_inventory, step_columns, target_definitions)
 from ..sources.tables import read_table
 
 
@@ -21,6 +21,17 @@ WHERE task_id NOT IN (SELECT task_id FROM column_inventory GROUP BY task_id, sid
 """
 
 
+def run_name_collisions(spark: SparkSession, tables: str) -> DataFrame:
+    """Tasks that can't be loaded because two columns differ only in case or quotes."""
+    return name_collisions(read_table(spark, tables, "column_inventory"))
+
+
+NAME_COLLISIONS_SQL = """
+SELECT task_id, side, lower(replace(name, '`', '')) AS column_name, list_sort(list(name)) AS names
+FROM column_inventory WHERE name IS NOT NULL GROUP BY ALL HAVING count(*) > 1
+"""
+
+
 def run_align_to_target(spark: SparkSession, tables: str) -> DataFrame:
     return align_inventory(read_table(spark, tables, "column_inventory"))
 
