@@ -113,6 +113,50 @@ def test_jdbc_sinks_keep_definition_and_batch():
     assert log[2]["mode"] == "append" and log[2]["dbtable"] == "stage_t" and "truncate" not in log[2]
 
 
+class _Connection:
+    """Records statements instead of running them; one that holds ``fail`` raises."""
+
+    def __init__(self, fail="never"):
+        self.log, self.fail = [], fail
+
+    def cursor(self):
+        return self
+
+    def execute(self, statement):
+        self.log.append(statement)
+        if self.fail in statement:
+            raise RuntimeError(statement)
+
+    def commit(self):
+        self.log.append("commit")
+
+    def rollback(self):
+        self.log.append("rollback")
+
+    def close(self):
+        pass
+
+
+def test_jdbc_merge_runs_in_one_transaction(spark, monkeypatch):
+    from tidewater.sinks import jdbc
+
+    loads = []
+    monkeypatch.setattr(jdbc, "truncate_load_jdbc", lambda df, url, table, **options: loads.append(table))
+    batch = spark.createDataFrame([(1, "a"), (2, "b")], "id int, name string")
+    done, failed = _Connection(), _Connection("INSERT")
+    jdbc.merge_jdbc(batch, "jdbc:mysql://h/db", "t", "t_stage", lambda: done, keys=["id"], window="day = '2024-01-01'")
+    assert done.log == ["DELETE FROM t WHERE day = '2024-01-01'",
+                        "DELETE FROM t WHERE EXISTS (SELECT 1 FROM t_stage WHERE t_stage.`id` = t.`id`)",
+                        "INSERT INTO t (`id`, `name`) SELECT `id`, `name` FROM t_stage", "commit"]
+    with pytest.raises(RuntimeError):
+        jdbc.merge_jdbc(batch, "jdbc:mysql://h/db", "t", "t_stage", lambda: failed, keys=["id"])
+    assert failed.log[-1] == "rollback" and loads == ["t_stage"] * 2
+    for wrong in (batch.union(batch), batch.selectExpr("CAST(NULL AS int) AS id", "name")):
+        with pytest.raises(ValueError):
+            jdbc.merge_jdbc(wrong, "jdbc:mysql://h/db", "t", "t_stage", lambda: done, keys=["id"])
+    assert len(loads) == 2
+
+
 def test_scratch_folders_live_under_the_checkpoint_folder(spark):
     from tidewater.session import RECOMMENDED_CONF, checkpoint_root, new_scratch_dir
 
