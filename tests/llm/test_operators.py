@@ -199,6 +199,42 @@ def test_losses_equal_a_plain_model(spark):
             assert (r.n_bytes, r.target_loss, r.score) == (0, None, 0)
 
 
+def test_losses_are_exact_with_many_ngrams(spark):
+    rng = random.Random(6)
+    corpus = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=4000)) for _ in range(60)]
+    target, padded = corpus[:20], len(lm_scoring.START)
+
+    def model(texts):
+        counts = [collections.Counter() for _ in range(lm_scoring.ORDER + 1)]
+        for text in (lm_scoring.START + t for t in texts):
+            for at in range(padded, len(text)):
+                for order in range(lm_scoring.ORDER + 1):
+                    counts[order][text[at - order + 1:at + 1]] += 1
+        around = [collections.Counter() for _ in counts]
+        for order, grams in enumerate(counts):
+            for gram, n in grams.items():
+                around[order][gram[:-1]] += n
+
+        def loss(text):
+            total, text = 0.0, lm_scoring.START + text
+            for at in range(padded, len(text)):
+                p = 1 / 256
+                for order in range(1, lm_scoring.ORDER + 1):
+                    gram = text[at - order + 1:at + 1]
+                    p = (counts[order][gram] + lm_scoring.PRIOR * p) / (around[order][gram[:-1]] + lm_scoring.PRIOR)
+                total -= np.log(p)
+            return total / (len(text) - padded)
+        return loss
+
+    frame = [spark.createDataFrame(list(enumerate(x)), "doc_id long, text string") for x in (target, corpus)]
+    near, far = model(target), model(corpus)
+    found = lm_scoring.cross_entropy_difference(frame[1], frame[0]).collect()
+    assert sorted(r.doc_id for r in found) == list(range(60))
+    for r in found:
+        assert r.target_loss == pytest.approx(near(corpus[r.doc_id]), rel=1e-6)
+        assert r.background_loss == pytest.approx(far(corpus[r.doc_id]), rel=1e-6)
+
+
 def test_edited_test_items_are_found(spark):
     rng = random.Random(5)
     items = [(i, sentence(rng, n=30)) for i in range(5)]
