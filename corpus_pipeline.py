@@ -59,9 +59,12 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Every document once, and those of sources below their weight a second time,
-    until the corpus has grown by a quarter."""
-    return mix_sources(docs, source_levels(), WEIGHTS, budget=1.25, least_epochs=1, most_epochs=2).select(*docs.columns)
+    """As many words as there are, shared out by the weights of domains, languages and sources.
+
+    Sources above their weight give a random part of their documents, and those below
+    it repeat theirs, up to four times in all.
+    """
+    return mix_sources(docs, source_levels(), WEIGHTS).select(*docs.columns)
 
 
 def training_shards(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

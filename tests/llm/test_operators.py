@@ -276,6 +276,14 @@ def test_mix_takes_exactly_its_budget(docs):
     assert mixing.mix_sources(docs.limit(0), mixing.source_levels(), mixing.WEIGHTS).count() == 0
 
 
+def test_pipeline_mix_reaches_its_weights_with_a_large_source(spark):
+    rows = [(f"{i} b c d e", "en", f"src{s}") for s in range(20) for i in range(1000 if s == 0 else 100)]
+    mixed = corpus_pipeline.mixed_sources(spark, spark.createDataFrame(rows, "text string, lang string, source string"), "")
+    found = {r.source: r["count"] for r in mixed.groupBy("source").count().collect()}
+    assert len(found) == 20
+    assert all(n / sum(found.values()) == pytest.approx(0.05, abs=0.002) for n in found.values())
+
+
 @pytest.mark.parametrize("count", [1, 2, 3, 10, 1000, 4097])
 def test_slots_are_a_permutation(count):
     slots = training_order.permute(np.arange(count), count, 5)
