@@ -142,6 +142,18 @@ def test_neighbours_equal_brute_force(spark):
     assert vector_search.nearest_vectors(vectors.limit(0), vectors).count() == 0
 
 
+def test_most_neighbours_are_found_when_cells_are_skipped(spark):
+    points = np.random.default_rng(8).normal(size=(2000, 64))
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    unit, found = points / np.linalg.norm(points, axis=1, keepdims=True), collections.defaultdict(set)
+    for r in vector_search.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), least=0).collect():
+        found[r.query_id].add(r.vec_id)
+    exact = {q: set(np.argsort(-(unit @ unit[q]))[1:6].tolist()) for q in range(0, 2000, 20)}
+    assert all(len(found[q]) == 5 for q in exact)
+    recall = sum(len(found[q] & exact[q]) for q in exact) / 500
+    assert 0.9 <= recall < 1
+
+
 def test_cells_are_visited_by_summed_distance():
     rng = np.random.default_rng(2)
     a, b, sizes = rng.random(6), rng.random(6), rng.integers(0, 3, 36)
