@@ -52,9 +52,10 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def words(column: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+def words(column: pa.Array, lower: bool = True) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     """``(codes, distinct, offsets)``: every word of every text as an index into
-    the distinct words (a binary array), and each text's first word."""
+    the distinct words (a binary array), and each text's first word. Without
+    ``lower`` words keep their case."""
     data, text_at = text_bytes(column)
     solid = ~SPACE[data]
     first = solid.copy()
@@ -62,7 +63,7 @@ def words(column: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     inner = text_at[:-1][text_at[:-1] < len(data)]
     first[inner] = solid[inner]
     at = np.flatnonzero(first)
-    packed = LOWER[data[solid]]
+    packed = LOWER[data[solid]] if lower else data[solid]
     starts = np.append((np.cumsum(solid, dtype=np.int32)[at] - 1), len(packed)).astype(np.int32)
     array = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(starts), pa.py_buffer(packed)])
     coded = array.dictionary_encode()
