@@ -5,11 +5,11 @@ exactly even where tied versions are not identical rows."""
 
 import pytest
 
-from tidewater.plans import changelog, exports, extract, history, metadata, profile, reports
+from tidewater.plans import causes, changelog, exports, extract, history, metadata, profile, reports, schedule
 
 from .sqlcheck import assert_same, connect
 
-MODULES = [changelog, exports, extract, history, metadata, profile, reports]
+MODULES = [causes, changelog, exports, extract, history, metadata, profile, reports, schedule]
 
 
 def _pairs():

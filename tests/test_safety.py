@@ -12,7 +12,7 @@ from tidewater.plans.custom import RunVariables, run_sql_step
 from tidewater.plans.exports import export_progress
 from tidewater.plans.feeds import subscription_rows
 from tidewater.plans.loads import LoadResult, retry_failed
-from tidewater.plans.reports import outcome_events, record_run_outcomes
+from tidewater.plans.reports import blocked_loads, outcome_events, record_run_outcomes
 from tidewater.sinks.bulk import bulk_load
 from tidewater.sinks.files import write_files
 from tidewater.sinks.tables import upsert
@@ -43,6 +43,22 @@ def test_bulk_load_fails_before_touching_the_target(spark, table):
     assert rows(spark.table(table)) == [(2, "b")]
 
 
+def test_bulk_load_matches_names_whatever_their_case(spark, table):
+    spark.createDataFrame([], "id int, name string").write.saveAsTable(table)
+    bulk_load(spark.createDataFrame([("a", 1)], "Name string, ID int"), table)
+    assert rows(spark.table(table)) == [(1, "a")]
+    for columns in ("id int", "id int, name string, more int"):
+        with pytest.raises(ValueError, match="columns differ"):
+            bulk_load(spark.createDataFrame([], columns), table)
+
+
+def test_upsert_counts_rows_without_a_key(spark, table):
+    spark.createDataFrame([("a", 1)], "k string, v int").write.saveAsTable(table)
+    for _ in range(2):
+        assert upsert(spark.createDataFrame([(None, 5), ("a", 2)], "k string, v int"), table, ["k"]) == 1
+    assert rows(spark.table(table)) == [("a", 2)]
+
+
 def test_upsert_moves_a_key_between_partitions(spark, table):
     first = spark.createDataFrame([("a", 1, "p1"), ("b", 1, "p2"), ("c", 1, "p3")], "k string, v int, p string")
     first.write.partitionBy("p").saveAsTable(table)
@@ -125,8 +141,16 @@ def test_retry_keeps_mode_and_window(spark):
         seen[task] = (ctx.mode, ctx.partition_date, ctx.start, ctx.end)
         return LoadResult("success", 1)
 
-    retry_failed(spark, runs, datetime(2024, 3, 20, 12), runner)
+    ledger = f"retries_{uuid.uuid4().hex[:8]}"
+    retry_failed(spark, runs, datetime(2024, 3, 20, 12), runner, ledger_table=ledger)
     assert seen == {7: ("other", None, start, end), 8: ("action", "20240319", None, None)}
+    assert {r.task_id: (r.window_start, r.window_end) for r in spark.table(ledger).collect()} == {7: (start, end), 8: (None, None)}
+
+
+def test_a_successful_unknown_upstream_does_not_block(spark):
+    tasks = spark.createDataFrame([(1, 100), (2, 200), (3, 2)], "task_id long, depends_on_task_id long")
+    runs = spark.createDataFrame([(100, "20240310", 1), (2, "20240310", 0)], "task_id long, partition_date string, complit_state int")
+    assert rows(blocked_loads(tasks, runs, "20240310")) == [(2, 200, 1), (3, 2, 1)]
 
 
 def test_batch_stays_when_its_file_is_delivered_again(spark):

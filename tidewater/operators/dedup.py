@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
+from pyspark.sql.types import DoubleType, FloatType, MapType
 
 # Version order of a change-log row: newest update time first (NULL lowest),
 # then the highest change sequence, then the latest load stamp.
@@ -54,3 +54,14 @@ def latest_per_key(df: DataFrame, keys: list[str] | str = "md5_id", order=CHANGE
         cols += _tiebreak(df, keys, order)
     window = Window.partitionBy(*keys).orderBy(*cols)
     return df.withColumn("_rank", F.row_number().over(window)).where(F.col("_rank") == 1).drop("_rank")
+
+
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """One of each group of rows equal in every column. NULL equals NULL, and numbers
+    compare by value: 0.0 equals -0.0, NaN equals NaN. Values stay as they were."""
+    numbers = [f.name for f in df.schema if isinstance(f.dataType, (DoubleType, FloatType))]
+    if not numbers:
+        return df.distinct()
+    rows = df.select(*[F.col(f"`{c}`") for c in df.columns], F.struct(*[F.col(f"`{c}`") for c in numbers]).alias("_own"))
+    kept = rows.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.first("_own").alias("_own"))
+    return kept.select(*[F.col(f"_own.`{c}`") if c in numbers else F.col(f"`{c}`") for c in df.columns])

@@ -132,8 +132,8 @@ def step_columns(tasks: DataFrame, inventory: DataFrame) -> DataFrame:
         return F.transform(columns, lambda c: c["name"]).alias(f"_{side}")
 
     def entry(text):
-        alias = F.regexp_extract(text, r"(?is)^.*\sas\s+(\S+)\s*$", 1)
-        reads = F.regexp_extract(text, r"(?is)^(.*\S)\s+as\s+\S+\s*$", 1)
+        alias = F.regexp_extract(text, r"(?is)^.*\sas\s+([^\s()]+)\s*$", 1)
+        reads = F.regexp_extract(text, r"(?is)^(.*\S)\s+as\s+[^\s()]+\s*$", 1)
         return F.struct(F.when(alias == "", text).otherwise(alias).alias("name"),
                         F.when(alias == "", text).otherwise(reads).alias("reads"))
 

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.documents import nested_to_json, stringify_id
+from ..operators.union import union_all
 from ..operators.windows import daily_window, epoch_window, full_window, range_window, run_window_predicate
 from ..sources.documents import document_scan, index_scan, range_context
+from ..sources.ranges import balanced_ranges, range_conditions
 from ..sources.shards import ColocatedShards, physical_tables
 from ..sources.tables import read_table
 from ..spec import RunContext, ShardRule
@@ -202,3 +204,15 @@ FROM notice_docs WHERE update_time < TIMESTAMP '2024-03-01 00:00:00'
 def shard_names(df: DataFrame) -> DataFrame:
     """Distinct physical tables present in a read."""
     return df.select(*SHARD_COLUMNS).distinct().orderBy(*[F.col(c) for c in SHARD_COLUMNS])
+
+
+def run_balanced_reads(spark: SparkSession, tables: str) -> DataFrame:
+    """The rows that each of at most 64 parallel reads of the branch table finds."""
+    branch = logical_branch(spark, tables)
+    ranges = balanced_ranges(branch, "id")
+    if not ranges:
+        return spark.createDataFrame([], "range_no int, first_id long, last_id long, rows long")
+    reads = [branch.where(condition).select(F.lit(i).alias("range_no"), F.lit(first).cast("long").alias("first_id"),
+                                            F.lit(last).cast("long").alias("last_id"))
+             for i, (condition, (first, last)) in enumerate(zip(range_conditions("id", ranges), ranges), 1)]
+    return union_all(reads).groupBy("range_no", "first_id", "last_id").agg(F.count(F.lit(1)).alias("rows"))

@@ -25,7 +25,7 @@ from ..operators.shard import hex_shard
 from ..operators.windows import partition_window, run_bounds, run_window_predicate
 from ..sinks import files
 from ..sinks.ledger import LOAD_KEY, append_runs, read_ledger, run_row, run_rows, run_tuple
-from ..sinks.tables import reject_null_keys, replace_window, stage, upsert
+from ..sinks.tables import key_bucket, reject_null_keys, replace_window, stage, upsert
 from ..sources.documents import document_window, index_window
 from ..sources.shards import ColocatedShards, physical_tables
 from ..spec import RunContext, ShardRule
@@ -281,20 +281,32 @@ def replicate(spark: SparkSession, batch: DataFrame, ctx: RunContext, table: str
     return result
 
 
+KEY_BUCKET = "key_bucket"
+
+
 def publish(spark: SparkSession, change_log: DataFrame, first: str, last: str, table: str, *, key: str = "md5_id",
-            order=CHANGE_LOG_ORDER, task_id: int = 0, ledger_table: str | None = None) -> dict[str, tuple[int, int]]:
+            order=CHANGE_LOG_ORDER, task_id: int = 0, ledger_table: str | None = None,
+            buckets: int | None = None) -> dict[str, tuple[int, int]]:
     """Publish change-log partitions ``first..last`` to a keyed serving
     table by whole-row replace in date order, in one merge.
 
     The serving table keeps its other keys; each published key takes the
     row of the latest partition holding it. One ledger row per partition
     records the rows loaded; rows without a key are rejected and counted.
+    With ``buckets``, a new serving table is partitioned by a hash of the key
+    (column ``key_bucket``), and this and later publishes rewrite only the buckets
+    whose keys they bring.
     Returns ``{partition: (loaded, rejected)}``.
     """
     started = datetime.now()
     state, counts = publish_state(change_log, first, last, key, order)
     if spark.catalog.tableExists(table):
-        upsert(state, table, [key])
+        made_with = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}.get("key_buckets")
+        upsert(state, table, [key], *((KEY_BUCKET, int(made_with)) if made_with else ()))
+    elif buckets:
+        placed = state.withColumn(KEY_BUCKET, key_bucket([key], buckets)).hint("rebalance", F.col(KEY_BUCKET))
+        placed.write.format("parquet").partitionBy(KEY_BUCKET).saveAsTable(table)
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('key_buckets' = '{buckets}')")
     else:
         state.write.format("parquet").saveAsTable(table)
     per_partition = {r["partition_date"]: (int(r["rows"]), int(r["rejected"])) for r in counts.collect()}
@@ -342,7 +354,8 @@ def retry_failed(spark: SparkSession, runs: DataFrame, clock: datetime, runner,
         attempts.append((load["task_id"], load["partition_date"], load["execute_way"], result.state, result.rows))
         rows.append(run_tuple(run_id=next(_run_ids), task_id=load["task_id"], partition_date=load["partition_date"],
                               execute_way=load["execute_way"], state=result.state, numrows=result.rows,
-                              started_at=started, finished_at=datetime.now(), remark=remark))
+                              started_at=started, finished_at=datetime.now(), remark=remark,
+                              window_start=window["window_start"], window_end=window["window_end"]))
     if ledger_table is not None and rows:
         append_runs(run_rows(spark, rows), ledger_table)
     return attempts

@@ -130,8 +130,8 @@ BIND_RUN_VARIABLES_SQL = """
 WITH t AS (SELECT * FROM sync_tasks WHERE is_active),
 raw AS (
   SELECT task_id, i AS position, columns[i] AS entry,
-         regexp_extract(columns[i], '(?is)^(.*\\S)\\s+as\\s+(\\S+)\\s*$', 2) AS alias,
-         regexp_extract(columns[i], '(?is)^(.*\\S)\\s+as\\s+(\\S+)\\s*$', 1) AS reads
+         regexp_extract(columns[i], '(?is)^(.*\\S)\\s+as\\s+([^\\s()]+)\\s*$', 2) AS alias,
+         regexp_extract(columns[i], '(?is)^(.*\\S)\\s+as\\s+([^\\s()]+)\\s*$', 1) AS reads
   FROM (SELECT task_id, columns, unnest(range(1, len(columns) + 1)) AS i FROM t)
   UNION ALL
   SELECT i.task_id, i.position, i.name, '', '' FROM column_inventory i JOIN t USING (task_id)

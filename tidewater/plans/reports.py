@@ -380,15 +380,17 @@ def blocked_loads(tasks: DataFrame, runs: DataFrame, partition_date: str) -> Dat
     """Tasks not done for the date whose upstream chain reaches a task not
     done, followed to any depth: ``blocked_by`` is the first such task and
     ``hops`` the steps to it. A chain that ends, or cycles back to a task
-    already walked, does not block; an upstream id naming no task has no
-    successful run and blocks. All tasks count, active or not.
+    already walked, does not block; an upstream id naming no task is done or
+    not by the same rule. All tasks count, active or not.
 
     The walk is a breadth-first frontier advanced by one join per hop; each
     frontier row carries the tasks it has passed, so cycles stop. The loop
     ends when the frontier is empty, after at most the longest chain.
     """
     done = successes(runs, partition_date).select("task_id").distinct().withColumn("done", F.lit(True))
-    nodes = (tasks.select("task_id", F.col("depends_on_task_id").alias("parent"))
+    unknown = tasks.select(F.col("depends_on_task_id").alias("task_id")).where("task_id IS NOT NULL").distinct().join(
+        tasks, "task_id", "left_anti").withColumn("parent", F.lit(None).cast("bigint"))
+    nodes = (tasks.select("task_id", F.col("depends_on_task_id").alias("parent")).unionByName(unknown)
              .join(done, "task_id", "left").select("task_id", "parent", F.coalesce("done", F.lit(False)).alias("done")))
     checkpoint_root(tasks.sparkSession)
     frontier = (nodes.where(~F.col("done") & F.col("parent").isNotNull())
@@ -399,7 +401,6 @@ def blocked_loads(tasks: DataFrame, runs: DataFrame, partition_date: str) -> Dat
     while True:
         cur = frontier.join(step, "at", "left")
         cur = cur.checkpoint()
-        # an upstream without a successful run blocks, also when it is not a known task
         blocked = cur.where(~F.coalesce(F.col("at_done"), F.lit(False)) & ~F.array_contains("path", F.col("at")))
         hit = blocked.select("task_id", F.col("at").alias("blocked_by"), F.col("hops").cast("int").alias("hops"))
         found = hit if found is None else found.unionByName(hit)
@@ -419,8 +420,10 @@ def run_blocked_loads(spark: SparkSession, tables: str, partition_date: str = "2
 BLOCKED_LOADS_SQL = """
 WITH RECURSIVE done AS (
   SELECT DISTINCT task_id FROM sync_runs WHERE partition_date = '20240310' AND complit_state = 1),
-nodes AS (SELECT t.task_id, t.depends_on_task_id AS parent, d.task_id IS NOT NULL AS is_done
-          FROM sync_tasks t LEFT JOIN done d USING (task_id)),
+nodes AS (SELECT t.task_id, t.parent, d.task_id IS NOT NULL AS is_done
+          FROM (SELECT task_id, depends_on_task_id AS parent FROM sync_tasks
+                UNION ALL SELECT DISTINCT depends_on_task_id, CAST(NULL AS BIGINT) FROM sync_tasks
+                WHERE depends_on_task_id NOT IN (SELECT task_id FROM sync_tasks)) t LEFT JOIN done d USING (task_id)),
 walk AS (
   SELECT n.task_id, n.parent AS at, 1 AS hops, [n.task_id] AS path
   FROM nodes n WHERE NOT n.is_done AND n.parent IS NOT NULL
@@ -461,12 +464,12 @@ GROUP BY task_id, partition_date, execute_way
 
 # -- job logs -----------------------------------------------------------------
 
-def parse_job_logs(logs: DataFrame) -> DataFrame:
-    """Rows read, failed rows and the empty-input flag of every log."""
+def parse_job_logs(logs: DataFrame, *keep: str | Column) -> DataFrame:
+    """Rows read, failed rows and the empty-input flag of every log, and the columns in ``keep``."""
     text = F.trim(F.col("content"), F.lit(" \t\r\n"))
     return logs.select("log_id", "run_id", marker_count(text, ROWS_READ_MARKER).alias("rows_read"),
                        marker_count(text, FAILED_ROWS_MARKER).alias("failed_rows"),
-                       has_empty_input(text).alias("empty_input"), "engine", "exit_code")
+                       has_empty_input(text).alias("empty_input"), "engine", "exit_code", *keep)
 
 
 def run_parse_job_logs(spark: SparkSession, tables: str) -> DataFrame:

@@ -62,6 +62,16 @@ def assign_batches(df: DataFrame, max_rows: int = BATCH_MAX_ROWS, max_bytes: int
     return with_len.mapInArrow(_batcher(max_rows, max_bytes), schema)
 
 
+def match_names(df: DataFrame, schema: StructType) -> DataFrame:
+    """``df`` with the column names and order of ``schema``, matched whatever their case.
+    Missing, surplus and doubled columns raise."""
+    own, wanted = sorted(c.lower() for c in df.columns), sorted(f.name.lower() for f in schema)
+    if own != wanted:
+        raise ValueError(f"columns differ: the source has {own}, the target {wanted}")
+    sources = {c.lower(): F.col(f"`{c}`") for c in df.columns}
+    return df.select(*[sources[f.name.lower()].alias(f.name) for f in schema])
+
+
 @dataclass
 class BulkLoadResult:
     rows: int
@@ -77,13 +87,14 @@ def bulk_load(df: DataFrame, table: str, *, max_rows: int = BATCH_MAX_ROWS, max_
               delete_window: Column | None = None) -> BulkLoadResult:
     """Pre-delete (``truncate`` the table, or delete the rows matching
     ``delete_window``), run the pre-statements, then load ``df`` into
-    ``table``. A row with a value that does not convert to the target's type
+    ``table``. Columns match by name, whatever their case; one that either side
+    lacks raises. A row with a value that does not convert to the target's type
     counts as failed, and any failed row fails the run (raises) before the
     target is touched."""
     spark = df.sparkSession
     target_schema = spark.table(table).schema
     path = new_scratch_dir(spark, "bulk-payload")
-    assign_batches(df, max_rows, max_bytes).write.parquet(path)
+    assign_batches(match_names(df, target_schema), max_rows, max_bytes).write.parquet(path)
     staged = spark.read.parquet(path)
     stats = staged.groupBy("_batch").agg(F.count(F.lit(1)).alias("n"), F.sum("_bytes").alias("b")).agg(
         F.count(F.lit(1)).alias("batches"), F.max("n").alias("max_rows"), F.max("b").alias("max_bytes"),

@@ -147,10 +147,11 @@ def _replace_partitions(new_state: DataFrame, table: str, parts: list[str], touc
 
 
 def upsert(batch: DataFrame, table: str, keys: list[str], bucket_column: str | None = None,
-           buckets: int | None = None) -> None:
+           buckets: int | None = None) -> int:
     """Merge a batch with one row per key into a keyed table: an incoming
     row replaces the whole row with the same key; other rows stay. A batch
-    that repeats a key raises.
+    that repeats a key raises. Rows without a key are left out; returns their
+    number.
 
     On a partitioned table only the partitions that hold or receive rows of
     the batch's keys are rewritten. When the table is partitioned by
@@ -164,20 +165,23 @@ def upsert(batch: DataFrame, table: str, keys: list[str], bucket_column: str | N
         if buckets is None:
             raise ValueError("a bucketed upsert needs the bucket count")
         batch = batch.withColumn(bucket_column, key_bucket(keys, buckets))
-    with staged(batch.select(*target.columns), "upsert") as rows:
+    with staged(batch.select(*target.columns), "upsert") as every_row:
+        rows, keyless = reject_null_keys(every_row, keys)
+        rejected = keyless.count()
         repeated = rows.groupBy(*keys).count().where("count > 1").first()
         if repeated is not None:
             raise ValueError(f"the batch repeats the key {tuple(repeated)[:-1]}")
         if not parts:
             with staged(merged_state(target, rows, keys), "new-state") as new_state:
                 insert_overwrite(new_state, table)
-            return
+            return rejected
         places = rows.select(*parts)
         if bucket_column is None:
             places = places.unionByName(target.join(rows.select(*keys), keys, "left_semi").select(*parts))
         touched = [tuple(r) for r in places.distinct().collect()]
         if touched:
             _replace_partitions(merged_state(target.where(_in_partitions(parts, touched)), rows, keys), table, parts, touched)
+    return rejected
 
 
 def replace_window(batch: DataFrame, table: str, in_window: Column) -> None:

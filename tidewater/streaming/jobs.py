@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
@@ -23,8 +25,10 @@ def incremental_sync(spark: SparkSession, landing_path: str, schema: StructType,
 
 
 def stream_run_ledger(spark: SparkSession, landing_path: str, target_path: str, checkpoint_location: str, *,
-                      buckets: int = 16, max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Maintain the current state of every load from ledger events."""
+                      buckets: int = 16, max_files_per_trigger: int | None = None, available_now: bool = True,
+                      after: Callable[[SparkSession, int], None] | None = None):
+    """Maintain the current state of every load from ledger events. ``after`` is called
+    after each batch, see ``stream_latest``."""
     return stream_latest(spark, landing_path, LEDGER_SCHEMA, target_path, checkpoint_location, LOAD_KEY,
                          LEDGER_ORDER, buckets=buckets, max_files_per_trigger=max_files_per_trigger,
-                         available_now=available_now)
+                         available_now=available_now, after=after)

@@ -11,6 +11,8 @@ processed, so a restart resumes where it stopped and no file is taken twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +39,22 @@ def _current_target(spark: SparkSession, path: str, schema: StructType) -> DataF
         raise
 
 
+def _fix_buckets(spark: SparkSession, path: str, buckets: int) -> None:
+    """Note the bucket count beside the target's files; raise if it has another one,
+    with which keys would be looked for in the wrong buckets."""
+    note = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_buckets")
+    files = note.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(note):
+        stream = files.open(note)
+        known = stream.readInt()
+        if known != buckets:
+            raise ValueError(f"{path} has {known} buckets, not {buckets}")
+    else:
+        stream = files.create(note)
+        stream.writeInt(buckets)
+    stream.close()
+
+
 def _complete(spark: SparkSession, path: str) -> bool:
     marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
     return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
@@ -49,7 +67,8 @@ def merge_latest(batch: DataFrame, target_path: str, keys: list[str], order, buc
     The target rows of the touched buckets are selected by a semi-join on
     the bucket partition column, so dynamic partition pruning skips the
     other buckets' files; the merged rows only hold touched buckets, so the
-    dynamic overwrite replaces exactly those.
+    dynamic overwrite replaces exactly those. Rows are gathered by bucket; adaptive
+    execution spreads a large bucket over several tasks.
 
     The overwrite is not atomic. ``stage_path``, the same for every attempt at
     a batch, holds the merged rows until they are in place: an attempt that
@@ -60,6 +79,7 @@ def merge_latest(batch: DataFrame, target_path: str, keys: list[str], order, buc
     columns = batch.columns
     stage = stage_path or new_scratch_dir(spark, "latest-merge")
     schema = StructType([*batch.schema.fields, StructField(BUCKET, IntegerType())])
+    _fix_buckets(spark, target_path, buckets)
     if not _complete(spark, stage):
         incoming = latest_per_key(batch, keys, order).withColumn(BUCKET, bucket_of(keys, buckets))
         current = _current_target(spark, target_path, schema)
@@ -70,29 +90,37 @@ def merge_latest(batch: DataFrame, target_path: str, keys: list[str], order, buc
             merged = latest_per_key(current.unionByName(incoming), keys, order)
         merged.select(*columns, BUCKET).write.mode("overwrite").parquet(stage)
     staged = spark.read.schema(schema).parquet(stage)
-    (staged.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (staged.hint("rebalance", F.col(BUCKET)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(target_path))
     remove_scratch_dir(spark, stage)
 
 
 def read_latest(spark: SparkSession, target_path: str, schema: StructType) -> DataFrame:
-    """The target without its bucket column."""
-    return spark.read.parquet(target_path).select(*[f.name for f in schema.fields])
+    """The target without its bucket column; without rows before the first batch."""
+    stored = _current_target(spark, target_path, StructType([*schema.fields, StructField(BUCKET, IntegerType())]))
+    return spark.createDataFrame([], schema) if stored is None else stored.select(*schema.names)
 
 
 def stream_latest(spark: SparkSession, landing_path: str, schema: StructType, target_path: str,
                   checkpoint_location: str, keys: list[str], order, *, buckets: int = 64,
-                  max_files_per_trigger: int | None = None, available_now: bool = True):
+                  max_files_per_trigger: int | None = None, available_now: bool = True,
+                  after: Callable[[SparkSession, int], None] | None = None):
     """Start the stream over ``landing_path`` (declared schema, never
     inferred). With ``available_now`` it processes every file present and
-    stops; otherwise it keeps running. Returns the streaming query."""
+    stops; otherwise it keeps running. ``after`` is called with the session and the
+    batch's number once a batch is merged, again if the batch is repeated after a
+    restart. Returns the streaming query."""
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     source = reader.load(landing_path)
-    writer = (source.writeStream
-              .foreachBatch(lambda df, batch_id: merge_latest(df, target_path, keys, order, buckets,
-                                                              f"{checkpoint_location}/merge-{batch_id}"))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_latest(batch, target_path, keys, order, buckets, f"{checkpoint_location}/merge-{batch_id}")
+        if after:
+            after(batch.sparkSession, batch_id)
+
+    writer = (source.writeStream.foreachBatch(merge)
               .option("checkpointLocation", checkpoint_location))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
