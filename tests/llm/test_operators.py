@@ -309,6 +309,9 @@ def test_shards_read_back_to_the_texts(docs, texts):
     found = training_order.write_training_order(docs, folder, ranks, length=64, sequences_per_shard=50).collect()
     raw = np.concatenate([np.fromfile(f, "<u2").reshape(-1, 64) for f in sorted(glob.glob(folder + "/*.bin"))])
     assert len(raw) == len(found) and sorted(r.slot for r in found) == list(range(len(raw)))
+    for slot in (0, 49, 50, 73, len(raw)):
+        rest = list(training_order.read_sequences(folder, slot, length=64, sequences_per_shard=50))
+        assert len(rest) == len(raw) - slot and all(map(np.array_equal, rest, raw[slot:]))
     numbers = training_order.permute(np.arange(len(raw)), len(raw), 0, back=True)
     tokens, (encoding, _) = raw[np.argsort(numbers)].ravel().tolist(), training_order._encoding(open(ranks, "rb").read())
     back = []

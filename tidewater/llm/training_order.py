@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import base64
 import functools
+import itertools
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,7 @@ from tidewater.sources.tables import read_table
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ROUNDS = 6
-KEPT_PIECES = 400_000
+SHARDS_PER_TASK = 8
 
 
 def permute(numbers: np.ndarray, count: int, key: int, back: bool = False) -> np.ndarray:
@@ -61,9 +63,34 @@ def file_system(path: str) -> tuple[pa.fs.FileSystem, str]:
 
 
 @functools.lru_cache(2)
-def _encoding(ranks: bytes) -> tuple[tiktoken.Encoding, dict[bytes, bytes]]:
+def _encoding(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
+    """The encoding, and the size in bytes of each token."""
     table = {base64.b64decode(a): int(b) for a, b in (line.split() for line in ranks.splitlines() if line)}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={}), {}
+    sizes = np.zeros(max(table.values(), default=0) + 1, np.int64)
+    sizes[list(table.values())] = list(map(len, table))
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={}), sizes
+
+
+def _encode_pieces(pieces: pa.Array, ranks: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens of all pieces, one piece after the other, and the number of each.
+
+    Pieces from white space to a visible ASCII character are encoded as one text, as no
+    token spans two of them; the few others are encoded one by one.
+    """
+    encoding, sizes = _encoding(ranks)
+    data, at = text_bytes(pieces)
+    joins = SPACE[data[at[:-1]]] & ~SPACE[data[at[1:] - 1]] & (data[at[1:] - 1] < 128)
+    joined, ends = text_bytes(pieces.filter(pa.array(joins)))
+    found = encoding.encode_to_numpy(joined.tobytes().decode()).astype(np.uint16)
+    count = np.zeros(len(pieces), np.int64)
+    count[joins] = np.diff(np.searchsorted(np.cumsum(sizes[found]), ends, "right"))
+    others = [np.array(encoding.encode_ordinary(x.decode()), np.uint16) for x in pieces.filter(pa.array(~joins)).to_pylist()]
+    count[~joins] = list(map(len, others))
+    tokens = np.empty(count.sum(), np.uint16)
+    own = np.repeat(joins, count)
+    tokens[own] = found
+    tokens[~own] = np.concatenate([np.zeros(0, np.uint16), *others])
+    return tokens, count
 
 
 def tokenize(texts: pa.Array, ranks: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -72,30 +99,23 @@ def tokenize(texts: pa.Array, ranks: bytes) -> tuple[np.ndarray, np.ndarray]:
     Texts are cut before white space that follows a visible ASCII character. No token
     spans such a place, so every distinct piece is encoded once.
     """
-    encoding, known = _encoding(ranks)
     data, at = text_bytes(texts)
     space = SPACE[data]
     first = np.zeros(len(data), bool)
     first[1:] = space[1:] & ~space[:-1] & (data[:-1] < 128)
     first[at[:-1][at[:-1] < at[1:]]] = True
     cuts = np.flatnonzero(first)
+    if not len(cuts):
+        return np.zeros(0, np.uint16), np.zeros(len(at), np.int64)
     offsets = np.append(cuts, len(data)).astype(np.int32)
     coded = pa.Array.from_buffers(pa.binary(), len(cuts), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).dictionary_encode()
-    if len(known) > KEPT_PIECES:
-        known.clear()
-    pieces = []
-    for piece in coded.dictionary.to_pylist():
-        found = known.get(piece)
-        if found is None:
-            found = known[piece] = np.array(encoding.encode_ordinary(piece.decode()), np.uint16).tobytes()
-        pieces.append(found)
-    size = np.array([len(p) // 2 for p in pieces], np.int64)
+    tokens, size = _encode_pieces(coded.dictionary, ranks)
     start = np.cumsum(size) - size
     codes = coded.indices.to_numpy()
-    sizes = size[codes] if len(codes) else np.zeros(0, np.int64)
+    sizes = size[codes]
     ends = np.cumsum(sizes)
-    source = np.arange(ends[-1] if len(ends) else 0) + np.repeat((start[codes] if len(codes) else sizes) - (ends - sizes), sizes)
-    return np.frombuffer(b"".join(pieces), np.uint16)[source], np.append(0, ends)[np.searchsorted(cuts, at)]
+    source = np.arange(ends[-1]) + np.repeat(start[codes] - (ends - sizes), sizes)
+    return tokens[source], np.append(0, ends)[np.searchsorted(cuts, at)]
 
 
 def write_training_order(docs: DataFrame, folder: str, ranks_path: str, id_column: str = "doc_id", text_column: str = "text",
@@ -142,7 +162,7 @@ def write_training_order(docs: DataFrame, folder: str, ranks_path: str, id_colum
 
         for batch in batches:
             ids = batch["id"].type
-            for start, stop in slices(batch["text"]):
+            for start, stop in slices(batch["text"], 8 << 20):
                 found, at = tokenize(batch["text"].slice(start, stop - start), ranks.value)
                 found = np.insert(found, at[1:], end_id)
                 begins = at[:-1] + np.arange(stop - start) + len(left)
@@ -180,7 +200,8 @@ def write_training_order(docs: DataFrame, folder: str, ranks_path: str, id_colum
 
     placed = packed.mapInArrow(place, "shard long, tokens binary, slots array<long>, n_tokens array<int>, "
                                       f"ids array<array<{kind}>>")
-    dealt = placed.repartitionByRange(max(1, -(-total // sequences_per_shard)), "shard").sortWithinPartitions("shard")
+    tasks = max(1, -(-total // (sequences_per_shard * SHARDS_PER_TASK)))
+    dealt = placed.repartitionById(tasks, (F.col("shard") / SHARDS_PER_TASK).cast("int")).sortWithinPartitions("shard")
 
     def write(batches):
         files, path = file_system(folder)
@@ -217,6 +238,20 @@ def write_training_order(docs: DataFrame, folder: str, ranks_path: str, id_colum
     return stage(dealt.mapInArrow(write, f"slot long, shard long, offset long, n_tokens int, {name} array<{kind}>"), "slots")
 
 
+def read_sequences(folder: str, slot: int = 0, length: int = 1024, sequences_per_shard: int = 4096) -> Iterator[np.ndarray]:
+    """Token ids of the sequences from ``slot`` on, in training order, so that training can
+    go on where it stopped. ``length`` and ``sequences_per_shard`` are those of the writer."""
+    files, path = file_system(folder)
+    for shard in itertools.count(slot // sequences_per_shard):
+        name = f"{path}/shard-{shard:06d}.bin"
+        if files.get_file_info(name).type == pa.fs.FileType.NotFound:
+            return
+        with files.open_input_file(name) as stream:
+            stream.seek(max(0, slot - shard * sequences_per_shard) * length * 2)
+            while data := stream.read(length * 2):
+                yield np.frombuffer(data, "<u2")
+
+
 def run_training_order(spark: SparkSession, tables: str) -> DataFrame:
     """All documents as 1,024-token sequences in training order; one row per sequence."""
     return materialise(read_table(spark, tables, "documents"))
