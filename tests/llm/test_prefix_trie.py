@@ -45,6 +45,7 @@ def made_up():
     rows += [(c, 0, "user", "the same") for c in range(100, 140)]
     rows += [(200, None, None, None), (200, 3, None, "late"), (200, 3, "user", "late"), (200, 3, "user", "a"),
              (201, 0, "user", "yes"), (201, 0, "user", "yes"), (None, 0, "user", "lost"), (202, 0, "user", "long " * 100_000)]
+    rows += [(c, t, "user", f"turn {t if t < split else c * 1000 + t}") for c, split in ((300, 14), (301, 12), (302, 14)) for t in range(90 + c % 3)]
     rng.shuffle(rows)
     return rows
 

@@ -5,12 +5,17 @@ nodes left over from one turn deeper; equal prefixes merge into one node, which
 loses its last turn and moves up. Sizes of subtrees grow on the way, so every node
 is finished the moment it is found. Copies merge before they move, so that a prefix
 shared by very many conversations is one row by the time it reaches the next depth.
+
+Last turns that no other conversation shares have nothing to merge with; they are
+peeled off in one go. So there is one round for each depth that conversations share,
+however long a single one of them may be.
 """
 
 from __future__ import annotations
 
 import hashlib
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,6 +97,47 @@ def copies(conversations: DataFrame) -> DataFrame:
         _digest_ends, "path array<binary>, sizes array<long>, conv_id long, n_convs long, ends_sha256 string")
 
 
+SUMS = ("n_children", "n_leaves", "saved_tokens")
+NODE = ("node binary, parent binary, depth long, conv_id long, n_convs long, ends_sha256 string, "
+        "n_children long, n_leaves long, saved_tokens long")
+
+
+def _own_turns(batches):
+    """The nodes of turns from ``own_from`` on, which belong to one group of copies alone."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            first, last = row["own_from"], len(row["path"]) - 1
+            count = last - first + 1
+            saved = np.cumsum(row["sizes"][:first - 1:-1])[::-1] * (row["n_convs"] - 1)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(row["path"][first:], pa.binary()), pa.array(row["path"][first - 1:-1], pa.binary()),
+                pa.array(np.arange(first, last + 1)), pa.array(np.full(count, row["conv_id"])),
+                pa.array(np.full(count, row["n_convs"])), pa.array([None] * (count - 1) + [row["ends_sha256"]], pa.string()),
+                pa.array((np.arange(first, last + 1) < last).astype(np.int64)), pa.array(np.ones(count, np.int64)), pa.array(saved)],
+                [field.split()[0] for field in NODE.split(", ")])
+
+
+def peel_own_turns(ended: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(nodes, waiting)``: the nodes that a single group of copies has for itself, and what
+    each group brings to the deepest node it shares, by ``depth``."""
+    prefixes = ended.select(F.element_at("path", -1).alias("end"), F.posexplode("path").alias("depth", "node"))
+    alone = prefixes.groupBy("node").agg(F.count(F.lit(1)).alias("groups"), F.min("end").alias("end"), F.min("depth").alias("depth"))
+    own = alone.where("groups = 1 AND depth > 0").groupBy("end").agg(F.min("depth").alias("own_from"))
+    groups = stage(ended.join(own, F.element_at("path", -1) == F.col("end"), "left").drop("end"), "peeled-conversations")
+    peeled, whole = groups.where("own_from IS NOT NULL"), groups.where("own_from IS NULL")
+    last = F.slice("sizes", F.col("own_from") + 1, F.size("sizes"))
+    saved = (F.col("n_convs") - 1) * F.aggregate(last, F.lit(0).cast("long"), lambda total, size: total + size)
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    columns = ["conv_id", "n_convs"]
+    waiting = whole.select((F.size("path") - 1).alias("depth"), "path", "sizes", *columns, "ends_sha256",
+                           *[none.alias(c) for c in SUMS]).unionByName(peeled.select(
+                               (F.col("own_from") - 1).alias("depth"), F.slice("path", F.lit(1), F.col("own_from")).alias("path"),
+                               F.slice("sizes", F.lit(1), F.col("own_from")).alias("sizes"), *columns,
+                               F.lit(None).cast("string").alias("ends_sha256"), one.alias("n_children"), one.alias("n_leaves"),
+                               saved.alias("saved_tokens")))
+    return peeled.mapInArrow(_own_turns, NODE), stage(waiting, "waiting-conversations")
+
+
 def prefix_trie(conversations: DataFrame) -> DataFrame:
     """One row per distinct sequence of first turns, from the empty one on.
 
@@ -101,35 +147,32 @@ def prefix_trie(conversations: DataFrame) -> DataFrame:
     once saves in its subtree, in bytes. An empty table has no nodes.
     """
     spark = conversations.sparkSession
-    ended = stage(copies(conversations).withColumn("depth", F.size("path") - 1), "ended-conversations")
-    deepest = ended.agg(F.max("depth")).first()[0]
+    nodes, waiting = peel_own_turns(stage(copies(conversations), "ended-conversations"))
+    deepest = waiting.agg(F.max("depth")).first()[0]
     folder, left = new_scratch_dir(spark, "trie-levels"), None
     for depth in range(-1 if deepest is None else deepest, -1, -1):
-        rows = ended.where(F.col("depth") == depth).select(
-            "path", "sizes", "conv_id", "n_convs", "ends_sha256", *[F.lit(0).cast("long").alias(c) for c in
-                                                                    ("n_children", "n_leaves", "saved_tokens")])
+        rows = waiting.where(F.col("depth") == depth).drop("depth")
         if left is not None:
             rows = rows.unionByName(left.select(
                 F.slice("path", 1, depth + 1).alias("path"), F.slice("sizes", 1, depth + 1).alias("sizes"), "conv_id",
                 "n_convs", F.lit(None).cast("string").alias("ends_sha256"), F.lit(1).cast("long").alias("n_children"),
                 "n_leaves", "saved_tokens"))
-        nodes = rows.groupBy(F.element_at("path", -1).alias("node")).agg(
+        level = rows.groupBy(F.element_at("path", -1).alias("node")).agg(
             F.first("path").alias("path"), F.first("sizes").alias("sizes"), F.min("conv_id").alias("conv_id"),
-            F.max("ends_sha256").alias("ends_sha256"),
-            *[F.sum(c).alias(c) for c in ("n_convs", "n_children", "n_leaves", "saved_tokens")])
-        nodes = nodes.withColumns({
+            F.max("ends_sha256").alias("ends_sha256"), *[F.sum(c).alias(c) for c in ("n_convs", *SUMS)])
+        level = level.withColumns({
             "n_leaves": F.greatest("n_leaves", F.lit(1)),
             "saved_tokens": F.col("saved_tokens") + (F.col("n_convs") - 1) * F.element_at("sizes", -1)})
-        nodes.write.parquet(f"{folder}/depth={depth}")
-        left = spark.read.schema(nodes.schema).parquet(f"{folder}/depth={depth}")
-    if left is None:
-        return spark.createDataFrame([], "conv_id long, depth long, parent_conv_id long, n_convs long, n_children long, "
-                                         "n_leaves long, saved_tokens long, ends_sha256 string")
-    nodes = spark.read.parquet(folder)
+        level.write.parquet(f"{folder}/depth={depth}")
+        left = spark.read.schema(level.schema).parquet(f"{folder}/depth={depth}")
+    if left is not None:
+        shared = spark.read.schema(left.schema.add("depth", "long")).parquet(folder)
+        nodes = nodes.unionByName(shared.withColumn("parent", F.get("path", F.size("path") - 2)).drop("path", "sizes"))
+    nodes = stage(nodes, "trie-nodes")
     parents = nodes.where("n_children > 0").select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
-    return nodes.withColumn("parent", F.get("path", F.size("path") - 2)).join(parents, "parent", "left").select(
-        "conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves",
-        "saved_tokens", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+    return nodes.join(parents, "parent", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
 
 
 def share_openings(conversations: DataFrame, among: int = 5, longest: int = 9) -> DataFrame:
