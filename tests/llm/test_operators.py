@@ -255,12 +255,36 @@ def test_edited_test_items_are_found(spark):
     rows = [(0, sentence(rng, n=500) + " " + items[0][1].upper() + " " + sentence(rng)), (1, " ".join(edited)),
             (2, sentence(rng, n=400)), (3, None), (None, items[2][1]), (4, items[0][1]), (4, items[0][1])]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("item", F.lit("x"))
-    tests = spark.createDataFrame(items + [(None, "a b c d"), (9, "two words"), (10, None)], "item_id long, text string")
+    tests = spark.createDataFrame(items + [(None, "a b c d"), (9, "not there"), (10, None), (11, " ")], "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.score for r in decontaminate.contaminated(docs, tests).collect()}
     assert set(found) == {(0, 0), (1, 1), (None, 2), (4, 0)} and found[0, 0] == 1 and 0.6 <= found[1, 1] < 1
     assert decontaminate.contaminated(docs, tests.limit(0)).count() == 0
 
 
+def test_short_edited_items_are_all_found(spark):
+    """Items of 1 to 14 words, each edited at random, against an alignment of all pairs."""
+    rng = random.Random(11)
+    items = [[rng.choice("abcdefgh") + str(rng.randrange(6)) for _ in range(1 + i % 14)] for i in range(84)]
+    passages = []
+    for item in items * 4:
+        words = list(item)
+        for _ in range(rng.randrange(1 + len(item) * 2 // 5)):
+            at = rng.randrange(len(words))
+            words[at:at + rng.randrange(2)] = rng.choice([[], ["new"], ["new", "er"]])
+            words = words or ["gone"]
+        passages.append(["x"] * rng.randrange(90) + words + ["y"] * rng.randrange(3))
+    code = {w: i + 2 for i, w in enumerate(sorted({w for t in items + passages for w in t}))}
+    texts = decontaminate._rows([np.array([code[w] for w in p], np.uint64) for p in passages], 0)
+    expected = {}
+    for i, item in enumerate(items):
+        scores = decontaminate.align(texts, np.array([[code[w] for w in item]] * len(texts), np.uint64)) / len(item)
+        expected |= {(d, i): score for d, score in enumerate(scores) if score >= 0.6}
+    docs, tests = (spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(x)], f"{name} long, text string")
+                   for x, name in ((passages, "doc_id"), (items, "item_id")))
+    found = {(r.doc_id, r.item_id): r.score for r in decontaminate.contaminated(docs, tests).collect()}
+    assert found == pytest.approx(expected) and len(expected) > 200
+
+
 def test_alignment_counts_edits():
     words = np.arange(2, 12, dtype=np.uint64)
     passages = [words, np.delete(words, 4), np.insert(words, 5, 99), np.where(words == 6, 99, words)]

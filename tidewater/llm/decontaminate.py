@@ -1,14 +1,17 @@
 """Training documents that contain test items, exactly or edited.
 
-Runs of three words that are rare in the corpus are the seeds that bring a passage
-and a test item together; a Smith-Waterman alignment of their words then measures
-how much of the item the passage holds.
+An item's word pairs that are rarest in the corpus are the seeds that bring a passage
+and the item together; a Smith-Waterman alignment of their words then measures how
+much of the item the passage holds.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from tidewater.llm.staging import stage
 from tidewater.llm.words import shingle_hashes, slices, word_hashes
 from tidewater.sources.tables import read_table
 
-SEED_WORDS = 3
+SEED_WORDS = 2
 FILTER_BITS = 24
 STEP = 64
 
@@ -44,18 +47,48 @@ def _rows(arrays: list[np.ndarray], filler: int) -> np.ndarray:
     return out
 
 
+def _filter(seeds: DataFrame) -> Broadcast:
+    """A bit for every value that the first ``FILTER_BITS`` bits of a seed can have, set if a seed has it."""
+    marks = seeds.select(F.shiftrightunsigned("seed", 64 - FILTER_BITS).alias("mark")).distinct().toArrow()["mark"]
+    known = np.zeros(1 << FILTER_BITS, bool)
+    known[marks.to_numpy()] = True
+    return seeds.sparkSession.sparkContext.broadcast(np.packbits(known))
+
+
+def _met(batches: Iterator[pa.RecordBatch], packed: np.ndarray, widths: list[int]) -> Iterator[tuple]:
+    """``(ids, seeds, owners, spots)`` per slice of texts: the runs of words that pass the filter,
+    the row of ``ids`` whose text holds each, and its place there."""
+    known = np.unpackbits(packed).view(bool)
+    for batch in batches:
+        for start, stop in slices(batch["text"]):
+            hashes, at = word_hashes(batch["text"].slice(start, stop - start))
+            for width in widths:
+                if len(hashes) < width:
+                    continue
+                seeds = shingle_hashes(hashes, width)
+                met = np.flatnonzero(known[seeds >> np.uint64(64 - FILTER_BITS)])
+                owner = np.searchsorted(at, met, side="right") - 1
+                inside = met + width <= at[owner + 1]
+                met, owner = met[inside], owner[inside]
+                yield batch["id"].slice(start, stop - start), seeds[met], owner, met - at[owner]
+
+
 def contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                  item_id: str = "item_id", item_text: str = "text", least: float = 0.6) -> DataFrame:
     """``(id, item, score)`` for documents that hold a test item.
 
     ``score`` is the alignment score divided by the words of the item: 1 for an exact
-    copy, ``least`` when a fifth of the words are replaced. A document is compared
-    with an item if they share one of the item's rarest seeds; so many are taken that
-    edits within ``least`` can't destroy them all, so common seeds are left out
-    without losing a match. Items of fewer than three words, NULL texts and NULL item
-    ids take no part; rows that repeat an id are aligned one by one and report their
-    best score. Other columns are ignored.
+    copy, ``least`` when a fifth of the words are replaced. Edits break at most as many of
+    an item's word pairs as they cost points, so a match lacks a share of ``1 - least`` of
+    them at most. Taking that many of the rarest pairs and one more as seeds therefore
+    leaves common pairs out without losing a match. An item of one word is its own seed.
+    ``least`` must be over a half.
+
+    Items without words, NULL texts and NULL item ids take no part; rows that repeat an
+    id are aligned one by one and report their best score. Other columns are ignored.
     """
+    if not 0.5 < least <= 1:
+        raise ValueError("least must be over 0.5 and at most 1")
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     items = items.select(F.col(item_id).alias("item"), F.col(item_text).alias("text")).where("item IS NOT NULL").distinct()
     item_kind, kind = (x.dataType.simpleString() for x in (items.schema["item"], docs.schema["id"]))
@@ -65,7 +98,7 @@ def contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", t
             for start, stop in slices(batch["text"]):
                 hashes, at = word_hashes(batch["text"].slice(start, stop - start))
                 for i, (a, b) in enumerate(zip(at[:-1], at[1:])):
-                    if b - a >= SEED_WORDS:
+                    if b > a:
                         seeds = shingle_hashes(hashes[a:b], SEED_WORDS).view(np.int64)
                         yield pa.RecordBatch.from_arrays(
                             [batch["item"].slice(start + i, 1), pa.array([hashes[a:b].tobytes()]), pa.array([b - a], pa.int32()),
@@ -73,33 +106,27 @@ def contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", t
 
     items = stage(items.mapInArrow(cut, f"item {item_kind}, words binary, size int, seeds array<long>"), "items")
     seeds = items.select("item", "words", "size", F.posexplode("seeds").alias("place", "seed"))
-    marks = seeds.select(F.shiftrightunsigned("seed", 64 - FILTER_BITS).alias("mark")).distinct().toArrow()["mark"]
-    known = np.zeros(1 << FILTER_BITS, bool)
-    known[marks.to_numpy()] = True
-    packed = docs.sparkSession.sparkContext.broadcast(np.packbits(known))
+    widths = [r[0] for r in items.select(F.least("size", F.lit(SEED_WORDS))).distinct().collect()]
+    every = _filter(seeds)
 
-    def find(batches):
-        filter_ = np.unpackbits(packed.value).view(bool)
-        for batch in batches:
-            for start, stop in slices(batch["text"]):
-                hashes, at = word_hashes(batch["text"].slice(start, stop - start))
-                if len(hashes) < SEED_WORDS:
-                    continue
-                seeds = shingle_hashes(hashes, SEED_WORDS)
-                met = np.flatnonzero(filter_[seeds >> np.uint64(64 - FILTER_BITS)])
-                owner = np.searchsorted(at, met, side="right") - 1
-                inside = met + SEED_WORDS <= at[owner + 1]
-                met, owner = met[inside], owner[inside]
-                yield pa.RecordBatch.from_arrays(
-                    [batch["id"].take(pa.array(owner + start)), pa.array(seeds[met].view(np.int64)),
-                     pa.array((met - at[owner]).astype(np.int32))], ["id", "seed", "spot"])
+    def count(batches):
+        for _, found, _, _ in _met(batches, every.value, widths):
+            seed, n = np.unique(found, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(seed.view(np.int64)), pa.array(n)], ["seed", "n"])
 
-    hits = stage(docs.mapInArrow(find, f"id {kind}, seed long, spot int"), "seed-hits")
-    common = hits.groupBy("seed").agg(F.count("*").alias("n"))
+    common = docs.mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("item", "words").orderBy(F.coalesce("n", F.lit(0)), "seed", "place"))
     rare = seeds.join(common, "seed", "left").withColumn("rank", rank).where(
-        F.col("rank") <= F.floor(F.col("size") * (2 * (1 - least))) + 1)
+        F.col("rank") <= F.floor(F.col("size") * (1 - least) + 1e-9) + 1)
     rare = stage(rare.select("seed", "item", "place"), "rare-seeds")
+    chosen = _filter(rare)
+
+    def find(batches):
+        for ids, found, owner, spot in _met(batches, chosen.value, widths):
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(owner)), pa.array(found.view(np.int64)),
+                                              pa.array(spot.astype(np.int32))], ["id", "seed", "spot"])
+
+    hits = docs.mapInArrow(find, f"id {kind}, seed long, spot int")
     spots = hits.join(rare, "seed").select(
         "id", "item", F.floor((F.col("spot") - F.col("place")) / STEP).cast("int").alias("at")).distinct()
     spots = spots.join(items.select("item", "words"), "item").groupBy("id").agg(
