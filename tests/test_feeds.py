@@ -2,6 +2,8 @@
 
 from datetime import datetime
 
+from pyspark.sql import Observation
+
 from tidewater.plans.feeds import subscription_rows
 
 SUBS_SCHEMA = ("sub_id long, customer_id long, full_partition string, start_partition_date string, "
@@ -47,6 +49,8 @@ def _expected():
         if mode == "upsert":
             best = {}
             for kind, r in got:
+                if r[0] is None:
+                    continue
                 rank = (r[2] is not None, r[2] or datetime.min, r[3], r[4])
                 if r[0] not in best or rank > best[r[0]][0]:
                     best[r[0]] = (rank, kind, r)
@@ -63,6 +67,21 @@ def test_feed_matches_delivery_rule(spark):
     assert got == _expected()
 
 
+def test_each_subscription_has_its_own_filter(spark):
+    """Many filters at once; those that don't fit the table or fail on a row spare the others."""
+    texts = [f"change_id = {i % 7} AND {i} = {i}" for i in range(400)]
+    texts += [" \n", "no_such_column = 1", "province = = 'A'", "1 / (change_id - 3) > 0", "CAST(province AS INT) = 1", "change_id"]
+    subs = spark.createDataFrame([(i, 1, "20240102", None, "1", "0", "append", t, True) for i, t in enumerate(texts)]
+                                 + [(999, 1, "20240102", None, "1", "0", "upsert", None, True)], SUBS_SCHEMA)
+    table = spark.createDataFrame([(f"k{i}" if i else None, "20240102", T, i, T, "A") for i in range(7)], TABLE_SCHEMA)
+    rejected = Observation()
+    found = {}
+    for r in subscription_rows(subs, table, rejected=rejected).collect():
+        found.setdefault(r.sub_id, set()).add(r.change_id)
+    assert found == {i: {i % 7} for i in range(400)} | {400: set(range(7)), 403: {4, 5, 6}, 999: set(range(1, 7))}
+    assert rejected.get == {"rows": 1}
+
+
 def test_apply_feed_by_mode(spark):
     import tempfile
     import uuid

@@ -5,11 +5,11 @@ exactly even where tied versions are not identical rows."""
 
 import pytest
 
-from tidewater.plans import causes, changelog, deliveries, exports, extract, history, layout, metadata, profile, reports, schedule
+from tidewater.plans import causes, changelog, deliveries, exports, extract, feeds, history, layout, metadata, profile, reports, schedule
 
 from .sqlcheck import assert_same, connect
 
-MODULES = [causes, changelog, deliveries, exports, extract, history, layout, metadata, profile, reports, schedule]
+MODULES = [causes, changelog, deliveries, exports, extract, feeds, history, layout, metadata, profile, reports, schedule]
 
 
 def _pairs():

@@ -1,5 +1,6 @@
 """Loads that must not lose, repeat or silently change rows."""
 
+import os
 import tempfile
 import uuid
 from datetime import datetime
@@ -81,6 +82,10 @@ def test_scans_keep_all_columns_and_report_missing_tables(spark):
     for ctx in (None, RunContext("update", "20240101")):
         with pytest.raises(Exception, match="PATH_NOT_FOUND"):
             text_scan(spark, path + "-missing", spark.read.parquet(path).schema, ctx).count()
+    os.makedirs(f"{path}/partition_date=20240100")
+    with open(f"{path}/partition_date=20240100/a.parquet", "w") as broken:  # deliberately corrupted for the test
+        broken.write("no table file")
+    assert columnar_scan(spark, path, ["a", "b"], RunContext("update", "20240101"), fmt="parquet").count() == 1
 
 
 def test_plain_text_and_other_separators(spark):

@@ -67,17 +67,23 @@ def columnar_scan(spark: SparkSession, base: str, names: list[str], ctx: RunCont
                   fmt: str = "orc", partition_column: str | None = "partition_date") -> DataFrame:
     """Read a columnar table, naming data fields by position from ``names``.
 
-    A full run reads every partition; other runs read the run's partition
-    only. Unpartitioned tables are read whole.
+    A full run reads every partition; other runs list and read the run's
+    partition only. Unpartitioned tables are read whole.
     """
     if partition_column is None:
         df = spark.read.format(fmt).load(base)
         return df.select(*_by_position(df.schema.fields, names))
     paths = _partition_paths(base, ctx, partition_column)
-    data_schema = spark.read.format(fmt).load(base).schema
-    data_fields = [f for f in data_schema.fields if f.name != partition_column]
+    reader = spark.read.format(fmt).option("basePath", base)
+    try:
+        stored = reader.load(paths).schema
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc) or paths == [base]:
+            raise
+        stored = reader.load(base).schema
+    data_fields = [f for f in stored.fields if f.name != partition_column]
     schema = StructType(data_fields + [StructField(partition_column, StringType())])
-    df = _load_or_empty(spark, spark.read.format(fmt).schema(schema).option("basePath", base), base, paths, schema)
+    df = _load_or_empty(spark, reader.schema(schema), base, paths, schema)
     if ctx is not None and ctx.mode != "all":
         df = df.where(F.col(partition_column) == ctx.partition_date)
     return df.select(*_by_position(data_fields, names), F.col(partition_column))
