@@ -15,6 +15,7 @@ from tidewater.plans.feeds import subscription_rows
 from tidewater.plans.loads import LoadResult, retry_failed
 from tidewater.plans.reports import blocked_loads, outcome_events, record_run_outcomes
 from tidewater.sinks.bulk import bulk_load
+from tidewater.sinks import tables
 from tidewater.sinks.files import write_files
 from tidewater.sinks.tables import upsert
 from tidewater.sources.shards import physical_tables
@@ -71,6 +72,18 @@ def test_upsert_moves_a_key_between_partitions(spark, table):
         upsert(spark.createDataFrame([("a", 2, "p2"), ("a", 3, "p1")], first.schema), table, ["k"])
 
 
+def test_window_replace_touches_only_its_months(spark, table):
+    old = spark.createDataFrame([(i, datetime(2024, m, 9)) for i, m in enumerate((1, 2, 2, 3))] + [(9, None)], "k int, t timestamp_ntz")
+    old.withColumn("month", tables.period("t")).write.format("parquet").partitionBy("month").saveAsTable(table)
+    files = {r.k: r.file_path for r in spark.table(table).select("k", "_metadata.file_path").collect()}
+    batch = spark.createDataFrame([(7, datetime(2024, 2, 9))], old.schema)
+    for _ in range(2):
+        tables.replace_window(batch, table, F.to_date("t") == "2024-02-09", "month", "t")
+    found = {r.k: (r.month, r.file_path) for r in spark.table(table).select("k", "month", "_metadata.file_path").collect()}
+    assert found.pop(7)[0] == "202402"
+    assert found == {0: ("202401", files[0]), 3: ("202403", files[3]), 9: (None, files[9])}
+
+
 def test_scans_keep_all_columns_and_report_missing_tables(spark):
     path = tempfile.mkdtemp(prefix="tidewater-test-") + "/t"
     spark.createDataFrame([(1, 2, "20240101")], "a int, b int, partition_date string").write.partitionBy(

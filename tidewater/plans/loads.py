@@ -257,9 +257,11 @@ def publish_state(change_log: DataFrame, first: str, last: str, key: str = "md5_
 
 
 def replicate(spark: SparkSession, batch: DataFrame, ctx: RunContext, table: str, update_column: str, *,
-              task_id: int = 0, ledger_table: str | None = None) -> LoadResult:
+              task_id: int = 0, ledger_table: str | None = None, period_column: str | None = None) -> LoadResult:
     """Copy a windowed batch into a plain table, first deleting the target
-    rows inside the same window, so a rerun leaves the same rows.
+    rows inside the same window, so a rerun leaves the same rows. On a table
+    partitioned by ``period_column``, the month of the update column, only the
+    months in the window are rewritten.
 
     The batch is aligned to the target table's columns (target order, NULL
     for target-only columns, source-only ones dropped, values cast); a
@@ -275,7 +277,7 @@ def replicate(spark: SparkSession, batch: DataFrame, ctx: RunContext, table: str
         record(spark, ledger_table, task_id, ctx, result, started)
         raise ValueError(f"{rejected} values failed their cast to {table}; the target was not changed")
     counted, obs = _count(staged, "replicate")
-    replace_window(counted, table, run_window_predicate(update_column, ctx))
+    replace_window(counted, table, run_window_predicate(update_column, ctx), period_column, update_column)
     result = LoadResult("success", _observed(obs))
     record(spark, ledger_table, task_id, ctx, result, started)
     return result

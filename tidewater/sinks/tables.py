@@ -184,17 +184,30 @@ def upsert(batch: DataFrame, table: str, keys: list[str], bucket_column: str | N
     return rejected
 
 
-def replace_window(batch: DataFrame, table: str, in_window: Column) -> None:
+def period(time_column: str) -> Column:
+    """Month of a time as ``yyyyMM``."""
+    return F.date_format(F.col(_q(time_column)), "yyyyMM")
+
+
+def replace_window(batch: DataFrame, table: str, in_window: Column, period_column: str | None = None,
+                   time_column: str | None = None) -> None:
     """Delete target rows inside the load window, then load the batch, so
     deletions at the source within the window carry over. Rows whose window
     test is NULL (NULL update time) stay. An empty batch still clears the
     window.
 
     On a partitioned table only the partitions holding window rows or
-    receiving batch rows are rewritten; one left without rows is dropped.
+    receiving batch rows are rewritten; one left without rows is dropped. When
+    the table is partitioned by ``period_column`` holding ``period(time_column)``,
+    the batch gets that column here, and a window over ``time_column`` touches
+    only the months it reaches into.
     """
     spark = batch.sparkSession
     target = spark.table(table)
+    if period_column is not None:
+        if time_column is None:
+            raise ValueError("a table partitioned by period needs the time column")
+        batch = batch.withColumn(period_column, period(time_column))
     batch = batch.select(*target.columns)
     inside = F.coalesce(in_window, F.lit(False))
     parts = partition_columns(spark, table)
