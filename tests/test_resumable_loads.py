@@ -62,6 +62,15 @@ def test_distinct_rows_compare_numbers_by_value(spark):
     assert len(found) == 3 and str(next(r.x for r in found if r.s == "b")) == "-0.0"
 
 
+def test_distinct_rows_of_a_partitioned_table_are_exchanged_once(spark):
+    data = [(0.0, "a", "p"), (-0.0, "a", "p"), (0.0, "a", "q"), (None, None, "q"), (None, None, "q"), (1.0, "b", None), (1.0, "b", None)]
+    found = distinct_rows(spark.createDataFrame(data, "x double, s string, day string"), ("day",))
+    assert found.columns == ["x", "s", "day"]
+    assert rows(found) == sorted([(0.0, "a", "p"), (0.0, "a", "q"), (None, None, "q"), (1.0, "b", None)], key=str)
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("Exchange hashpartitioning(day") == plan.count("Exchange ") == 1
+
+
 class Cut(BatchWriter):
     """Ends the run right after a batch has arrived."""
 

@@ -8,6 +8,8 @@ per task before it is exchanged and never lands whole in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, MapType
@@ -56,12 +58,19 @@ def latest_per_key(df: DataFrame, keys: list[str] | str = "md5_id", order=CHANGE
     return df.withColumn("_rank", F.row_number().over(window)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
+def distinct_rows(df: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One of each group of rows equal in every column. NULL equals NULL, and numbers
-    compare by value: 0.0 equals -0.0, NaN equals NaN. Values stay as they were."""
+    compare by value: 0.0 equals -0.0, NaN equals NaN. Values stay as they were.
+
+    ``within`` names the columns by which the result is to lie together, as for a write
+    partitioned by them. Equal rows are equal there too, so one exchange by these columns
+    serves both the comparison and the write."""
+    if within:
+        df = df.repartition(*[F.col(f"`{c}`") for c in within])
     numbers = [f.name for f in df.schema if isinstance(f.dataType, (DoubleType, FloatType))]
     if not numbers:
         return df.distinct()
     rows = df.select(*[F.col(f"`{c}`") for c in df.columns], F.struct(*[F.col(f"`{c}`") for c in numbers]).alias("_own"))
-    kept = rows.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.first("_own").alias("_own"))
+    compared = [*within, *[c for c in df.columns if c not in within]]
+    kept = rows.groupBy(*[F.col(f"`{c}`") for c in compared]).agg(F.first("_own").alias("_own"))
     return kept.select(*[F.col(f"_own.`{c}`") if c in numbers else F.col(f"`{c}`") for c in df.columns])
