@@ -6,7 +6,7 @@ import io
 
 import pytest
 
-from tidewater.plans import changelog, exports, extract, metadata, reports
+from tidewater.plans import changelog, exports, extract, metadata, profile, reports
 
 
 def _plan(df) -> str:
@@ -41,6 +41,11 @@ def test_projection_reads_only_needed_columns(spark, sf_small):
     assert "ReadSchema: struct<change_id:bigint,md5_id:string>" in plan
 
 
+def test_profiles_read_each_column_by_itself(spark, sf_small):
+    plan = _plan(profile.run_profile_partitions(spark, sf_small))
+    assert "ReadSchema: struct<id:string,partition_date:string>" in plan and "Expand" not in plan
+
+
 @pytest.mark.parametrize("job", [
     changelog.run_current_shards, changelog.run_load_audit, changelog.run_conform_to_target,
     reports.run_record_run_outcomes, reports.run_project_stats, reports.run_enrich_runs,

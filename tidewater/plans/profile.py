@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, DataType, DoubleType, FloatType, StringType
 
+from ..operators.union import union_all
 from ..sources.tables import read_table
 
 DIGEST_CHARS = 64
@@ -31,11 +32,12 @@ def profile_partitions(rows: DataFrame, partition_column: str = "partition_date"
     """Per partition and column: rows, NULLs and the exact number of distinct values.
 
     Equal values of a partition are counted before they are exchanged, so a value
-    that fills a column costs one row per task.
+    that fills a column costs one row per task. Each column is read by tasks of its own,
+    which hold the distinct values of one column of their input and not of all.
     """
     fields = [f for f in rows.schema.fields if f.name != partition_column]
-    texts = rows.select(partition_column, *[comparable_text(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in fields])
-    values = texts.unpivot([partition_column], [f"`{f.name}`" for f in fields], "column_name", "value")
+    values = union_all([rows.select(partition_column, F.lit(f.name).alias("column_name"),
+                                    comparable_text(F.col(f"`{f.name}`"), f.dataType).alias("value")) for f in fields])
     counted = values.groupBy(partition_column, "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     return counted.groupBy(partition_column, "column_name").agg(
         F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
