@@ -147,6 +147,20 @@ def test_interrupted_merge_is_applied_again(spark, monkeypatch):
         [(str(i), 2 if i < 10 else 1) for i in range(20)], key=str)
 
 
+def test_merged_rows_lie_by_bucket_before_they_replace_the_target(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="tidewater-test-")
+    order, schema = (("v", "desc"),), "k string, v int"
+    batches = [[(None if i % 9 == 0 else str(i % 50), i * 7 % 101 + step) for i in range(200)] for step in (1, 0, 2)]
+    monkeypatch.setattr(latest, "remove_scratch_dir", lambda spark, path: None)
+    for n, batch in enumerate(batches):
+        latest.merge_latest(spark.createDataFrame(batch, schema), root + "/t", ["k"], order, 2, f"{root}/stage-{n}")
+        assert {x for x in os.listdir(f"{root}/stage-{n}") if not x.startswith((".", "_S"))} == {"_bucket=0", "_bucket=1"}
+    newest = {}
+    for k, v in sum(batches, []):
+        newest[k] = max(v, newest.get(k, v))
+    assert rows(latest.read_latest(spark, root + "/t", spark.createDataFrame([], schema).schema)) == sorted(newest.items(), key=str)
+
+
 def test_retry_keeps_mode_and_window(spark):
     start, end, failed = datetime(2024, 3, 1), datetime(2024, 3, 5), datetime(2024, 3, 20, 3)
     runs = spark.createDataFrame(

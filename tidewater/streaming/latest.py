@@ -21,7 +21,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from ..operators.dedup import latest_per_key
 from ..session import new_scratch_dir, remove_scratch_dir
 
-BUCKET = "_bucket"
+BUCKET, SLICE = "_bucket", "_slice"
 
 
 def bucket_of(keys: list[str], buckets: int):
@@ -60,6 +60,13 @@ def _complete(spark: SparkSession, path: str) -> bool:
     return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
+def _by_bucket(rows: DataFrame, keys: list[str], buckets: int) -> DataFrame:
+    """Gather rows by bucket. With more shuffle partitions than buckets, each bucket is cut
+    into slices by key, so that as many tasks share the work."""
+    slices = max(1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // buckets)
+    return rows.withColumn(SLICE, F.pmod(F.hash(*[F.col(k) for k in keys]), F.lit(slices))).repartition(BUCKET, SLICE)
+
+
 def merge_latest(batch: DataFrame, target_path: str, keys: list[str], order, buckets: int,
                  stage_path: str | None = None) -> None:
     """Merge one batch into the target, rewriting only touched buckets.
@@ -67,8 +74,9 @@ def merge_latest(batch: DataFrame, target_path: str, keys: list[str], order, buc
     The target rows of the touched buckets are selected by a semi-join on
     the bucket partition column, so dynamic partition pruning skips the
     other buckets' files; the merged rows only hold touched buckets, so the
-    dynamic overwrite replaces exactly those. Rows are gathered by bucket; adaptive
-    execution spreads a large bucket over several tasks.
+    dynamic overwrite replaces exactly those. The batch is cut to one row per key
+    first. Then the target's rows are exchanged once, by bucket: keys are compared
+    and files written where the rows lie.
 
     The overwrite is not atomic. ``stage_path``, the same for every attempt at
     a batch, holds the merged rows until they are in place: an attempt that
@@ -86,11 +94,15 @@ def merge_latest(batch: DataFrame, target_path: str, keys: list[str], order, buc
         merged = incoming
         if current is not None:
             touched = batch.select(bucket_of(keys, buckets).alias(BUCKET)).distinct()
-            current = current.join(touched, BUCKET, "left_semi").select(*columns, BUCKET)
-            merged = latest_per_key(current.unionByName(incoming), keys, order)
-        merged.select(*columns, BUCKET).write.mode("overwrite").parquet(stage)
+            current = current.join(F.broadcast(touched), BUCKET, "left_semi").select(*columns, BUCKET)
+            merged = current.unionByName(incoming)
+        merged = _by_bucket(merged, keys, buckets)
+        if current is not None:
+            merged = latest_per_key(merged, [BUCKET, SLICE, *keys], order)
+        (merged.select(*columns, BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(BUCKET).parquet(stage))
     staged = spark.read.schema(schema).parquet(stage)
-    (staged.hint("rebalance", F.col(BUCKET)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(target_path))
     remove_scratch_dir(spark, stage)
 
